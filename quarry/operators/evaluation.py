@@ -89,10 +89,10 @@ def curve_areas(scored: DataFrame, group_cols: Sequence[str], score: str = "scor
     )
     tp0 = F.col("tp") - F.col("p")
     fp0 = F.col("fp") - F.col("n")
-    prec = F.col("tp") / (F.col("tp") + F.col("fp"))
-    prec0 = F.when(tp0 + fp0 > 0, tp0 / (tp0 + fp0)).otherwise(prec)
-    roc = (F.col("n") / F.col("tot_n")) * ((F.col("tp") + tp0) / F.col("tot_p")) / 2
-    pr = (F.col("p") / F.col("tot_p")) * (prec + prec0) / 2
+    prec = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
+    prec0 = F.when(tp0 + fp0 > 0, F.try_divide(tp0, tp0 + fp0)).otherwise(prec)
+    roc = F.try_divide(F.col("n"), F.col("tot_n")) * F.try_divide(F.col("tp") + tp0, F.col("tot_p")) / 2
+    pr = F.try_divide(F.col("p"), F.col("tot_p")) * (prec + prec0) / 2
     return cum.groupBy(*g).agg(
         F.when((F.first("tot_p") > 0) & (F.first("tot_n") > 0), F.sum(roc)).alias("auroc"),
         F.when(F.first("tot_p") > 0, F.sum(pr)).alias("aupr"),
