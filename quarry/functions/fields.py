@@ -38,7 +38,11 @@ def split_positional(line, sep: str = "^") -> Column:
     """Pieces of ``line`` split at every ``sep``; trailing empty pieces are
     removed, leading and inner ones kept."""
     quoted = re.escape(sep)
-    return F.split(F.regexp_replace(_col(line), f"(?:{quoted})+$", ""), quoted, -1)
+    if len(sep) == 1:
+        stripped = F.rtrim(_col(line), F.lit(sep))
+    else:
+        stripped = F.regexp_replace(_col(line), f"(?:{quoted})+$", "")
+    return F.split(stripped, quoted, -1)
 
 
 def field(pieces, position: int) -> Column:
@@ -46,9 +50,13 @@ def field(pieces, position: int) -> Column:
     return F.get(_col(pieces), position - 1)
 
 
+# ASCII white space: space, tab, LF, CR, FF, VT.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def trim_space(text) -> Column:
     """Remove leading and trailing white space (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def parse_rating(text, lenient: bool = True) -> Column:

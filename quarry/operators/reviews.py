@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import contains_literal, extract_zip_code
+from quarry.functions.fields import contains_literal, extract_zip_code, trim_space
 from quarry.operators.common import top_k
 
 
@@ -161,8 +161,7 @@ def _grouped_ratings(reviews: DataFrame, business_groups: DataFrame, group: str)
 def business_categories(business: DataFrame) -> DataFrame:
     """Distinct ``(business_id, category)``: categories split at commas,
     white space around each trimmed, empty pieces dropped."""
-    cats = F.transform(F.split(F.coalesce(F.col("categories"), F.lit("")), ",", -1),
-                       lambda c: F.regexp_replace(c, r"^\s+|\s+$", ""))
+    cats = F.transform(F.split(F.coalesce(F.col("categories"), F.lit("")), ",", -1), trim_space)
     return (business.select("business_id", F.explode(F.array_remove(cats, F.lit(""))).alias("category"))
             .distinct())
 

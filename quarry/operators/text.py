@@ -24,7 +24,7 @@ from quarry.functions.text import (
     tokens_boundary,
     tokens_letters,
 )
-from quarry.functions.fields import split_positional
+from quarry.functions.fields import split_positional, trim_space
 from quarry.operators.common import bounded_broadcast
 
 TOKENIZERS: dict[str, Callable[[Column], Column]] = {
@@ -78,7 +78,7 @@ def book_line_stats(lines: DataFrame) -> DataFrame:
     largest line number."""
     per_line = lines.groupBy("book").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("text").rlike(r"^\s*$")).alias("n_blank"),
+        F.count_if(trim_space("text") == "").alias("n_blank"),
         F.sum(F.length("text")).cast("long").alias("n_chars"),
         F.max("line_no").cast("long").alias("max_line_no"),
     )

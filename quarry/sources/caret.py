@@ -24,14 +24,24 @@ REASON_TOO_FEW = "too_few_fields"
 REASON_BAD_RATING = "bad_rating"
 
 
+def _with_pieces(lines: DataFrame, pieces, key: str, line: str) -> DataFrame:
+    """``key, line, _pieces`` with the split evaluated once per row.
+
+    Catalyst substitutes a projected expression into every filter and
+    projection that reads it, which would split each line once per field
+    and again per predicate.  Exploding a one-element array is a generator
+    that expressions are not inlined through, so the split runs once.
+    """
+    return lines.select(F.col(key), F.col(line), F.explode(F.array(pieces)).alias("_pieces"))
+
+
 def classify_strict(lines: DataFrame, names: Sequence[str], sep: str = "^",
                     key: str = "line_id", line: str = "line") -> DataFrame:
     """Strict dialect: empty pieces vanish and exactly ``len(names)`` must remain.
 
     Returns ``key, line, n_fields, reason`` plus one column per name.
     """
-    pieces = split_strict(line, sep)
-    df = lines.select(F.col(key), F.col(line), pieces.alias("_pieces"))
+    df = _with_pieces(lines, split_strict(line, sep), key, line)
     ok = F.size("_pieces") == len(names)
     return df.select(
         key, line, F.size("_pieces").alias("n_fields"),
@@ -46,8 +56,7 @@ def classify_positional(lines: DataFrame, names: Sequence[str], min_fields: int
     surplus fields ignored, missing fields NULL; lines with fewer than
     ``min_fields`` (default: all names) fields are rejected."""
     need = len(names) if min_fields is None else min_fields
-    pieces = split_positional(line, sep)
-    df = lines.select(F.col(key), F.col(line), pieces.alias("_pieces"))
+    df = _with_pieces(lines, split_positional(line, sep), key, line)
     ok = F.size("_pieces") >= need
     return df.select(
         key, line, F.size("_pieces").alias("n_fields"),
