@@ -16,20 +16,22 @@ def _one(source: str, check: str, n_df: DataFrame) -> DataFrame:
 
 
 def _file_checks(source: str, classified: DataFrame, id_col: str) -> list[DataFrame]:
-    totals = classified.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
+    """Four checks from two shuffles: one keyed by line text (lines,
+    rejected, repeated lines) and one keyed by id (repeated ids)."""
+    per_line = classified.groupBy("line").agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(F.col("reason").isNotNull()).alias("r"))
+    totals = per_line.agg(
+        F.sum("c").alias("lines"), F.sum("r").alias("rejected"),
+        F.count_if(F.col("c") > 1).alias("repeated_line"))
     repeated_id = (classified.filter(F.col("reason").isNull())
                    .groupBy(id_col).count().filter(F.col("count") > 1)
                    .agg(F.count(F.lit(1)).alias("n")))
-    repeated_line = (classified.groupBy("line").count().filter(F.col("count") > 1)
-                     .agg(F.count(F.lit(1)).alias("n")))
+    stacked = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("n"))
+        for c in ("lines", "rejected", "repeated_line")])).alias("s"))
     return [
-        _one(source, "lines", totals.select(F.col("lines").alias("n"))),
-        _one(source, "rejected", totals.select(F.col("rejected").alias("n"))),
+        stacked.select(F.lit(source).alias("source"), "s.check", "s.n"),
         _one(source, "repeated_id", repeated_id),
-        _one(source, "repeated_line", repeated_line),
     ]
 
 

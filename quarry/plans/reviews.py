@@ -29,8 +29,8 @@ def _users(spark, tables_dir):
 def parse_business_strict(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Strict parse of business lines; rejected lines go to a quarantine.
 
-    Writes ``accepted/`` and ``quarantine/`` Parquet tables from one scan and
-    returns the accepted rows read back.
+    Writes ``lines/status=accepted`` and ``lines/status=rejected`` (the
+    quarantine) from one scan and returns the accepted rows read back.
     """
     classified = caret.classify_strict(_biz(spark, tables_dir), caret.BUSINESS_FIELDS)
     out = output_dir or new_work_dir(spark, "parse_business_strict")
@@ -38,19 +38,27 @@ def parse_business_strict(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def _write_split(spark, classified, out, names):
-    classified.write.mode("overwrite").parquet(f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
-    caret.rejected(stored).write.mode("overwrite").parquet(f"{out}/quarantine")
-    caret.accepted(stored, names).write.mode("overwrite").parquet(f"{out}/accepted")
-    return spark.read.parquet(f"{out}/accepted")
+    """Write accepted and rejected lines in one pass, partitioned by
+    ``status``: ``status=accepted`` holds the typed rows, ``status=rejected``
+    the quarantine (line id, raw line, field count, reason).  The write
+    replaces earlier output as a whole, so a rerun leaves no duplicates."""
+    rejected = F.col("reason").isNotNull()
+    (classified
+     .select(F.when(rejected, "rejected").otherwise("accepted").alias("status"), "line_id",
+             *[F.when(~rejected, F.col(n)).alias(n) for n in names],
+             F.when(rejected, F.col("line")).alias("line"), "n_fields", "reason")
+     .write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines"))
+    return spark.read.parquet(f"{out}/lines/status=accepted").select("line_id", *names)
+
+
+def quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The rejected lines of a parse written by these jobs."""
+    return spark.read.parquet(f"{out}/lines/status=rejected").select("line_id", "line", "n_fields", "reason")
 
 
 def parse_status_counts(spark: SparkSession, out: str) -> DataFrame:
     """Accepted and rejected line counts of a parse written by these jobs."""
-    stored = spark.read.parquet(f"{out}/classified")
-    return stored.groupBy(
-        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status")
-    ).count()
+    return spark.read.parquet(f"{out}/lines").groupBy("status").count()
 
 
 def parse_business_positional(spark: SparkSession, tables_dir: str, min_fields: int = 3) -> DataFrame:
@@ -182,7 +190,7 @@ def review_export_text(spark: SparkSession, tables_dir: str, k: int = 10,
     return read_lines_back(spark, out)
 
 
-def approx_distinct_reviewers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     return sketches.approx_distinct_per_group(_reviews(spark, tables_dir), "business_id", "user_id",
                                               "n_users_approx", rsd)
 

@@ -103,6 +103,6 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, share: float = 0
     return sketches.frequent_items(counts, "word", "n", share, "n_approx")
 
 
-def approx_distinct_words_per_book(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words_per_book(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     tokens = ops.token_rows(_lines(spark, tables_dir), "alnum", ("book",), outer=True)
     return sketches.approx_distinct_per_group(tokens, "book", "token", "n_distinct_approx", rsd)
