@@ -57,9 +57,15 @@ def top_ship_countries(orders: DataFrame, details: DataFrame, k: int = 10) -> Da
     return top_k(per_country, k, F.desc("qty"), F.asc("ship_country"))
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per ``order_id``; repeated rows of an order are identical copies."""
-    return orders.dropDuplicates(["order_id"])
+def distinct_orders(orders: DataFrame, *cols: str) -> DataFrame:
+    """One row per ``order_id`` with ``cols``.
+
+    Repeated rows of an order are identical copies, so a ``distinct`` over
+    the projected columns collapses them.  Unlike keeping the first row per
+    id, it needs no aggregation buffer for text columns and stays a hash
+    aggregation with a map-side combine instead of a sort.
+    """
+    return orders.select("order_id", *cols).distinct()
 
 
 def _line_totals(details: DataFrame) -> DataFrame:
@@ -72,8 +78,7 @@ def _line_totals(details: DataFrame) -> DataFrame:
 
 def revenue_by_country(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Orders with lines, quantity and net revenue per ship-to country."""
-    joined = (distinct_orders(orders).select("order_id", "ship_country")
-              .join(_line_totals(details), "order_id"))
+    joined = distinct_orders(orders, "ship_country").join(_line_totals(details), "order_id")
     return joined.groupBy("ship_country").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("qty").cast("long").alias("qty"),
@@ -83,7 +88,7 @@ def revenue_by_country(orders: DataFrame, details: DataFrame) -> DataFrame:
 
 def _orders_with_qty(orders: DataFrame, details: DataFrame, *cols: str) -> DataFrame:
     per_order = order_quantities(details)
-    return (distinct_orders(orders).select("order_id", *cols)
+    return (distinct_orders(orders, *cols)
             .join(per_order, "order_id", "left")
             .withColumn("qty", F.coalesce(F.col("qty"), F.lit(0).cast("long"))))
 
@@ -99,7 +104,8 @@ def shipping_delay(orders: DataFrame) -> DataFrame:
     """Per shipper: orders, unshipped, mean days to ship, late shipments."""
     shipped = F.col("shipped_date").isNotNull()
     days = (F.unix_micros("shipped_date") - F.unix_micros("order_date")) / F.lit(86_400_000_000.0)
-    return distinct_orders(orders).groupBy("ship_via").agg(
+    rows = distinct_orders(orders, "order_date", "required_date", "shipped_date", "ship_via")
+    return rows.groupBy("ship_via").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count_if(~shipped).alias("n_unshipped"),
         F.avg(F.when(shipped, days)).alias("avg_days"),
