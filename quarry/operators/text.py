@@ -105,13 +105,27 @@ def sentiment_lexicon(opinion_words: DataFrame) -> DataFrame:
         .alias("polarity"))
 
 
+def match_sentiment(tokens: DataFrame, lexicon: DataFrame, how: str = "inner") -> DataFrame:
+    """Look up each lower-cased ``token`` in the lexicon (broadcast after a
+    size check); adds ``word`` and ``polarity``.  Inner by default: misses
+    drop out."""
+    lex = bounded_broadcast(lexicon.select("word", "polarity"), LEXICON_MAX_ROWS)
+    lowered = tokens.withColumn("token", F.lower("token"))
+    return lowered.join(lex, lowered["token"] == lex["word"], how)
+
+
+def tag_pos(tokens: DataFrame, entries: DataFrame) -> DataFrame:
+    """Case-sensitive lookup of each ``token`` in the part-of-speech entries;
+    adds ``pos``, with ``others`` for misses."""
+    lex = bounded_broadcast(entries.select("word", "pos"), LEXICON_MAX_ROWS)
+    joined = tokens.join(lex, tokens["token"] == lex["word"], "left")
+    return joined.drop("word").withColumn("pos", F.coalesce("pos", F.lit("others")))
+
+
 def _sentiment_tokens(lines: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = (),
                       outer: bool = False) -> DataFrame:
-    tokens = (token_rows(lines, "boundary", keep, outer=outer)
-              .withColumn("token", F.lower("token")))
-    lex = bounded_broadcast(lexicon.select("word", "polarity"), LEXICON_MAX_ROWS)
-    how = "left" if outer else "inner"
-    return tokens.join(lex, tokens["token"] == lex["word"], how)
+    tokens = token_rows(lines, "boundary", keep, outer=outer)
+    return match_sentiment(tokens, lexicon, "left" if outer else "inner")
 
 
 def sentiment_totals(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -165,10 +179,7 @@ def pos_profile(lines: DataFrame, entries: DataFrame, min_length: int = 5) -> Da
     """Per token length (>= ``min_length``): occurrences, the split over the
     nine part-of-speech classes (case-sensitive lookup, misses are
     ``others``) and palindromes."""
-    lex = bounded_broadcast(entries.select("word", "pos"), LEXICON_MAX_ROWS)
-    tokens = _long_tokens(lines, min_length)
-    tagged = tokens.join(lex, tokens["token"] == lex["word"], "left").select(
-        "token", F.coalesce("pos", F.lit("others")).alias("pos"))
+    tagged = tag_pos(_long_tokens(lines, min_length), entries)
     aggs = [F.count(F.lit(1)).alias("n_words")]
     aggs += [F.count_if(F.col("pos") == name).alias(name) for name in POS_CLASS_NAMES]
     aggs += [F.count_if(is_palindrome("token")).alias("n_palindromes")]

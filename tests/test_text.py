@@ -90,3 +90,28 @@ def test_top_words_per_book_ranks_without_ties(spark):
     lines = _lines(spark, ["b a a c c", "d"]).unionByName(_lines(spark, ["z"], "other"))
     got = [tuple(r) for r in ops.top_words_per_book(lines, 2).orderBy("book", "rank").collect()]
     assert got == [("b", 1, "a", 2), ("b", 2, "c", 2), ("other", 1, "z", 1)]
+
+
+def test_lexicon_files_load_like_the_tables(spark, sf0001, scratch):
+    import os
+
+    from quarry.sources.lexicons import read_opinion_words, read_pos_lexicon
+    from quarry.tables import read_table
+
+    words = read_table(spark, sf0001, "opinion_words")
+    paths = {}
+    for name in ("positive", "negative"):
+        paths[name] = os.path.join(scratch, f"{name}.txt")
+        rows = words.filter(F.col("list") == name).orderBy("line_no").collect()
+        with open(paths[name], "w", encoding="utf-8") as out:
+            out.write("".join(r.entry + "\n" for r in rows))
+    loaded = read_opinion_words(spark, paths["positive"], paths["negative"])
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, words.select("list", "line_no", "entry").collect()))
+
+    pos = read_table(spark, sf0001, "pos_lexicon").orderBy("line_no").collect()
+    lex_path = os.path.join(scratch, "pos.txt")
+    with open(lex_path, "w", encoding="utf-8") as out:
+        out.write("".join(r.line + "\n" for r in pos))
+    got = ops.pos_lexicon_entries(read_pos_lexicon(spark, lex_path)).collect()
+    want = ops.pos_lexicon_entries(read_table(spark, sf0001, "pos_lexicon")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
