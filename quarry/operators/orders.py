@@ -122,3 +122,32 @@ def customer_summary(orders: DataFrame, details: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
+
+
+def product_sales(details: DataFrame) -> DataFrame:
+    """Per product: distinct orders, lines, quantity and net revenue over all
+    order lines (repeated lines count each time)."""
+    return details.groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("n_orders"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("qty").cast("long").alias("qty"),
+        F.sum(F.col("unit_price") * F.col("qty") * (F.lit(1.0) - F.col("discount"))).alias("revenue"),
+    )
+
+
+def customer_ship_countries(orders: DataFrame) -> DataFrame:
+    """Per customer: distinct orders, distinct ship-to countries, the most
+    frequent country (ties by name) and the share of orders shipped there."""
+    from pyspark.sql.window import Window
+
+    per_country = (distinct_orders(orders, "customer_id", "ship_country")
+                   .groupBy("customer_id", "ship_country").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("customer_id")
+    ranked = per_country.withColumn(
+        "rank", F.row_number().over(w.orderBy(F.desc("n"), F.asc("ship_country"))))
+    return (ranked.groupBy("customer_id").agg(
+        F.sum("n").cast("long").alias("n_orders"),
+        F.count(F.lit(1)).alias("n_countries"),
+        F.max_by("ship_country", F.struct(-F.col("rank"))).alias("main_country"),
+        (F.max(F.when(F.col("rank") == 1, F.col("n"))) / F.sum("n")).alias("main_share"),
+    ))

@@ -155,3 +155,10 @@ UNION ALL SELECT 'review', 'unknown_business', count(*) FROM {_REVIEW_CLASSIFIED
   WHERE good AND NOT EXISTS (SELECT 1 FROM {_positional('biz_lines', 2)} b WHERE b.ok AND b.f[1] = r.f[3])
 UNION ALL SELECT 'review', 'unknown_user', count(*) FROM {_REVIEW_CLASSIFIED} r
   WHERE good AND NOT EXISTS (SELECT 1 FROM {_positional('reviewer_lines', 2)} u WHERE u.ok AND u.f[1] = r.f[2])""")
+
+DROPPED_REVIEW_LINES_SQL = f"""
+SELECT reason, count(*) AS count FROM (
+  SELECT CASE WHEN NOT ok THEN 'field_count'
+              WHEN NOT coalesce(regexp_full_match(regexp_replace(f[4], '^\\s+|\\s+$', '', 'g'), {_RATING}), false)
+              THEN 'bad_rating' END AS reason
+  FROM {_strict('review_lines', 4)}) WHERE reason IS NOT NULL GROUP BY reason"""

@@ -92,6 +92,16 @@ def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return od.customer_summary(_orders(spark, tables_dir), _details(spark, tables_dir))
 
 
+def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines, quantity and net revenue per product."""
+    return od.product_sales(_details(spark, tables_dir))
+
+
+def customer_ship_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated each customer's shipments are on one country."""
+    return od.customer_ship_countries(_orders(spark, tables_dir))
+
+
 def approx_order_quantity_percentiles(spark: SparkSession, tables_dir: str,
                                       percentiles=(0.25, 0.5, 0.75, 0.9, 0.99)) -> DataFrame:
     return sketches.percentile_table(od.order_quantities(_details(spark, tables_dir)),

@@ -70,3 +70,17 @@ GROUP BY o.customer_id"""
 DAILY_ORDERS_STREAM_SQL = """
 SELECT CAST(order_date AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT order_id) AS n_orders
 FROM shop_orders GROUP BY 1"""
+
+PRODUCT_SALES_SQL = """
+SELECT product_id, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines, CAST(sum(qty) AS BIGINT) AS qty,
+       sum(unit_price * qty * (1 - discount)) AS revenue
+FROM order_details GROUP BY product_id"""
+
+CUSTOMER_SHIP_COUNTRIES_SQL = """
+WITH c AS (SELECT customer_id, ship_country, count(DISTINCT order_id) AS n FROM shop_orders
+           GROUP BY customer_id, ship_country),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, ship_country) AS rk FROM c)
+SELECT customer_id, CAST(sum(n) AS BIGINT) AS n_orders, count(*) AS n_countries,
+       max(ship_country) FILTER (WHERE rk = 1) AS main_country,
+       max(n) FILTER (WHERE rk = 1) / sum(n) AS main_share
+FROM r GROUP BY customer_id"""

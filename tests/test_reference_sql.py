@@ -23,6 +23,9 @@ CASES = {
     "monthly_order_quantities": (tabular.monthly_order_quantities, tabular_sql.MONTHLY_ORDER_QUANTITIES_SQL),
     "shipping_delay_by_shipper": (tabular.shipping_delay_by_shipper, tabular_sql.SHIPPING_DELAY_BY_SHIPPER_SQL),
     "customer_order_summary": (tabular.customer_order_summary, tabular_sql.CUSTOMER_ORDER_SUMMARY_SQL),
+    "product_sales": (tabular.product_sales, tabular_sql.PRODUCT_SALES_SQL),
+    "customer_ship_countries": (tabular.customer_ship_countries, tabular_sql.CUSTOMER_SHIP_COUNTRIES_SQL),
+    "dropped_review_lines": (reviews.dropped_review_lines, reviews_sql.DROPPED_REVIEW_LINES_SQL),
     "daily_orders_stream": (streams.daily_orders_stream, tabular_sql.DAILY_ORDERS_STREAM_SQL),
     "parse_business_strict": (reviews.parse_business_strict, reviews_sql.PARSE_BUSINESS_STRICT_SQL),
     "parse_business_positional": (reviews.parse_business_positional, reviews_sql.PARSE_BUSINESS_POSITIONAL_SQL),
