@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as text_ops
-from quarry.session import new_work_dir
+from quarry.session import new_run_dir
 from quarry.sources import corpus
 from quarry.tables import read_table
 
@@ -16,9 +16,9 @@ def _files(spark, tables_dir):
 
 
 def _store(spark, expanded: DataFrame, out: str) -> DataFrame:
-    expanded.write.mode("overwrite").parquet(f"{out}/expanded")
+    expanded.write.mode("errorifexists").parquet(f"{out}/expanded")
     stored = spark.read.parquet(f"{out}/expanded")
-    corpus.expansion_errors(stored).write.mode("overwrite").parquet(f"{out}/errors")
+    corpus.expansion_errors(stored).write.mode("errorifexists").parquet(f"{out}/errors")
     return stored
 
 
@@ -29,7 +29,7 @@ def decompress_corpus_files(spark: SparkSession, tables_dir: str, output_dir: st
     (path, reason) for bad or unknown files; inputs are never changed.
     Returns ``file_name, line_no, text``.
     """
-    out = output_dir or new_work_dir(spark, "decompress_corpus_files")
+    out = new_run_dir(spark, "decompress_corpus_files", output_dir)
     stored = _store(spark, corpus.expand_compressed(_files(spark, tables_dir)), out)
     lines = corpus.compressed_lines(stored)
     corpus.write_lines_per_file(lines, f"{out}/lines")
@@ -39,14 +39,14 @@ def decompress_corpus_files(spark: SparkSession, tables_dir: str, output_dir: st
 def extract_zip_members(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand every zip archive into ``archive, member, line_no, text``;
     unreadable archives go to the ``errors`` table."""
-    out = output_dir or new_work_dir(spark, "extract_zip_members")
+    out = new_run_dir(spark, "extract_zip_members", output_dir)
     stored = _store(spark, corpus.expand_archives(_files(spark, tables_dir)), out)
     return corpus.archive_lines(stored)
 
 
 def corpus_file_word_count(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alphanumeric word frequencies over all compressed and archived files."""
-    out = output_dir or new_work_dir(spark, "corpus_file_word_count")
+    out = new_run_dir(spark, "corpus_file_word_count", output_dir)
     files = _files(spark, tables_dir)
     expanded = corpus.expand_compressed(files).unionByName(corpus.expand_archives(files))
     stored = _store(spark, expanded, out)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import quality
 from quarry.operators import reviews as ops
 from quarry.operators import sketches
-from quarry.session import new_work_dir
+from quarry.session import new_run_dir, new_work_dir
 from quarry.sources import caret
 from quarry.sources.sinks import read_lines_back, write_key_value
 from quarry.tables import read_table
@@ -33,21 +33,21 @@ def parse_business_strict(spark: SparkSession, tables_dir: str, output_dir: str
     quarantine) from one scan and returns the accepted rows read back.
     """
     classified = caret.classify_strict(_biz(spark, tables_dir), caret.BUSINESS_FIELDS)
-    out = output_dir or new_work_dir(spark, "parse_business_strict")
+    out = new_run_dir(spark, "parse_business_strict", output_dir)
     return _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
 
 
 def _write_split(spark, classified, out, names):
     """Write accepted and rejected lines in one pass, partitioned by
     ``status``: ``status=accepted`` holds the typed rows, ``status=rejected``
-    the quarantine (line id, raw line, field count, reason).  The write
-    replaces earlier output as a whole, so a rerun leaves no duplicates."""
+    the quarantine (line id, raw line, field count, reason).  ``out`` is a
+    fresh run folder, so a rerun never mixes with an earlier attempt."""
     rejected = F.col("reason").isNotNull()
     (classified
      .select(F.when(rejected, "rejected").otherwise("accepted").alias("status"), "line_id",
              *[F.when(~rejected, F.col(n)).alias(n) for n in names],
              F.when(rejected, F.col("line")).alias("line"), "n_fields", "reason")
-     .write.mode("overwrite").partitionBy("status").parquet(f"{out}/lines"))
+     .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/lines"))
     return spark.read.parquet(f"{out}/lines/status=accepted").select("line_id", *names)
 
 
@@ -68,10 +68,11 @@ def parse_business_positional(spark: SparkSession, tables_dir: str, min_fields:
 
 def load_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed review table plus a quarantine of lines with too few fields or a
-    bad rating.  The outputs are overwritten as a whole, so a rerun after a
-    stop leaves no duplicate rows."""
+    bad rating, written to a new run folder below ``output_dir``; a rerun
+    after a stop writes a complete folder of its own, so no table ever holds
+    a row twice."""
     classified = caret.classify_reviews(read_table(spark, tables_dir, "review_lines"))
-    out = output_dir or new_work_dir(spark, "load_reviews")
+    out = new_run_dir(spark, "load_reviews", output_dir)
     return _write_split(spark, classified, out, caret.REVIEW_FIELDS)
 
 
@@ -79,7 +80,7 @@ def load_users(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     """Typed user table (positional parse, at least two fields) plus quarantine."""
     classified = caret.classify_positional(read_table(spark, tables_dir, "reviewer_lines"),
                                            caret.USER_FIELDS, 2)
-    out = output_dir or new_work_dir(spark, "load_users")
+    out = new_run_dir(spark, "load_users", output_dir)
     return _write_split(spark, classified, out, caret.USER_FIELDS)
 
 
@@ -119,7 +120,7 @@ def palo_address_counts(spark: SparkSession, tables_dir: str, needle: str = "Pal
     ``address<TAB>n`` text lines."""
     business = caret.parse_business(_biz(spark, tables_dir), "strict")
     result = ops.address_counts(business, needle)
-    write_key_value(result, output_dir or new_work_dir(spark, "palo_address_counts"),
+    write_key_value(result, new_run_dir(spark, "palo_address_counts", output_dir),
                     ["full_address", "n"])
     return result
 
@@ -129,7 +130,7 @@ def ny_businesses(spark: SparkSession, tables_dir: str, needle: str = "NY",
     """Matching business lines in id order; also written as ordered text."""
     business = caret.parse_business(_biz(spark, tables_dir), "strict")
     result = ops.businesses_in(business, needle)
-    write_key_value(result, output_dir or new_work_dir(spark, "ny_businesses"),
+    write_key_value(result, new_run_dir(spark, "ny_businesses", output_dir),
                     ["business_id", "full_address"])
     return result
 

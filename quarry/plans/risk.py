@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.ml import risk
 from quarry.operators import evaluation as ev
-from quarry.session import new_work_dir
+from quarry.session import new_run_dir
 from quarry.sources.csv import write_csv
 from quarry.tables import read_table
 
@@ -50,7 +50,7 @@ def cv_claim_scores(spark: SparkSession, tables_dir: str, k: int = 30, folds: in
     prep = _prepared(spark, tables_dir, k)
     tuned = risk.cross_validate(prep.train, folds, seed)
     scores = risk.score_probabilities(tuned.model, prep.test).checkpoint(eager=True)
-    write_csv(scores, output_dir or new_work_dir(spark, "cv_claim_scores"))
+    write_csv(scores, new_run_dir(spark, "cv_claim_scores", output_dir))
     return scores
 
 
@@ -106,23 +106,23 @@ def risk_scoring_run(spark: SparkSession, tables_dir: str, k: int = 30, folds: i
     ``report.json`` (training ROC and PR areas, label order, chosen
     candidate).  Returns the scores.
     """
-    out = output_dir or new_work_dir(spark, "risk_scoring_run")
+    out = new_run_dir(spark, "risk_scoring_run", output_dir)
     prep = _prepared(spark, tables_dir, k)
     cv = risk.cross_validate(prep.train, folds, seed, reg_params, max_iters)
-    cv.model.bestModel.write().overwrite().save(f"{out}/model/logistic")
-    prep.pca.write().overwrite().save(f"{out}/model/pca")
+    cv.model.bestModel.write().save(f"{out}/model/logistic")
+    prep.pca.write().save(f"{out}/model/pca")
     scores = risk.score_probabilities(cv.model, prep.test).checkpoint(eager=True)
     write_csv(scores, f"{out}/scores")
     cand = spark.createDataFrame(
         [(r, i, m, n == cv.chosen) for n, (r, i, m) in enumerate(cv.candidates)],
         "reg_param double, max_iter int, avg_auroc double, chosen boolean")
-    cand.write.mode("overwrite").parquet(f"{out}/candidates")
+    cand.write.mode("errorifexists").parquet(f"{out}/candidates")
     cv_scored = cv.model.transform(prep.train).select(
         "label", risk.positive_probability("probability").alias("score"))
     auroc, aupr = risk.curve_areas_spark(cv_scored, "score")
     report = {"labels": prep.labels, "training_auroc": auroc, "training_aupr": aupr,
               "chosen": cv.candidates[cv.chosen][:2]}
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("errorifexists").text(
         f"{out}/report")
     return scores
 

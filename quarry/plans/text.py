@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import format_pos_report
 from quarry.operators import sketches
 from quarry.operators import text as ops
-from quarry.session import new_work_dir
+from quarry.session import new_run_dir
 from quarry.sources.sinks import write_key_value
 from quarry.tables import read_table
 
@@ -29,7 +29,7 @@ def _export(spark, result: DataFrame, purpose: str, output_dir, cols, sep) -> Da
     """Materialize ``result`` once in the checkpoint folder, write it as
     text, and return the materialized rows (no second computation)."""
     stored = result.checkpoint(eager=True)
-    write_key_value(stored, output_dir or new_work_dir(spark, purpose), cols, sep)
+    write_key_value(stored, new_run_dir(spark, purpose, output_dir), cols, sep)
     return stored
 
 

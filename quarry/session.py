@@ -52,6 +52,22 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return _join(base, "quarry", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def new_run_dir(spark: SparkSession, purpose: str, output_dir: str | None = None) -> str:
+    """A fresh folder for one run of a job: ``<output_dir>/run-<time>-<id>``
+    when an output folder is given, else a new folder below the checkpoint
+    folder.  Jobs only ever create such folders and never delete or replace
+    earlier output; a run that was stopped leaves an incomplete folder
+    without ``_SUCCESS`` markers, which readers skip, and the rerun writes
+    its own complete folder - so no row is ever written twice into one run.
+    """
+    if output_dir is None:
+        return new_work_dir(spark, purpose)
+    import datetime
+
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return _join(output_dir, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def _join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])

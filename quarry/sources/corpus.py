@@ -183,11 +183,10 @@ def expansion_errors(expanded: DataFrame) -> DataFrame:
 
 
 def write_lines_per_file(lines: DataFrame, path: str) -> str:
-    """Write decompressed lines as text, one folder per ``file_name``, lines
-    in order.  Partitions are overwritten dynamically: a rerun rewrites the
-    files it produces, whole, and leaves other files' folders alone."""
+    """Write decompressed lines as text to a new folder, one sub-folder per
+    ``file_name``, lines in order.  Each file's lines go to one task, so a
+    file is always written whole by one writer."""
     (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select("file_name", "text")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").text(path))
+     .write.mode("errorifexists").partitionBy("file_name").text(path))
     return path

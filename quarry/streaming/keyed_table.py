@@ -1,9 +1,10 @@
 """A keyed table maintained by upserts from micro-batches.
 
-Each micro-batch writes the rows it changed under ``batch_id=<n>/``,
-overwriting that folder; a batch replayed after a failure therefore
-replaces its own earlier attempt instead of adding to it.  The current
-table is the latest version of every key.  ``compact`` folds all versions
+Each micro-batch appends the rows it changed under ``batch_id=<n>/``.  A
+batch replayed after a failure recomputes the same rows from the same
+offsets and state, so at worst a key appears twice with identical values
+in one batch; the current table is the latest version of every key, which
+such repeats cannot change.  Nothing is ever deleted or replaced.  ``compact`` folds all versions
 into a single snapshot when the log grows long.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

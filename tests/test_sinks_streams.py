@@ -71,3 +71,18 @@ def test_daily_orders_stream_dedupes_across_batches(spark, sf0001, scratch):
                                       source_path=landing, max_files_per_trigger=1)
     want = orders.groupBy(F.to_date("order_date").alias("day")).agg(F.countDistinct("order_id").alias("n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_export_fails_when_folder_exists_and_runs_never_overwrite(spark, sf0001, scratch):
+    from quarry.plans import reviews
+
+    out = os.path.join(scratch, "export")
+    lines = reviews.review_export_text(spark, sf0001, output_dir=out).collect()
+    assert len(lines) == 10 and all("\t" in r.line for r in lines)
+    with pytest.raises(Exception):
+        reviews.review_export_text(spark, sf0001, output_dir=out)
+
+    runs = os.path.join(scratch, "loads")
+    first = reviews.load_reviews(spark, sf0001, output_dir=runs).count()
+    second = reviews.load_reviews(spark, sf0001, output_dir=runs).count()
+    assert first == second and len(os.listdir(runs)) == 2
