@@ -7,9 +7,11 @@ parallel across files and emit lines in bounded batches through
 ``mapInPandas``.  Expansion is pure (nothing is deleted, renamed or written
 by the decoder), so a retried task gives the same rows.
 
-A file is first read through once to prove it decompresses and decodes as
-UTF-8, then read again to emit its lines; a damaged file therefore yields
-one error row and no lines, while memory stays bounded by the batch size.
+A file's lines are emitted only after the whole file has been read once
+without a decompression or decoding error, so a damaged file yields one
+error row and no lines.  Lines of files up to ``HOLD_CHARS`` characters are
+kept from that first pass; larger files are read a second time to emit,
+so memory stays bounded whatever the file size.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ EXPANDED_SCHEMA = (
     "path string, file_name string, member string, line_no bigint, text string, error string"
 )
 BATCH_LINES = 10_000
+HOLD_CHARS = 32_000_000
 
 
 def binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -68,14 +71,41 @@ def _lines(stream) -> Iterator[str]:
         yield line[:-1] if line.endswith("\r") else line
 
 
-def _check(open_stream) -> str | None:
-    """Read a stream to its end; the error text, or None when it is sound."""
+def _sound_lines(openers) -> Iterator[tuple[int, int, str]]:
+    """``(stream index, line number, line)`` of every stream, produced only
+    after all streams were read to their end without error (the first
+    ``next`` raises otherwise).  Small inputs are held from the checking
+    pass; larger ones are read again."""
+    held, size, overflow = [], 0, False
+    for k, opener in enumerate(openers):
+        for i, line in enumerate(_lines(opener()), start=1):
+            if not overflow:
+                held.append((k, i, line))
+                size += len(line)
+                if size > HOLD_CHARS:
+                    overflow, held = True, []
+    if not overflow:
+        yield from held
+        return
+    for k, opener in enumerate(openers):
+        for i, line in enumerate(_lines(opener()), start=1):
+            yield k, i, line
+
+
+def _checked(openers) -> tuple[Iterator | None, str | None]:
+    """Start ``_sound_lines``; returns (lines, None) or (None, error)."""
+    lines = _sound_lines(openers)
     try:
-        for _ in _lines(open_stream()):
-            pass
+        first = next(lines)
+    except StopIteration:
+        return iter(()), None
     except Exception as exc:
-        return f"{type(exc).__name__}: {exc}"
-    return None
+        return None, f"{type(exc).__name__}: {exc}"
+
+    def chained():
+        yield first
+        yield from lines
+    return chained(), None
 
 
 def _error_row(path, name, error):
@@ -105,15 +135,11 @@ def _expand_compressed(path: str, content: bytes) -> Iterator[dict]:
         return
     stripped = name[: -len(suffix)]
     opener = CODECS[suffix]
-
-    def open_stream():
-        return opener(io.BytesIO(content), "rb")
-
-    error = _check(open_stream)
+    lines, error = _checked([lambda: opener(io.BytesIO(content), "rb")])
     if error:
         yield _error_row(path, stripped, error)
         return
-    for i, line in enumerate(_lines(open_stream()), start=1):
+    for _, i, line in lines:
         yield {"path": path, "file_name": stripped, "member": None, "line_no": i, "text": line,
                "error": None}
 
@@ -122,17 +148,16 @@ def _expand_archive(path: str, content: bytes) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = [m for m in archive.infolist() if not m.filename.endswith("/")]
-        for m in members:
-            error = _check(lambda m=m: archive.open(m, "r"))
-            if error:
-                raise ValueError(f"member {m.filename!r}: {error}")
     except Exception as exc:
         yield _error_row(path, None, f"{type(exc).__name__}: {exc}")
         return
-    for m in members:
-        for i, line in enumerate(_lines(archive.open(m, "r")), start=1):
-            yield {"path": path, "file_name": None, "member": m.filename, "line_no": i,
-                   "text": line, "error": None}
+    lines, error = _checked([lambda m=m: archive.open(m, "r") for m in members])
+    if error:
+        yield _error_row(path, None, error)
+        return
+    for k, i, line in lines:
+        yield {"path": path, "file_name": None, "member": members[k].filename, "line_no": i,
+               "text": line, "error": None}
 
 
 def _expand_batches(batches: Iterator[pd.DataFrame], archives: bool) -> Iterator[pd.DataFrame]:

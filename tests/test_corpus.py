@@ -64,3 +64,13 @@ def test_fetch_copies_and_reports_failures(spark, scratch):
     assert ok.bytes == 5 and open(ok.path).read() == "hello"
     assert rows["file://" + src + ".missing"].error is not None
     assert sorted(os.listdir(dest)) == ["src.txt"]
+
+
+def test_large_files_are_read_again_rather_than_held(monkeypatch):
+    monkeypatch.setattr(corpus, "HOLD_CHARS", 100)
+    text = "".join(f"line {i}\n" for i in range(500)).encode()
+    rows = list(corpus._expand_compressed("/in/big.txt.gz", gzip.compress(text)))
+    assert [r["line_no"] for r in rows] == list(range(1, 501))
+    assert rows[-1]["text"] == "line 499"
+    bad = list(corpus._expand_compressed("/in/big.txt.gz", gzip.compress(text)[:-30]))
+    assert len(bad) == 1 and bad[0]["error"]
