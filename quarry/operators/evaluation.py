@@ -28,6 +28,7 @@ def score_distribution(spark: SparkSession, scores: DataFrame, column: str,
     bands = spark.createDataFrame([(i, b) for i, b in enumerate(labels)], "band_order int, bin string")
     counts = (scores.select(score_band(column, breaks).alias("bin"))
               .filter(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
+    # counts has at most one row per band, so its broadcast size is bounded.
     joined = (bands.join(F.broadcast(counts), "bin", "left")
               .withColumn("n", F.coalesce("n", F.lit(0).cast("long"))))
     total = F.sum("n").over(Window.partitionBy())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import text as text_ops
+from quarry.operators.common import bounded_broadcast
 from quarry.sources import caret
 from quarry.streaming.keyed_table import upsert_batch
 
@@ -22,7 +23,7 @@ def word_counts(lines: DataFrame) -> DataFrame:
 def sentiment_counts(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Running matches per polarity; the lexicon is a static broadcast side."""
     tokens = text_ops.token_rows(lines, "boundary").withColumn("token", F.lower("token"))
-    lex = F.broadcast(lexicon.select("word", "polarity"))
+    lex = bounded_broadcast(lexicon.select("word", "polarity"), text_ops.LEXICON_MAX_ROWS)
     return (tokens.join(lex, tokens["token"] == lex["word"])
             .groupBy("polarity").agg(F.count(F.lit(1)).alias("n")))
 
