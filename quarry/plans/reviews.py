@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from quarry.sources.sinks import read_lines_back, write_key_value
 from quarry.tables import read_table
 
 
+LOG = logging.getLogger("quarry.reviews")
+
+
 def _biz(spark, tables_dir):
     return read_table(spark, tables_dir, "biz_lines")
 
@@ -34,7 +39,11 @@ def parse_business_strict(spark: SparkSession, tables_dir: str, output_dir: str
     """
     classified = caret.classify_strict(_biz(spark, tables_dir), caret.BUSINESS_FIELDS)
     out = new_run_dir(spark, "parse_business_strict", output_dir)
-    return _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
+    accepted = _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
+    counts = {r.status: r["count"] for r in parse_status_counts(spark, out).collect()}
+    LOG.info("business lines in %s: %d accepted, %d rejected", out, counts.get("accepted", 0),
+             counts.get("rejected", 0))
+    return accepted
 
 
 def _write_split(spark, classified, out, names):
@@ -139,7 +148,15 @@ def top_zip_codes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return ops.top_zip_codes(caret.parse_business(_biz(spark, tables_dir), "strict"), k)
 
 
+def _report_dropped(spark, tables_dir) -> None:
+    dropped = {r.reason: r["count"] for r in dropped_review_lines(spark, tables_dir).collect()}
+    LOG.info("review lines dropped by the strict parse: %d (%s)", sum(dropped.values()), dropped)
+
+
 def best_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Highest mean ratings over strictly parsed reviews; logs how many lines
+    were dropped and why."""
+    _report_dropped(spark, tables_dir)
     return ops.best_rated(_reviews(spark, tables_dir, "strict"), k)
 
 
@@ -150,6 +167,8 @@ def dropped_review_lines(spark: SparkSession, tables_dir: str, dialect: str = "s
 
 
 def worst_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Lowest mean ratings over strictly parsed reviews; logs dropped lines."""
+    _report_dropped(spark, tables_dir)
     return ops.worst_rated(_reviews(spark, tables_dir, "strict"), k)
 
 

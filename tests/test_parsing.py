@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from quarry.functions.fields import contains_literal, extract_zip_code, parse_rating
 from quarry.sources import caret
 
@@ -63,4 +61,4 @@ def test_parsing_survives_repartitioning(spark, sf0001):
     lines = read_table(spark, sf0001, "review_lines")
     a = caret.parse_reviews(lines).orderBy("line_id").collect()
     b = caret.parse_reviews(lines.repartition(7)).orderBy("line_id").collect()
-    assert a == b and F is not None
+    assert a == b

@@ -86,3 +86,31 @@ def test_export_fails_when_folder_exists_and_runs_never_overwrite(spark, sf0001,
     first = reviews.load_reviews(spark, sf0001, output_dir=runs).count()
     second = reviews.load_reviews(spark, sf0001, output_dir=runs).count()
     assert first == second and len(os.listdir(runs)) == 2
+
+
+def test_business_rating_stream_resumes_and_quarantines(spark, sf0001, scratch):
+    from quarry.plans import reviews
+
+    lines = read_table(spark, sf0001, "review_lines")
+    pieces = _split_into_files(spark, lines, os.path.join(scratch, "rpieces"), 2)
+    landing = os.path.join(scratch, "rlanding")
+    os.makedirs(landing)
+    work = os.path.join(scratch, "rwork")
+
+    def land(i):
+        for f in os.listdir(pieces[i]):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(pieces[i], f), os.path.join(landing, f"{i}-{f}"))
+
+    land(0)
+    streams.business_rating_stream(spark, sf0001, work_dir=work, source_path=landing)
+    land(1)
+    got = streams.business_rating_stream(spark, sf0001, work_dir=work, source_path=landing)
+    want = reviews.business_rating_summary(spark, sf0001)
+    g = {r.business_id: (r.n_reviews, r.avg_stars) for r in got.collect()}
+    w = {r.business_id: (r.n_reviews, r.avg_stars) for r in want.collect()}
+    assert g.keys() == w.keys()
+    assert all(g[b][0] == w[b][0] and g[b][1] == pytest.approx(w[b][1]) for b in w)
+    quarantined = spark.read.parquet(os.path.join(work, "quarantine")).count()
+    from quarry.sources import caret
+    assert quarantined == caret.classify_reviews(lines).filter(F.col("reason").isNotNull()).count()
