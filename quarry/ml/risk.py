@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import PCA, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +118,9 @@ def prepare(train: DataFrame, test: DataFrame, k: int = 30) -> Prepared:
 
 @dataclass
 class Tuned:
+    """A tuned model refit on all training rows, with every candidate's
+    ``(reg_param, max_iter, metric)`` in grid order and the chosen index."""
+
     model: object
     candidates: list[tuple[float, int, float]] = field(default_factory=list)
     chosen: int = 0
@@ -126,49 +130,83 @@ def _candidates(grid, metrics, lr):
     return [(float(pm[lr.regParam]), int(pm[lr.maxIter]), float(m)) for pm, m in zip(grid, metrics)]
 
 
+def _run_all(tasks, parallelism: int) -> list:
+    """Run independent fit-and-evaluate tasks, several at a time.
+
+    Each task submits its own Spark jobs.  Plain pool threads are used: in
+    PySpark's pinned-thread mode each gets its own JVM thread with its own
+    local properties, so concurrent jobs never share per-thread execution
+    state.
+    """
+    if parallelism <= 1:
+        return [task() for task in tasks]
+    with ThreadPool(min(parallelism, len(tasks))) as pool:
+        return pool.map(lambda task: task(), tasks)
+
+
+def _grid_metrics(lr, grid, splits, evaluator, parallelism) -> list[float]:
+    """Mean validation metric of every candidate over ``(fit, validate)`` splits."""
+    def task(params, fit_rows, check_rows):
+        return lambda: evaluator.evaluate(lr.fit(fit_rows, params).transform(check_rows))
+
+    tasks = [task(params, f, v) for f, v in splits for params in grid]
+    values = _run_all(tasks, parallelism)
+    n = len(grid)
+    return [sum(values[k * n + j] for k in range(len(splits))) / len(splits) for j in range(n)]
+
+
+def _hash_bucket(seed: int, buckets: int):
+    return F.pmod(F.xxhash64(F.col(ID), F.lit(seed)), F.lit(buckets))
+
+
 def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, reg_params=REG_PARAMS,
-                   max_iters=MAX_ITERS, parallelism: int = 1) -> Tuned:
-    """k-fold tuning by mean ROC area, then a refit on all training rows.
+                   max_iters=MAX_ITERS, parallelism: int = 4) -> Tuned:
+    """k-fold tuning by mean validation ROC area, then a refit on all
+    training rows with the best candidate (first in grid order on ties).
 
     Folds come from a hash of ``id`` and the seed rather than a random
     split, so they do not depend on how the input is partitioned and a
-    re-run (or a retried task) sees the same folds.
+    re-run (or a retried task) sees the same folds.  The projected rows are
+    cached for the duration of the search and released after it.
     """
     lr = logistic()
     grid = param_grid(lr, reg_params, max_iters)
-    with_folds = train.withColumn(
-        "fold", F.pmod(F.xxhash64(F.col(ID), F.lit(seed)), F.lit(folds)).cast("int")).persist()
+    with_folds = train.withColumn("_fold", _hash_bucket(seed, folds)).persist()
+    splits = [(with_folds.filter(F.col("_fold") != k).persist(), with_folds.filter(F.col("_fold") == k).persist())
+              for k in range(folds)]
     try:
-        cv = CrossValidator(estimator=lr, estimatorParamMaps=grid,
-                            evaluator=BinaryClassificationEvaluator(labelCol=LABEL,
-                                                                    metricName="areaUnderROC"),
-                            numFolds=folds, foldCol="fold", seed=seed, parallelism=parallelism)
-        model = cv.fit(with_folds)
+        evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC")
+        metrics = _grid_metrics(lr, grid, splits, evaluator, parallelism)
+        best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+        model = lr.fit(with_folds, grid[best])
     finally:
+        for f, v in splits:
+            f.unpersist()
+            v.unpersist()
         with_folds.unpersist()
-    metrics = list(model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     return Tuned(model, _candidates(grid, metrics, lr), best)
 
 
 def holdout_validate(train: DataFrame, ratio: float = 0.8, seed: int = 42, reg_params=REG_PARAMS,
-                     max_iters=MAX_ITERS, parallelism: int = 1) -> Tuned:
-    """One random split; the candidate with the lowest RMSE of its 0/1
-    prediction wins (first in grid order on ties) and is refit on all rows."""
+                     max_iters=MAX_ITERS, parallelism: int = 4) -> Tuned:
+    """One seeded split into ``ratio`` fit rows and the rest for validation
+    (by a hash of ``id``, so it does not depend on partitioning); the
+    candidate with the lowest RMSE of its 0/1 prediction wins (first in grid
+    order on ties) and is refit on all rows."""
     lr = logistic()
     grid = param_grid(lr, reg_params, max_iters)
-    cached = train.persist()
+    cut = int(round(ratio * 10_000))
+    bucket = _hash_bucket(seed, 10_000)
+    fit_rows = train.filter(bucket < cut).persist()
+    check_rows = train.filter(bucket >= cut).persist()
     try:
-        tvs = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid,
-                                   evaluator=RegressionEvaluator(labelCol=LABEL,
-                                                                 predictionCol="prediction",
-                                                                 metricName="rmse"),
-                                   trainRatio=ratio, seed=seed, parallelism=parallelism)
-        model = tvs.fit(cached)
+        evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
+        metrics = _grid_metrics(lr, grid, [(fit_rows, check_rows)], evaluator, parallelism)
+        best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
+        model = lr.fit(train, grid[best])
     finally:
-        cached.unpersist()
-    metrics = list(model.validationMetrics)
-    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
+        fit_rows.unpersist()
+        check_rows.unpersist()
     return Tuned(model, _candidates(grid, metrics, lr), best)
 
 

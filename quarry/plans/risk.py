@@ -109,7 +109,7 @@ def risk_scoring_run(spark: SparkSession, tables_dir: str, k: int = 30, folds: i
     out = new_run_dir(spark, "risk_scoring_run", output_dir)
     prep = _prepared(spark, tables_dir, k)
     cv = risk.cross_validate(prep.train, folds, seed, reg_params, max_iters)
-    cv.model.bestModel.write().save(f"{out}/model/logistic")
+    cv.model.write().save(f"{out}/model/logistic")
     prep.pca.write().save(f"{out}/model/pca")
     scores = risk.score_probabilities(cv.model, prep.test).checkpoint(eager=True)
     write_csv(scores, f"{out}/scores")
