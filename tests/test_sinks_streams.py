@@ -114,3 +114,16 @@ def test_business_rating_stream_resumes_and_quarantines(spark, sf0001, scratch):
     quarantined = spark.read.parquet(os.path.join(work, "quarantine")).count()
     from quarry.sources import caret
     assert quarantined == caret.classify_reviews(lines).filter(F.col("reason").isNotNull()).count()
+
+
+def test_keyed_table_keeps_latest_version_and_compacts(spark, scratch):
+    from quarry.streaming.keyed_table import compact, read_current, upsert_batch
+
+    table = os.path.join(scratch, "keyed")
+    upsert_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0, table)
+    upsert_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1, table)
+    upsert_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1, table)  # a replayed batch
+    got = sorted(map(tuple, read_current(spark, table, ["k"]).collect()))
+    assert got == [("a", 5), ("b", 2)]
+    snap = compact(spark, table, ["k"], os.path.join(scratch, "snapshot"))
+    assert sorted(map(tuple, spark.read.parquet(snap).collect())) == got
