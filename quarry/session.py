@@ -74,34 +74,15 @@ def _join(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-_SHIPPED: set[int] = set()
 
+def ship_by_value(module) -> None:
+    """Serialize ``module``'s functions by value when Spark sends them to
+    executors, so Python workers run them without this package installed.
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
-
-    Operators that run Python on executors (``mapInPandas``) pickle their
-    functions by reference to this package.  Where the package is not
-    installed on the cluster, a zip of it is added to the context once, and
-    Spark distributes it to the executors.
+    Only for modules whose executor-side functions use nothing from this
+    package outside the module itself (the standard library and pandas are
+    imported on the workers as usual).
     """
-    import io
-    import tempfile
-    import zipfile
-
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    fd, path = tempfile.mkstemp(prefix="quarry-", suffix=".zip")
-    with os.fdopen(fd, "wb") as out:
-        out.write(buf.getvalue())
-    sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

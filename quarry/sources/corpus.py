@@ -19,6 +19,7 @@ from __future__ import annotations
 import bz2
 import gzip
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import file_name
-from quarry.session import ship_package
+from quarry.session import ship_by_value
 
 # Codec suffixes expanded by ``expand_corpus``; ``.zip`` archives are expanded
 # member by member.
@@ -177,7 +178,6 @@ def expand_compressed(files: DataFrame) -> DataFrame:
     are split at ``\\n`` with a trailing ``\\r`` removed; an empty file
     gives no rows.
     """
-    ship_package(files.sparkSession)
     picked = files.filter(~F.col("path").endswith(ARCHIVE_SUFFIX)).select("path", "content")
     return picked.mapInPandas(lambda it: _expand_batches(it, archives=False), EXPANDED_SCHEMA)
 
@@ -189,7 +189,6 @@ def expand_archives(files: DataFrame) -> DataFrame:
     and nested folders included) and never used as paths.  Folder entries
     are skipped; an unreadable archive gives one error row and no lines.
     """
-    ship_package(files.sparkSession)
     picked = files.filter(F.col("path").endswith(ARCHIVE_SUFFIX)).select("path", "content")
     return picked.mapInPandas(lambda it: _expand_batches(it, archives=True), EXPANDED_SCHEMA)
 
@@ -215,3 +214,7 @@ def write_lines_per_file(lines: DataFrame, path: str) -> str:
      .select("file_name", "text")
      .write.mode("errorifexists").partitionBy("file_name").text(path))
     return path
+
+
+# Functions of this module run inside mapInPandas on executors.
+ship_by_value(sys.modules[__name__])

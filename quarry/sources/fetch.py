@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import sys
 import urllib.parse
 import urllib.request
 import uuid
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from quarry.session import ship_package
+from quarry.session import ship_by_value
 
 FETCH_SCHEMA = "url string, path string, bytes long, error string"
 
@@ -48,7 +49,6 @@ def fetch_urls(manifest: DataFrame, dest_dir: str, url_col: str = "url",
     leaves a half-written file under the final name.  ``dest_dir`` must be
     a folder every executor can reach.
     """
-    ship_package(manifest.sparkSession)
     os.makedirs(dest_dir, exist_ok=True)
     urls = manifest.select(manifest[url_col].alias("url"))
     if partitions:
@@ -61,3 +61,7 @@ def fetch_urls(manifest: DataFrame, dest_dir: str, url_col: str = "url",
             yield pd.DataFrame(rows, columns=["url", "path", "bytes", "error"])
 
     return urls.mapInPandas(run, FETCH_SCHEMA)
+
+
+# Functions of this module run inside mapInPandas on executors.
+ship_by_value(sys.modules[__name__])
