@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_month_start
 from quarry.operators.common import top_k
 
 
@@ -96,7 +97,7 @@ def _orders_with_qty(orders: DataFrame, details: DataFrame, *cols: str) -> DataF
 def monthly_quantities(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Distinct orders and their quantity per UTC calendar month of order date."""
     rows = _orders_with_qty(orders, details, "order_date")
-    return (rows.groupBy(F.date_trunc("month", "order_date").alias("month"))
+    return (rows.groupBy(utc_month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("qty").cast("long").alias("qty")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.dates import utc_date
 from quarry.operators import text as text_ops
 from quarry.operators.common import bounded_broadcast
 from quarry.sources import caret
@@ -48,7 +49,7 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     state store's partitions.
     """
     return (orders.dropDuplicates(["order_id"])
-            .groupBy(F.to_date("order_date").alias("day"))
+            .groupBy(utc_date("order_date").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_orders")))
 
 

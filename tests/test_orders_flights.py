@@ -40,3 +40,22 @@ def test_distinct_orders_count_each_order_once(spark):
     r = od.shipping_delay(orders).first()
     assert (r.n_orders, r.n_unshipped, r.n_late) == (2, 1, 1)
     assert r.avg_days == pytest.approx(2.0)
+
+
+def test_utc_buckets_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from quarry.functions.dates import utc_date, utc_month_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # 2017-03-01 02:00 UTC is still February in Los Angeles.
+        df = spark.sql("SELECT TIMESTAMP'2017-03-01 02:00:00 UTC' AS ts")
+        row = df.select(utc_date("ts").alias("d"), F.unix_seconds(utc_month_start("ts")).alias("m")).first()
+        assert row.d == dt.date(2017, 3, 1)
+        assert row.m == int(dt.datetime(2017, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
