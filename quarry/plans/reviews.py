@@ -126,9 +126,10 @@ def review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def palo_address_counts(spark: SparkSession, tables_dir: str, needle: str = "Palo",
                         output_dir: str | None = None) -> DataFrame:
     """Business lines per address containing ``needle``; also written as
-    ``address<TAB>n`` text lines."""
+    ``address<TAB>n`` text lines.  The result is materialized once in the
+    checkpoint folder and both exported and returned from there."""
     business = caret.parse_business(_biz(spark, tables_dir), "strict")
-    result = ops.address_counts(business, needle)
+    result = ops.address_counts(business, needle).checkpoint(eager=True)
     write_key_value(result, new_run_dir(spark, "palo_address_counts", output_dir),
                     ["full_address", "n"])
     return result
@@ -138,7 +139,7 @@ def ny_businesses(spark: SparkSession, tables_dir: str, needle: str = "NY",
                   output_dir: str | None = None) -> DataFrame:
     """Matching business lines in id order; also written as ordered text."""
     business = caret.parse_business(_biz(spark, tables_dir), "strict")
-    result = ops.businesses_in(business, needle)
+    result = ops.businesses_in(business, needle).checkpoint(eager=True)
     write_key_value(result, new_run_dir(spark, "ny_businesses", output_dir),
                     ["business_id", "full_address"])
     return result

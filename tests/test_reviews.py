@@ -55,3 +55,18 @@ def test_category_ratings_count_each_review_once_per_category(spark):
     got = {r.category: (r.n_businesses, r.n_reviews, r.avg_stars)
            for r in ops.category_ratings(reviews, biz).collect()}
     assert got == {"Food": (1, 2, 3.0), "Bars": (1, 2, 3.0), "Cafe": (1, 2, 3.0)}
+
+
+def test_ny_export_is_ordered_by_id(spark, sf0001, scratch):
+    import os
+
+    from quarry.plans import reviews as jobs
+
+    out = os.path.join(scratch, "ny")
+    rows = jobs.ny_businesses(spark, sf0001, output_dir=out).collect()
+    ids = [r.business_id for r in rows]
+    assert ids == sorted(ids)
+    run = os.path.join(out, os.listdir(out)[0])
+    parts = sorted(f for f in os.listdir(run) if f.startswith("part-"))
+    written = [line.split("\t")[0] for p in parts for line in open(os.path.join(run, p), encoding="utf-8").read().splitlines()]
+    assert written == ids
