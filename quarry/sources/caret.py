@@ -120,3 +120,25 @@ def parse_business(biz_lines: DataFrame, dialect: str = "positional",
 def parse_users(reviewer_lines: DataFrame, min_fields: int = 2) -> DataFrame:
     """User lines: ``line_id, user_id, name, url`` (url NULL when missing)."""
     return parse_positional(reviewer_lines, USER_FIELDS, min_fields)
+
+
+def read_caret_lines(spark, paths) -> DataFrame:
+    """Lines of caret-delimited text files as ``line_id, line``.
+
+    Ids are unique and increase with file order within each file split
+    (``monotonically_increasing_id``); they are not consecutive.
+    """
+    return spark.read.text(paths).select(F.monotonically_increasing_id().alias("line_id"),
+                                         F.col("value").alias("line"))
+
+
+def read_delimited_strict(spark, paths, names: Sequence[str], sep: str = "^") -> DataFrame:
+    """Typed rows of caret files in the strict dialect (exactly ``len(names)``
+    non-empty fields)."""
+    return parse_strict(read_caret_lines(spark, paths), names, sep)
+
+
+def read_delimited_positional(spark, paths, names: Sequence[str], min_fields: int | None = None,
+                              sep: str = "^") -> DataFrame:
+    """Typed rows of caret files in the positional dialect."""
+    return parse_positional(read_caret_lines(spark, paths), names, min_fields, sep)

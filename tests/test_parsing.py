@@ -62,3 +62,22 @@ def test_parsing_survives_repartitioning(spark, sf0001):
     a = caret.parse_reviews(lines).orderBy("line_id").collect()
     b = caret.parse_reviews(lines.repartition(7)).orderBy("line_id").collect()
     assert a == b
+
+
+def test_caret_files_parse_like_the_line_table(spark, sf0001, scratch):
+    import os
+
+    from quarry.tables import read_table
+
+    lines = read_table(spark, sf0001, "biz_lines")
+    path = os.path.join(scratch, "business.txt")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("".join(r.line + "\n" for r in lines.orderBy("line_id").collect()))
+    names = list(caret.BUSINESS_FIELDS)
+    for read, parse in ((lambda: caret.read_delimited_strict(spark, path, names),
+                         lambda: caret.parse_strict(lines, names)),
+                        (lambda: caret.read_delimited_positional(spark, path, names, 2),
+                         lambda: caret.parse_positional(lines, names, 2))):
+        got = sorted(tuple(r)[1:] for r in read().collect())
+        want = sorted(tuple(r)[1:] for r in parse().collect())
+        assert got == want
