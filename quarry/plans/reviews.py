@@ -39,11 +39,11 @@ def parse_business_strict(spark: SparkSession, tables_dir: str, output_dir: str
     """
     classified = caret.classify_strict(_biz(spark, tables_dir), caret.BUSINESS_FIELDS)
     out = new_run_dir(spark, "parse_business_strict", output_dir)
-    accepted = _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
-    counts = {r.status: r["count"] for r in parse_status_counts(spark, out).collect()}
+    stored = _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
+    counts = {r.status: r["count"] for r in stored.groupBy("status").count().collect()}
     LOG.info("business lines in %s: %d accepted, %d rejected", out, counts.get("accepted", 0),
              counts.get("rejected", 0))
-    return accepted
+    return _accepted(stored, caret.BUSINESS_FIELDS)
 
 
 def _write_split(spark, classified, out, names):
@@ -52,22 +52,34 @@ def _write_split(spark, classified, out, names):
     the quarantine (line id, raw line, field count, reason).  ``out`` is a
     fresh run folder, so a rerun never mixes with an earlier attempt."""
     rejected = F.col("reason").isNotNull()
-    (classified
-     .select(F.when(rejected, "rejected").otherwise("accepted").alias("status"), "line_id",
-             *[F.when(~rejected, F.col(n)).alias(n) for n in names],
-             F.when(rejected, F.col("line")).alias("line"), "n_fields", "reason")
-     .write.mode("errorifexists").partitionBy("status").parquet(f"{out}/lines"))
-    return spark.read.parquet(f"{out}/lines/status=accepted").select("line_id", *names)
+    rows = classified.select(
+        F.when(rejected, "rejected").otherwise("accepted").alias("status"), "line_id",
+        *[F.when(~rejected, F.col(n)).alias(n) for n in names],
+        F.when(rejected, F.col("line")).alias("line"), "n_fields", "reason")
+    rows.write.mode("errorifexists").partitionBy("status").parquet(f"{out}/lines")
+    return _stored(spark, out, rows.schema)
+
+
+def _accepted(stored: DataFrame, names) -> DataFrame:
+    return stored.filter(F.col("status") == "accepted").select("line_id", *names)
+
+
+def _stored(spark, out, schema=None):
+    """The written lines of a parse; a given schema also covers a run whose
+    input had no lines (or no lines of one status)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{out}/lines")
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The rejected lines of a parse written by these jobs."""
-    return spark.read.parquet(f"{out}/lines/status=rejected").select("line_id", "line", "n_fields", "reason")
+    return (_stored(spark, out).filter(F.col("status") == "rejected")
+            .select("line_id", "line", "n_fields", "reason"))
 
 
 def parse_status_counts(spark: SparkSession, out: str) -> DataFrame:
     """Accepted and rejected line counts of a parse written by these jobs."""
-    return spark.read.parquet(f"{out}/lines").groupBy("status").count()
+    return _stored(spark, out).groupBy("status").count()
 
 
 def parse_business_positional(spark: SparkSession, tables_dir: str, min_fields: int = 3) -> DataFrame:
@@ -82,7 +94,7 @@ def load_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None =
     a row twice."""
     classified = caret.classify_reviews(read_table(spark, tables_dir, "review_lines"))
     out = new_run_dir(spark, "load_reviews", output_dir)
-    return _write_split(spark, classified, out, caret.REVIEW_FIELDS)
+    return _accepted(_write_split(spark, classified, out, caret.REVIEW_FIELDS), caret.REVIEW_FIELDS)
 
 
 def load_users(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,7 +102,7 @@ def load_users(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     classified = caret.classify_positional(read_table(spark, tables_dir, "reviewer_lines"),
                                            caret.USER_FIELDS, 2)
     out = new_run_dir(spark, "load_users", output_dir)
-    return _write_split(spark, classified, out, caret.USER_FIELDS)
+    return _accepted(_write_split(spark, classified, out, caret.USER_FIELDS), caret.USER_FIELDS)
 
 
 def business_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

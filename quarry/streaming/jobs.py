@@ -12,7 +12,7 @@ from quarry.functions.dates import utc_date
 from quarry.operators import text as text_ops
 from quarry.operators.common import bounded_broadcast
 from quarry.sources import caret
-from quarry.streaming.keyed_table import upsert_batch
+from quarry.streaming.keyed_table import create_table, upsert_batch
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ def run_upserts(aggregated: DataFrame, table: str, checkpoint: str,
     processing-time trigger until stopped.  Progress and state live in
     ``checkpoint``, so a restart resumes after the last committed batch.
     """
+    create_table(aggregated.sparkSession, table, aggregated.schema)
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, table)))

@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def create_table(spark: SparkSession, path: str, schema) -> None:
+    """Make the table readable before any batch lands (an empty slice
+    carrying the schema under ``batch_id=-1``)."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/batch_id=-1")
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 

@@ -70,3 +70,17 @@ def test_ny_export_is_ordered_by_id(spark, sf0001, scratch):
     parts = sorted(f for f in os.listdir(run) if f.startswith("part-"))
     written = [line.split("\t")[0] for p in parts for line in open(os.path.join(run, p), encoding="utf-8").read().splitlines()]
     assert written == ids
+
+
+def test_parse_jobs_handle_empty_and_clean_inputs(spark, scratch):
+    import os
+
+    from quarry.plans import reviews as jobs
+
+    tables = os.path.join(scratch, "tables")
+    spark.createDataFrame([], "line_id long, line string").write.parquet(os.path.join(tables, "biz_lines.parquet"))
+    spark.createDataFrame([(1, "u1^Ann^x"), (2, "u2^Bo")], "line_id long, line string") \
+        .write.parquet(os.path.join(tables, "reviewer_lines.parquet"))
+    assert jobs.parse_business_strict(spark, tables).count() == 0
+    users = jobs.load_users(spark, tables, output_dir=os.path.join(scratch, "users"))
+    assert sorted(map(tuple, users.collect())) == [(1, "u1", "Ann", "x"), (2, "u2", "Bo", None)]

@@ -127,3 +127,11 @@ def test_keyed_table_keeps_latest_version_and_compacts(spark, scratch):
     assert got == [("a", 5), ("b", 2)]
     snap = compact(spark, table, ["k"], os.path.join(scratch, "snapshot"))
     assert sorted(map(tuple, spark.read.parquet(snap).collect())) == got
+
+
+def test_streams_over_empty_sources_return_empty_or_zero(spark, sf0001, scratch):
+    empty = os.path.join(scratch, "empty_books")
+    read_table(spark, sf0001, "book_lines").limit(0).write.parquet(empty)
+    assert streams.word_count_stream(spark, sf0001, source_path=empty).count() == 0
+    got = {r.polarity: r.n for r in streams.sentiment_stream(spark, sf0001, source_path=empty).collect()}
+    assert got == {"pos": 0, "neg": 0}
