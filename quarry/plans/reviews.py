@@ -106,28 +106,34 @@ def load_users(spark: SparkSession, tables_dir: str, output_dir: str | None = No
 
 
 def business_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count, mean, lowest and highest rating per reviewed business id."""
     return ops.business_rating_summary(_reviews(spark, tables_dir))
 
 
 def user_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review count and mean rating per user id."""
     return ops.user_rating_summary(_reviews(spark, tables_dir))
 
 
 def category_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed businesses, reviews and mean rating per business category."""
     business = caret.parse_business(_biz(spark, tables_dir), "positional", 3)
     return ops.category_ratings(_reviews(spark, tables_dir), business)
 
 
 def zip_code_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed businesses, reviews and mean rating per zip code."""
     business = caret.parse_business(_biz(spark, tables_dir), "positional", 2)
     return ops.zip_code_ratings(_reviews(spark, tables_dir), business)
 
 
 def business_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per business and star value."""
     return ops.star_histogram(_reviews(spark, tables_dir))
 
 
 def review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality counts for the review, business and user files."""
     return quality.review_quality_report(
         read_table(spark, tables_dir, "review_lines"),
         _biz(spark, tables_dir),
@@ -158,6 +164,7 @@ def ny_businesses(spark: SparkSession, tables_dir: str, needle: str = "NY",
 
 
 def top_zip_codes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Most frequent zip codes (first five-digit run) in business addresses."""
     return ops.top_zip_codes(caret.parse_business(_biz(spark, tables_dir), "strict"), k)
 
 
@@ -186,26 +193,31 @@ def worst_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def top_rated_business_details(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Highest mean ratings joined to every business line with that id."""
     business = caret.parse_business(_biz(spark, tables_dir), "positional", 3)
     return ops.top_rated_businesses(_reviews(spark, tables_dir), business, k)
 
 
 def named_user_average_rating(spark: SparkSession, tables_dir: str, name: str = "Matt J.") -> DataFrame:
+    """Mean rating of every user whose name contains the given text, highest first."""
     return ops.user_average_rating(_reviews(spark, tables_dir), _users(spark, tables_dir), name)
 
 
 def stanford_review_ratings(spark: SparkSession, tables_dir: str, needle: str = "Stanford") -> DataFrame:
+    """User and rating of every review of a business whose address contains the text."""
     business = caret.parse_business(_biz(spark, tables_dir), "positional", 2)
     return ops.reviews_in(_reviews(spark, tables_dir), business, needle)
 
 
 def top_reviewers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Users with the most reviews, counted after joining the user file."""
     reviews = caret.parse_positional(read_table(spark, tables_dir, "review_lines"),
                                      ["review_id", "user_id"], 2)
     return ops.top_reviewers(reviews, _users(spark, tables_dir), k)
 
 
 def texas_review_counts(spark: SparkSession, tables_dir: str, needle: str = "TX") -> DataFrame:
+    """Joined review count per business whose address contains the text."""
     reviews = caret.parse_positional(read_table(spark, tables_dir, "review_lines"),
                                      ["review_id", "user_id", "business_id"], 3)
     business = caret.parse_business(_biz(spark, tables_dir), "positional", 2)
@@ -224,12 +236,14 @@ def review_export_text(spark: SparkSession, tables_dir: str, k: int = 10,
 
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct users per reviewed business (HyperLogLog++)."""
     return sketches.approx_distinct_per_group(_reviews(spark, tables_dir), "business_id", "user_id",
                                               "n_users_approx", rsd)
 
 
 def approx_review_count_percentiles(spark: SparkSession, tables_dir: str,
                                     percentiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate percentiles of reviews per business and of business mean rating."""
     summary = ops.business_rating_summary(_reviews(spark, tables_dir))
     return sketches.percentile_table(summary, {"n_reviews_q": "n_reviews", "avg_stars_q": "avg_stars"},
                                      percentiles)

@@ -23,19 +23,23 @@ def _test(spark, tables_dir):
 
 
 def claim_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per claim class in the training set."""
     return ev.class_counts(_train(spark, tables_dir), "target")
 
 
 def claim_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim classes numbered by descending frequency: the rarer class gets label 1."""
     train = _train(spark, tables_dir)
     return risk.index_label(train).transform(train).select("id", "target", "label")
 
 
 def driver_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driver features packed in table order into one vector per row."""
     return risk.feature_vectors(_train(spark, tables_dir), _test(spark, tables_dir))
 
 
 def driver_pca_projection(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
+    """Training and test vectors projected on the top-k training components."""
     return risk.pca_projection(_train(spark, tables_dir), _test(spark, tables_dir), k)
 
 
@@ -56,6 +60,7 @@ def cv_claim_scores(spark: SparkSession, tables_dir: str, k: int = 30, folds: in
 
 def cv_candidate_metrics(spark: SparkSession, tables_dir: str, k: int = 30, folds: int = 5,
                          seed: int = 42) -> DataFrame:
+    """Mean cross-validated ROC area of every tuning candidate; the chosen one flagged."""
     prep = _prepared(spark, tables_dir, k)
     tuned = risk.cross_validate(prep.train, folds, seed)
     rows = [(r, i, m, n == tuned.chosen) for n, (r, i, m) in enumerate(tuned.candidates)]
@@ -64,6 +69,7 @@ def cv_candidate_metrics(spark: SparkSession, tables_dir: str, k: int = 30, fold
 
 def holdout_claim_predictions(spark: SparkSession, tables_dir: str, k: int = 30, ratio: float = 0.8,
                               seed: int = 42) -> DataFrame:
+    """Hard claim class per test driver from the holdout-tuned model."""
     prep = _prepared(spark, tables_dir, k)
     tuned = risk.holdout_validate(prep.train, ratio, seed)
     return risk.predict_classes(tuned.model, prep.test)
@@ -90,6 +96,7 @@ def training_curve_areas(spark: SparkSession, tables_dir: str, k: int = 30, fold
 
 def claim_score_bands(spark: SparkSession, tables_dir: str, k: int = 30, folds: int = 5,
                       seed: int = 42) -> DataFrame:
+    """Count and share of test claim scores in five right-closed bands."""
     prep = _prepared(spark, tables_dir, k)
     tuned = risk.cross_validate(prep.train, folds, seed)
     scores = risk.score_probabilities(tuned.model, prep.test)
@@ -128,21 +135,25 @@ def risk_scoring_run(spark: SparkSession, tables_dir: str, k: int = 30, folds: i
 
 
 def feature_auc_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area of each feature used alone as a claim score."""
     train = _train(spark, tables_dir)
     return ev.feature_auc_screen(train, risk.feature_columns(train))
 
 
 def feature_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of missing-coded (-1) values per feature and split."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
     return ev.missing_rates(train, test, risk.feature_columns(train))
 
 
 def category_claim_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, claims and claim rate per level of every categorical feature."""
     train = _train(spark, tables_dir)
     cats = [c for c in risk.feature_columns(train) if c.endswith("_cat")]
     return ev.category_rates(train, cats)
 
 
 def train_test_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and sample standard deviation of each feature in training and test sets."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
     return ev.drift(train, test, risk.feature_columns(train))

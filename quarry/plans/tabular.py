@@ -24,30 +24,37 @@ def _details(spark, tables_dir):
 
 
 def flight_preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The first rows of the flight summary."""
     return fl.preview(_flights(spark, tables_dir), n)
 
 
 def flights_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flight summary rows by count, largest first, NULL counts last."""
     return fl.sort_descending(_flights(spark, tables_dir), "count")
 
 
 def flight_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, stddev, min and max of every flight summary column."""
     return fl.describe_columns(_flights(spark, tables_dir))
 
 
 def flight_count_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest flight count."""
     return fl.column_max(_flights(spark, tables_dir), "count")
 
 
 def top_destinations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Destination countries with the most incoming flights."""
     return fl.top_destinations(_flights(spark, tables_dir), k)
 
 
 def country_traffic_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights in, out and their difference per country."""
     return fl.traffic_balance(_flights(spark, tables_dir))
 
 
 def order_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total quantity per order id."""
     return od.order_quantities(_details(spark, tables_dir))
 
 
@@ -65,30 +72,37 @@ def top_orders_by_quantity(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 
 def top_customers_by_quantity(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Customers with the largest purchased quantity."""
     return od.top_customers(_orders(spark, tables_dir), _details(spark, tables_dir), k)
 
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order row joined to each of its order lines."""
     return od.order_lines(_orders(spark, tables_dir), _details(spark, tables_dir))
 
 
 def top_ship_countries(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Ship-to countries receiving the largest quantity."""
     return od.top_ship_countries(_orders(spark, tables_dir), _details(spark, tables_dir), k)
 
 
 def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, quantity and net revenue per ship-to country."""
     return od.revenue_by_country(_orders(spark, tables_dir), _details(spark, tables_dir))
 
 
 def monthly_order_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders and quantity per UTC calendar month of the order date."""
     return od.monthly_quantities(_orders(spark, tables_dir), _details(spark, tables_dir))
 
 
 def shipping_delay_by_shipper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shipper: orders, unshipped, mean days to ship and late shipments."""
     return od.shipping_delay(_orders(spark, tables_dir))
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: distinct orders, quantity, first and last order date."""
     return od.customer_summary(_orders(spark, tables_dir), _details(spark, tables_dir))
 
 
@@ -104,5 +118,6 @@ def customer_ship_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_order_quantity_percentiles(spark: SparkSession, tables_dir: str,
                                       percentiles=(0.25, 0.5, 0.75, 0.9, 0.99)) -> DataFrame:
+    """Approximate quartiles and upper percentiles of total quantity per order."""
     return sketches.percentile_table(od.order_quantities(_details(spark, tables_dir)),
                                      {"qty_q": "qty"}, percentiles)

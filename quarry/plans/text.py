@@ -40,10 +40,12 @@ def word_count_alnum(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def word_count_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word frequencies over white-space pieces reduced to ASCII letters."""
     return ops.word_counts(_lines(spark, tables_dir), "letters")
 
 
 def sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged sentiment lexicon; a word on both lists is negative."""
     return _lexicon(spark, tables_dir)
 
 
@@ -54,18 +56,22 @@ def sentiment_totals(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def sentiment_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative lexicon matches and all tokens per book."""
     return ops.sentiment_by_book(_lines(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
 def sentiment_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every lexicon word found in the corpus."""
     return ops.sentiment_word_counts(_lines(spark, tables_dir), _lexicon(spark, tables_dir))
 
 
 def pos_lexicon_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tag string and class per word of the part-of-speech list (last line wins)."""
     return _entries(spark, tables_dir)
 
 
 def pos_length_profile(spark: SparkSession, tables_dir: str, min_length: int = 5) -> DataFrame:
+    """Per token length: occurrences, part-of-speech split and palindromes."""
     return ops.pos_profile(_lines(spark, tables_dir), _entries(spark, tables_dir), min_length)
 
 
@@ -81,18 +87,22 @@ def pos_report_text(spark: SparkSession, tables_dir: str, min_length: int = 5,
 
 
 def top_words_per_book(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent alphanumeric words of each book."""
     return ops.top_words_per_book(_lines(spark, tables_dir), k)
 
 
 def palindrome_counts(spark: SparkSession, tables_dir: str, min_length: int = 5) -> DataFrame:
+    """Distinct palindromic tokens of at least min_length code points, with counts."""
     return ops.palindrome_counts(_lines(spark, tables_dir), min_length)
 
 
 def untagged_long_words(spark: SparkSession, tables_dir: str, min_length: int = 5) -> DataFrame:
+    """Long tokens missing from the part-of-speech list, with counts."""
     return ops.untagged_long_words(_lines(spark, tables_dir), _entries(spark, tables_dir), min_length)
 
 
 def book_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book: lines, blank lines, characters, tokens, distinct tokens, last line number."""
     return ops.book_line_stats(_lines(spark, tables_dir))
 
 
@@ -104,5 +114,6 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, share: float = 0
 
 
 def approx_distinct_words_per_book(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct alphanumeric words per book (HyperLogLog++)."""
     tokens = ops.token_rows(_lines(spark, tables_dir), "alnum", ("book",), outer=True)
     return sketches.approx_distinct_per_group(tokens, "book", "token", "n_distinct_approx", rsd)
