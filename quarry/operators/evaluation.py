@@ -21,17 +21,17 @@ def score_distribution(spark: SparkSession, scores: DataFrame, column: str,
                        breaks: Sequence[float] = DEFAULT_BREAKS) -> DataFrame:
     """Count and share per right-closed band, empty bands included.
 
-    Shares are over banded scores only (0 when none is banded).  The band
-    list holds one row per band, so the final window spans a handful of rows.
+    Shares are over banded scores only (0 when none is banded); the total
+    is a scalar subquery over the per-band counts.
     """
     labels = band_labels(breaks)
     bands = spark.createDataFrame([(i, b) for i, b in enumerate(labels)], "band_order int, bin string")
     counts = (scores.select(score_band(column, breaks).alias("bin"))
               .filter(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).scalar()
     # counts has at most one row per band, so its broadcast size is bounded.
     joined = (bands.join(F.broadcast(counts), "bin", "left")
               .withColumn("n", F.coalesce("n", F.lit(0).cast("long"))))
-    total = F.sum("n").over(Window.partitionBy())
     return (joined.withColumn("proportion", F.coalesce(F.try_divide(F.col("n"), total), F.lit(0.0)))
             .orderBy("band_order").select("bin", "n", "proportion"))
 

@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def _numbered(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of one text file with 1-based ``line_no`` in file order.
+    """Lines of one word-list file with 1-based ``line_no`` in file order.
 
-    The ids of ``monotonically_increasing_id`` grow with partition index and
-    position, and the text source keeps file order within and across the
-    splits of a single file; the ids are then ranked densely.  A word list
-    is small and fixed, so ranking it needs no partitioning.
+    A word list is a small, fixed file, so it is read whole as one value
+    and split with positions; a final newline does not start another line.
     """
-    raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
-    return raw.select(F.row_number().over(Window.orderBy("_id")).cast("int").alias("line_no"), "line")
+    whole = spark.read.text(path, wholetext=True)
+    pieces = F.split(F.col("value"), "\n", -1)
+    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, F.lit(1), F.size(pieces) - 1)).otherwise(pieces)
+    return whole.select(F.posexplode(lines).alias("pos", "line")).select(
+        (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_opinion_words(spark: SparkSession, positive: str, negative: str) -> DataFrame:
