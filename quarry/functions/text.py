@@ -38,10 +38,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
 def tokens_alnum(text) -> Column:
-    """Lower-cased maximal runs of ASCII letters and digits."""
-    runs = F.regexp_extract_all(_col(text), F.lit("[A-Za-z0-9]+"), 0)
-    return F.transform(runs, lambda t: F.lower(t))
+    """Lower-cased maximal runs of ASCII letters and digits.
+
+    Only ASCII capitals are lowered (by ``translate``) before the runs are
+    extracted, which leaves run boundaries unchanged and keeps the whole
+    expression in generated code.
+    """
+    lowered = F.translate(_col(text), ASCII_UPPER, ASCII_LOWER)
+    return F.regexp_extract_all(lowered, F.lit("[a-z0-9]+"), 0)
 
 
 def tokens_letters(text) -> Column:

@@ -161,9 +161,9 @@ def _grouped_ratings(reviews: DataFrame, business_groups: DataFrame, group: str)
 def business_categories(business: DataFrame) -> DataFrame:
     """Distinct ``(business_id, category)``: categories split at commas,
     white space around each trimmed, empty pieces dropped."""
-    cats = F.transform(F.split(F.coalesce(F.col("categories"), F.lit("")), ",", -1), trim_space)
-    return (business.select("business_id", F.explode(F.array_remove(cats, F.lit(""))).alias("category"))
-            .distinct())
+    pieces = business.select("business_id", F.explode(F.split(F.col("categories"), ",", -1)).alias("c"))
+    return (pieces.select("business_id", trim_space("c").alias("category"))
+            .filter(F.col("category") != "").distinct())
 
 
 def category_ratings(reviews: DataFrame, business: DataFrame) -> DataFrame:

@@ -45,10 +45,11 @@ def token_rows(lines: DataFrame, tokenizer: str = "alnum", keep: tuple[str, ...]
     token, so per-group totals can report zero.
     """
     tokens = TOKENIZERS[tokenizer](F.col("text"))
-    if min_length > 1:
-        tokens = F.filter(tokens, lambda t: F.length(t) >= min_length)
     explode = F.explode_outer if outer else F.explode
-    return lines.select(*keep, explode(tokens).alias("token"))
+    rows = lines.select(*keep, explode(tokens).alias("token"))
+    if min_length > 1:
+        rows = rows.filter(F.length("token") >= min_length)
+    return rows
 
 
 def word_counts(lines: DataFrame, tokenizer: str = "alnum") -> DataFrame:
