@@ -34,7 +34,9 @@ TOKENIZERS: dict[str, Callable[[Column], Column]] = {
     "boundary": tokens_boundary,
 }
 
-LEXICON_MAX_ROWS = 5_000_000
+# Broadcast a lexicon only up to a million entries (tens of MB); a larger
+# one is joined by shuffling instead.
+LEXICON_MAX_ROWS = 1_000_000
 
 
 def token_rows(lines: DataFrame, tokenizer: str = "alnum", keep: tuple[str, ...] = (),

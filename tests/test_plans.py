@@ -67,3 +67,19 @@ def test_aggregations_combine_before_the_shuffle(spark, sf0001):
     plan = _plan(reviews.business_rating_summary(spark, sf0001))
     assert "partial_count(1)" in plan and "partial_avg(stars" in plan
     assert re.search(r"hashpartitioning\(business_id#\d+", plan)
+
+
+def test_broadcast_only_within_the_proven_bound(spark):
+    from quarry.operators.common import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+
+    def joined(n):
+        return big.join(bounded_broadcast(spark.range(n).withColumnRenamed("id", "k"), max_rows=10), "k")
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(joined(10))
+        assert "BroadcastHashJoin" not in _plan(joined(11))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
