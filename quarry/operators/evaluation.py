@@ -140,3 +140,17 @@ def drift(train: DataFrame, test: DataFrame, cols: Sequence[str]) -> DataFrame:
     joined = stats(train, "train").join(stats(test, "test"), "feature", "full")
     return joined.select("feature", "mean_train", "mean_test", "std_train", "std_test",
                          (F.col("mean_test") - F.col("mean_train")).alias("mean_diff"))
+
+
+def _whole(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("_all", F.lit(0))
+
+
+def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """One row, ``auroc``: the unbinned ROC area of all scored rows."""
+    return curve_areas(_whole(scored), ["_all"], score, label).select("auroc")
+
+
+def area_under_pr(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """One row, ``aupr``: the unbinned precision-recall area of all scored rows."""
+    return curve_areas(_whole(scored), ["_all"], score, label).select("aupr")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.text import pos_lexicon_entries, sentiment_lexicon
+
 
 def _numbered(spark: SparkSession, path: str) -> DataFrame:
     """Lines of one word-list file with 1-based ``line_no`` in file order.
@@ -35,3 +37,14 @@ def read_opinion_words(spark: SparkSession, positive: str, negative: str) -> Dat
 def read_pos_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` rows of a ``word@tags`` file in file order."""
     return _numbered(spark, path)
+
+
+def load_sentiment_lexicon(spark: SparkSession, positive: str, negative: str) -> DataFrame:
+    """``word, polarity`` from a positive and a negative word-list file; a
+    word on both lists is negative."""
+    return sentiment_lexicon(read_opinion_words(spark, positive, negative))
+
+
+def load_pos_lexicon(spark: SparkSession, path: str, sep: str = "@") -> DataFrame:
+    """``word, tags, pos`` from a ``word@tags`` file; the last line of a word wins."""
+    return pos_lexicon_entries(read_pos_lexicon(spark, path), sep)

@@ -41,3 +41,11 @@ def test_score_bands_are_right_closed(spark):
     assert [g[0] for g in got] == ["(0,0.03]", "(0.03,0.04]", "(0.04,0.05]", "(0.05,0.06]", "(0.06,1]"]
     assert [g[1] for g in got] == [1, 2, 0, 0, 1]
     assert [g[2] for g in got] == pytest.approx([0.25, 0.5, 0, 0, 0.25])
+
+
+def test_named_areas_match_the_hand_case(spark):
+    from quarry.operators.evaluation import area_under_pr, area_under_roc
+
+    df = spark.createDataFrame([(.9, 1.0), (.8, 0.0), (.7, 1.0), (.1, 0.0)], "score double, label double")
+    assert area_under_roc(df).first().auroc == pytest.approx(0.75)
+    assert area_under_pr(df).first().aupr == pytest.approx(0.791667, abs=1e-6)

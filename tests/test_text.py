@@ -115,3 +115,17 @@ def test_lexicon_files_load_like_the_tables(spark, sf0001, scratch):
     got = ops.pos_lexicon_entries(read_pos_lexicon(spark, lex_path)).collect()
     want = ops.pos_lexicon_entries(read_table(spark, sf0001, "pos_lexicon")).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_lexicon_loaders_from_files(spark, scratch):
+    import os
+
+    from quarry.sources.lexicons import load_pos_lexicon, load_sentiment_lexicon
+
+    pos, neg, tags = (os.path.join(scratch, n) for n in ("pos.txt", "neg.txt", "tags.txt"))
+    open(pos, "w").write("good\nodd\n")
+    open(neg, "w").write("odd\nbad\n")
+    open(tags, "w").write("level@V\nlevel@NV\nbroken\n")
+    assert {r.word: r.polarity for r in load_sentiment_lexicon(spark, pos, neg).collect()} == \
+        {"good": "pos", "odd": "neg", "bad": "neg"}
+    assert [tuple(r) for r in load_pos_lexicon(spark, tags).collect()] == [("level", "NV", "noun")]
