@@ -66,6 +66,11 @@ def feature_vectors(train: DataFrame, test: DataFrame, cols: Sequence[str] | Non
     return parts[0].unionByName(parts[1])
 
 
+def assemble_features(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Add ``raw_features``: the feature columns, in order, packed as a vector."""
+    return assembler(cols or feature_columns(df)).transform(df)
+
+
 def fit_pca(train: DataFrame, k: int = 30, cols: Sequence[str] | None = None) -> PipelineModel:
     """Assembler plus PCA fitted on training rows (unscaled features)."""
     cols = list(cols or feature_columns(train))
@@ -94,6 +99,11 @@ def logistic() -> LogisticRegression:
                               fitIntercept=True, standardization=True)
 
 
+def fit_logistic(train: DataFrame, reg_param: float, max_iter: int):
+    """One logistic-regression fit on ``features`` and ``label``."""
+    return logistic().setRegParam(reg_param).setMaxIter(max_iter).fit(train)
+
+
 @dataclass
 class Prepared:
     """Training and test rows with ``label`` (train only) and components."""

@@ -65,6 +65,13 @@ def decompress_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         file_name("path", tuple(CODECS)).alias("file_name"), "text")
 
 
+def extract_zip(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of the file members of zip archives on storage:
+    ``archive, member, line_no, text`` (unreadable archives give no lines;
+    use ``expand_archives`` to see their error rows)."""
+    return archive_lines(expand_archives(binary_files(spark, paths)))
+
+
 def _lines(stream) -> Iterator[str]:
     text = io.TextIOWrapper(stream, encoding="utf-8", errors="strict", newline="\n")
     for raw in text:

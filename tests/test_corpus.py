@@ -74,3 +74,11 @@ def test_large_files_are_read_again_rather_than_held(monkeypatch):
     assert rows[-1]["text"] == "line 499"
     bad = list(corpus._expand_compressed("/in/big.txt.gz", gzip.compress(text)[:-30]))
     assert len(bad) == 1 and bad[0]["error"]
+
+
+def test_extract_zip_reads_archives_from_storage(spark, scratch):
+    path = os.path.join(scratch, "a.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("x/y.txt", "one\ntwo")
+    rows = [tuple(r)[1:] for r in corpus.extract_zip(spark, path).orderBy("line_no").collect()]
+    assert rows == [("x/y.txt", 1, "one"), ("x/y.txt", 2, "two")]
