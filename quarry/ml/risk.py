@@ -143,7 +143,9 @@ def _candidates(grid, metrics, lr):
 def _run_all(tasks, parallelism: int) -> list:
     """Run independent fit-and-evaluate tasks, several at a time.
 
-    Each task submits its own Spark jobs.  Plain pool threads are used: in
+    Each task submits its own Spark jobs, which are distributed in turn; up
+    to ``parallelism`` run at once so small fits do not leave cores idle.
+    Plain pool threads are used: in
     PySpark's pinned-thread mode each gets its own JVM thread with its own
     local properties, so concurrent jobs never share per-thread execution
     state.
@@ -170,7 +172,7 @@ def _hash_bucket(seed: int, buckets: int):
 
 
 def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, reg_params=REG_PARAMS,
-                   max_iters=MAX_ITERS, parallelism: int = 4) -> Tuned:
+                   max_iters=MAX_ITERS, parallelism: int = 8) -> Tuned:
     """k-fold tuning by mean validation ROC area, then a refit on all
     training rows with the best candidate (first in grid order on ties).
 
@@ -198,7 +200,7 @@ def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, reg_params=
 
 
 def holdout_validate(train: DataFrame, ratio: float = 0.8, seed: int = 42, reg_params=REG_PARAMS,
-                     max_iters=MAX_ITERS, parallelism: int = 4) -> Tuned:
+                     max_iters=MAX_ITERS, parallelism: int = 8) -> Tuned:
     """One seeded split into ``ratio`` fit rows and the rest for validation
     (by a hash of ``id``, so it does not depend on partitioning); the
     candidate with the lowest RMSE of its 0/1 prediction wins (first in grid
