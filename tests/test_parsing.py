@@ -81,3 +81,12 @@ def test_caret_files_parse_like_the_line_table(spark, sf0001, scratch):
         got = sorted(tuple(r)[1:] for r in read().collect())
         want = sorted(tuple(r)[1:] for r in parse().collect())
         assert got == want
+
+
+def test_strict_rating_parse_fails_the_job_on_bad_input(spark):
+    import pytest
+
+    df = spark.createDataFrame([("4.0",), ("x",)], "s string")
+    assert [r[0] for r in df.limit(1).select(parse_rating("s", lenient=False)).collect()] == [4.0]
+    with pytest.raises(Exception):
+        df.select(parse_rating("s", lenient=False)).collect()
