@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 import sys
 import urllib.parse
 import urllib.request
@@ -23,18 +22,32 @@ def _target_name(url: str) -> str:
     return name or "index"
 
 
+def _filesystem(dest_dir: str):
+    """``(filesystem, folder)`` for a local folder or a storage URI
+    (``file://``, ``hdfs://``, ``s3://``, ``gs://``, as pyarrow supports)."""
+    from pyarrow import fs
+
+    if "://" in dest_dir:
+        return fs.FileSystem.from_uri(dest_dir)
+    return fs.LocalFileSystem(), os.path.abspath(dest_dir)
+
+
 def _fetch_one(url: str, dest_dir: str, timeout: float) -> dict:
-    target = os.path.join(dest_dir, _target_name(url))
-    tmp = os.path.join(dest_dir, f".{_target_name(url)}.{uuid.uuid4().hex}.part")
+    filesystem, folder = _filesystem(dest_dir)
+    name = _target_name(url)
+    target = f"{folder}/{name}"
+    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as src, open(tmp, "wb") as out:
-            shutil.copyfileobj(src, out, 1 << 20)
-        size = os.path.getsize(tmp)
-        os.replace(tmp, target)
+        size = 0
+        with urllib.request.urlopen(url, timeout=timeout) as src, filesystem.open_output_stream(tmp) as out:
+            while chunk := src.read(1 << 20):
+                out.write(chunk)
+                size += len(chunk)
+        filesystem.move(tmp, target)
         return {"url": url, "path": target, "bytes": size, "error": None}
     except Exception as exc:
-        if os.path.exists(tmp):
-            os.remove(tmp)
+        if filesystem.get_file_info(tmp).type.name != "NotFound":
+            filesystem.delete_file(tmp)
         return {"url": url, "path": None, "bytes": None, "error": f"{type(exc).__name__}: {exc}"}
 
 
@@ -46,16 +59,16 @@ def fetch_urls(manifest: DataFrame, dest_dir: str, url_col: str = "url",
     URLs are spread over tasks so executors fetch in parallel; one failure
     does not stop the rest.  Each copy goes to a unique temporary name first
     and is renamed into place, so a retried or speculative task never
-    leaves a half-written file under the final name.  ``dest_dir`` must be
-    a folder every executor can reach.
+    leaves a half-written file under the final name.  ``dest_dir`` is a
+    folder every executor can reach: a mounted path or a storage URI.
     """
-    os.makedirs(dest_dir, exist_ok=True)
+    filesystem, folder = _filesystem(dest_dir)
+    filesystem.create_dir(folder, recursive=True)
     urls = manifest.select(manifest[url_col].alias("url"))
     if partitions:
         urls = urls.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(dest_dir, exist_ok=True)
         for pdf in batches:
             rows = [_fetch_one(u, dest_dir, timeout) for u in pdf["url"]]
             yield pd.DataFrame(rows, columns=["url", "path", "bytes", "error"])

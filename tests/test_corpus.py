@@ -82,3 +82,13 @@ def test_extract_zip_reads_archives_from_storage(spark, scratch):
         zf.writestr("x/y.txt", "one\ntwo")
     rows = [tuple(r)[1:] for r in corpus.extract_zip(spark, path).orderBy("line_no").collect()]
     assert rows == [("x/y.txt", 1, "one"), ("x/y.txt", 2, "two")]
+
+
+def test_fetch_into_a_storage_uri(spark, scratch):
+    src = os.path.join(scratch, "u.txt")
+    with open(src, "w") as out:
+        out.write("abc")
+    dest = "file://" + os.path.join(scratch, "uri_dest")
+    rows = fetch_urls(spark.createDataFrame([("file://" + src,)], "url string"), dest).collect()
+    assert rows[0].bytes == 3 and rows[0].error is None
+    assert open(os.path.join(scratch, "uri_dest", "u.txt")).read() == "abc"
