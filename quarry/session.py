@@ -8,12 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app_name: str = "quarry",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """Create (or get) a session with the settings these jobs assume.
 
     Adaptive execution coalesces small shuffles and splits skewed join
     partitions at run time; timestamps are read and bucketed in UTC.
+    Streaming state lives in RocksDB on local disk (checkpointed through
+    changelogs to the checkpoint folder) rather than in executor memory, so
+    de-duplication and running totals can hold far more keys than memory.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -22,6 +28,8 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():
