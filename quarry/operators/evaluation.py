@@ -50,8 +50,9 @@ def curve_areas(scored: DataFrame, group_cols: Sequence[str], score: str = "scor
 
     Points sit at each distinct score from high to low; the ROC curve starts
     at (0, 0) and the PR curve at recall 0 with the precision of the highest
-    score; areas are trapezoids.  Label 1 is positive, anything else
-    negative.  NULL when a group lacks positives or negatives.
+    score; areas are trapezoids.  Label 1 is positive, any other label
+    negative; rows with a NULL label or score are left out.  NULL when a
+    group lacks positives or negatives.
 
     Cumulative counts need an ordered scan per group.  Instead of one task
     per group, the distinct scores of each group are cut into ``blocks``
