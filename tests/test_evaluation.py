@@ -49,3 +49,10 @@ def test_named_areas_match_the_hand_case(spark):
     df = spark.createDataFrame([(.9, 1.0), (.8, 0.0), (.7, 1.0), (.1, 0.0)], "score double, label double")
     assert area_under_roc(df).first().auroc == pytest.approx(0.75)
     assert area_under_pr(df).first().aupr == pytest.approx(0.791667, abs=1e-6)
+
+
+def test_curve_areas_leave_out_missing_labels_and_scores(spark):
+    rows = [("g", .9, 1.0), ("g", .8, 0.0), ("g", .7, 1.0), ("g", .1, 0.0), ("g", .95, None), ("g", None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, score double, label double")
+    got = curve_areas(df, ["g"]).first()
+    assert got.auroc == pytest.approx(0.75) and got.aupr == pytest.approx(0.791667, abs=1e-6)
