@@ -139,15 +139,20 @@ def product_sales(details: DataFrame) -> DataFrame:
 
 def customer_ship_countries(orders: DataFrame) -> DataFrame:
     """Per customer: distinct orders, distinct ship-to countries, the most
-    frequent country (ties by name) and the share of orders shipped there."""
+    frequent country (ties by name) and the share of orders shipped there.
+
+    Orders are counted per (customer, country), ranked per customer, and the
+    top row is joined to the customer's totals; both sides stay keyed by
+    customer, so the join needs no further shuffle.
+    """
     per_country = (distinct_orders(orders, "customer_id", "ship_country")
                    .groupBy("customer_id", "ship_country").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("customer_id")
     ranked = per_country.withColumn(
-        "rank", F.row_number().over(w.orderBy(F.desc("n"), F.asc("ship_country"))))
-    return (ranked.groupBy("customer_id").agg(
-        F.sum("n").cast("long").alias("n_orders"),
-        F.count(F.lit(1)).alias("n_countries"),
-        F.max_by("ship_country", F.struct(-F.col("rank"))).alias("main_country"),
-        (F.max(F.when(F.col("rank") == 1, F.col("n"))) / F.sum("n")).alias("main_share"),
-    ))
+        "rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("n"), F.asc("ship_country"))))
+    totals = ranked.groupBy("customer_id").agg(
+        F.sum("n").cast("long").alias("n_orders"), F.count(F.lit(1)).alias("n_countries"))
+    main = ranked.filter(F.col("rank") == 1).select(
+        "customer_id", F.col("ship_country").alias("main_country"), F.col("n").alias("main_n"))
+    return totals.join(main, "customer_id").select(
+        "customer_id", "n_orders", "n_countries", "main_country",
+        (F.col("main_n") / F.col("n_orders")).alias("main_share"))

@@ -27,12 +27,16 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key over all upserted batches."""
+    """The latest row per key over all upserted batches.
+
+    Each value column is taken with its own ``max_by(value, batch_id)``:
+    rows of one key and batch are identical (a replay repeats them), so all
+    columns come from the same latest version, and numeric values keep the
+    aggregation hash-based with a map-side combine.
+    """
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], snapshot_path: str) -> str:
