@@ -13,6 +13,7 @@ def _files(spark, items):
 
 
 def test_decompress_names_lines_and_reports_bad_files(spark):
+    # Made up for the test: small files, one truncated on purpose, one with an unknown suffix.
     good = bz2.compress(b"first\r\nsecond\n")
     files = _files(spark, [("/in/a.txt.bz2", good), ("/in/b.txt.gz", gzip.compress(b"x\ny")),
                            ("/in/broken.txt.bz2", good[:20]), ("/in/odd.txt.lz9", b"zz"),
@@ -30,6 +31,7 @@ def test_concatenated_streams_are_read_whole(spark):
 
 
 def test_zip_members_are_data_not_paths(spark, scratch):
+    # Made up for the test: an archive with a folder entry and a "../" member, and a corrupt one.
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
         zf.writestr("d/", "")
@@ -67,6 +69,7 @@ def test_fetch_copies_and_reports_failures(spark, scratch):
 
 
 def test_large_files_are_read_again_rather_than_held(monkeypatch):
+    # Made up for the test: a generated text, then the same file cut short on purpose.
     monkeypatch.setattr(corpus, "HOLD_CHARS", 100)
     text = "".join(f"line {i}\n" for i in range(500)).encode()
     rows = list(corpus._expand_compressed("/in/big.txt.gz", gzip.compress(text)))

@@ -1,6 +1,7 @@
 from quarry.functions.fields import contains_literal, extract_zip_code, parse_rating
 from quarry.sources import caret
 
+# Made up for the test: caret lines covering empty, trailing and surplus fields.
 LINES = [(0, "a^^b^c^"), (1, "a^b^"), (2, "^b^c"), (3, "a^b^c^d")]
 
 

@@ -9,6 +9,7 @@ def _reviews(spark, rows):
     return spark.createDataFrame(rows, "user_id string, business_id string, stars double")
 
 
+# Made up for the test: a business listed twice, one without reviews, reviews of an unknown one.
 BIZ = [("b1", "1 Main St, Stanford, TX 94305", "Food"), ("b1", "1 Main St, Stanford, TX 94305", "Food"),
        ("b2", "2 Elm St, Stanford, TX 94305", "Bars")]
 REV = [("u1", "b1", 5.0), ("u2", "b1", 3.0), ("u3", "b9", 5.0)]

@@ -33,6 +33,7 @@ def shuffle_joins(spark):
 
 
 def _hot_reviews(spark, n=30_000):
+    # Made up for the test: generated reviews where business "hot" holds a third of all rows.
     ids = F.col("id")
     return spark.range(n).select(
         F.when(ids % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("b"), (ids % 997).cast("string")))
