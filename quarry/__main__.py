@@ -44,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="folder for the result (must not exist)")
     parser.add_argument("--param", action="append", default=[], help="job parameter name=value")
     parser.add_argument("--master", default=None, help="Spark master, if not set by spark-submit")
+    parser.add_argument("--checkpoint-dir", default=None,
+                        help="shared folder for checkpoints, exports and stream state, "
+                             "if the session does not name one in spark.checkpoint.dir")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -61,7 +64,11 @@ def main(argv: list[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"quarry {args.job}")
     if args.master:
         builder = builder.master(args.master)
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = builder.getOrCreate()
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = available[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     result.write.mode("errorifexists").parquet(args.output)
     return 0
