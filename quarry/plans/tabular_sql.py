@@ -31,7 +31,9 @@ FROM shop_orders o JOIN (SELECT order_id, sum(qty) AS qty FROM order_details GRO
 GROUP BY o.customer_id ORDER BY qty DESC, o.customer_id LIMIT 5"""
 
 ORDER_LINES_SQL = """
-SELECT o.order_id, o.customer_id, o.employee_id, o.order_date, o.required_date, o.shipped_date, o.ship_via,
+SELECT o.order_id, o.customer_id, o.employee_id, o.order_date AT TIME ZONE 'UTC' AS order_date,
+       o.required_date AT TIME ZONE 'UTC' AS required_date, o.shipped_date AT TIME ZONE 'UTC' AS shipped_date,
+       o.ship_via,
        o.freight, o.ship_name, o.ship_city, o.ship_country, d.product_id, d.unit_price, d.qty, d.discount
 FROM shop_orders o JOIN order_details d ON o.order_id = d.order_id"""
 
@@ -62,7 +64,7 @@ FROM {_ORDERS} GROUP BY ship_via"""
 
 CUSTOMER_ORDER_SUMMARY_SQL = f"""
 SELECT o.customer_id, count(*) AS n_orders, CAST(coalesce(sum(d.qty), 0) AS BIGINT) AS qty,
-       min(o.order_date) AS first_order, max(o.order_date) AS last_order
+       min(o.order_date) AT TIME ZONE 'UTC' AS first_order, max(o.order_date) AT TIME ZONE 'UTC' AS last_order
 FROM {_ORDERS} o LEFT JOIN (SELECT order_id, sum(qty) AS qty FROM order_details GROUP BY order_id) d
   ON o.order_id = d.order_id
 GROUP BY o.customer_id"""
