@@ -87,3 +87,48 @@ def test_corpus_expansion_matches_python_decoding(spark, sf001):
     got_members = sorted(map(tuple, corpus.extract_zip_members(spark, sf001).collect()))
     assert got_lines == sorted(want_lines)
     assert got_members == sorted(want_members)
+
+
+def test_corpus_word_count_matches_python_counting(spark, sf001):
+    import collections
+    import re
+
+    files = _pandas(sf001, "corpus_files")
+    counts = collections.Counter()
+    for path, content in zip(files["path"], files["content"]):
+        texts = []
+        try:
+            if path.endswith(".bz2"):
+                texts = _python_lines(bz2.decompress(content))
+            elif path.endswith(".gz"):
+                texts = _python_lines(gzip.decompress(content))
+            elif path.endswith(".zip"):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    texts = [t for m in zf.infolist() if not m.filename.endswith("/")
+                             for t in _python_lines(zf.read(m))]
+        except (OSError, EOFError, ValueError, zipfile.BadZipFile):
+            texts = []
+        for t in texts:
+            counts.update(w.lower() for w in re.findall(r"[A-Za-z0-9]+", t))
+    got = {r.word: r.n for r in corpus.corpus_file_word_count(spark, sf001).collect()}
+    assert got == dict(counts)
+
+
+def test_risk_scoring_run_writes_model_scores_and_report(spark, sf0001, scratch):
+    import json
+
+    out = os.path.join(scratch, "risk")
+    scores = risk.risk_scoring_run(spark, sf0001, k=5, folds=3, reg_params=(0.01,), max_iters=(5,), output_dir=out)
+    test_ids = set(_pandas(sf0001, "driver_test")["id"])
+    rows = scores.collect()
+    assert sorted(r.id for r in rows) == sorted(test_ids)
+    assert all(0.0 <= r.target <= 1.0 for r in rows)
+    run = os.path.join(out, os.listdir(out)[0])
+    assert {"model", "scores", "candidates", "report"} <= set(os.listdir(run))
+    csv = pd.concat(pd.read_csv(os.path.join(run, "scores", f)) for f in os.listdir(os.path.join(run, "scores"))
+                    if f.endswith(".csv"))
+    assert list(csv.columns) == ["id", "target"] and len(csv) == len(test_ids)
+    report_dir = os.path.join(run, "report")
+    report = json.loads("".join(open(os.path.join(report_dir, f)).read() for f in os.listdir(report_dir)
+                                if f.startswith("part-")))
+    assert 0.0 <= report["training_auroc"] <= 1.0 and report["labels"][0] in ("0", "1")
