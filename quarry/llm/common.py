@@ -6,7 +6,7 @@ from __future__ import annotations
 import string
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import new_work_dir
@@ -47,20 +47,25 @@ def shared_filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def _order() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("string"))
+
+
+def thinned(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About twice ``per_label`` rows of each label, or all: those with the
+    lowest hashes of their ``doc_id``.  Rows without a label go."""
+    counts = {r[label]: r["count"] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    share = F.coalesce(*[F.when(F.col(label) == v, F.lit(min(1.0, (2 * per_label + 100) / n)))
+                         for v, n in counts.items()], F.lit(-1.0))
+    return rows.where(F.pmod(_order(), F.lit(1_000_000)) <= share * 1_000_000)
+
+
 def labelled_sample(docs: DataFrame, label: str, per_label: int, max_chars: int) -> DataFrame:
     """A bounded sample for fitting a model on the driver: of each label the
     ``per_label`` rows that come first by a hash of their id, without texts of
     over ``max_chars`` characters.  ``docs`` has ``doc_id``, ``text`` and the label.
     """
-    from pyspark.sql import Window
-
-    usable = docs.where(F.col(label).isNotNull() & (F.length("text") <= max_chars))
-    order = F.xxhash64(F.col("doc_id").cast("string"))
-    counts = {r[label]: r["count"] for r in usable.groupBy(label).count().collect()}
-    # Twice the share that is needed gets into the ranking, so few texts are moved.
-    share = F.coalesce(*[F.when(F.col(label) == v, F.lit(min(1.0, (2 * per_label + 100) / n)))
-                         for v, n in counts.items()], F.lit(0.0))
-    near = usable.where(F.pmod(order, F.lit(1_000_000)) <= share * 1_000_000)
-    window = Window.partitionBy(label).orderBy(order, "doc_id", "text")
+    near = thinned(docs.where(F.length("text") <= max_chars), label, per_label)
+    window = Window.partitionBy(label).orderBy(F.pmod(_order(), F.lit(1_000_000)), "doc_id", "text")
     return near.select("doc_id", "text", label, F.row_number().over(window).alias("place")).where(
         F.col("place") <= per_label).orderBy(label, "place").select("text", label)

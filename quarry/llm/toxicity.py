@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import fold as fold_of
-from quarry.llm.common import labelled_sample
+from quarry.llm.common import labelled_sample, thinned
 from quarry.llm.languages import training_rows
 from quarry.tables import read_table
 
@@ -129,15 +129,18 @@ def learn(texts: list[str], toxic: list[int], prior: float | None = None, suppor
     texts score low.
     """
     folded = [plain(t) for t in texts]
-    bad = [_counts(t) for t, y in zip(folded, toxic) if y]
+    bad = [t for t, y in zip(folded, toxic) if y]
     good = [t for t, y in zip(folded, toxic) if not y]
     if not bad or not good:
         return ToxicityModel()
     excused = _exceptions(folded, toxic, support)
     good = [_without(t, excused) for t in good]
-    spread = Counter(p for c in bad for p in c)
+    spread = Counter()
+    for text in bad:  # counts are made anew when needed: those of all texts would take much memory
+        spread.update(_counts(text).keys())
     names = sorted((p for p, n in spread.items() if n >= support), key=lambda p: (-len(p), p))
     place = {p: i for i, p in enumerate(names)}
+    del spread
     clean = np.zeros(len(names))
     for text in good:
         for p, n in _counts(text).items():
@@ -145,8 +148,10 @@ def learn(texts: list[str], toxic: list[int], prior: float | None = None, suppor
                 clean[i] += n
     bad_words, good_words = (sum(len(t.split()) for t, y in zip(folded, toxic) if bool(y) == want) + 1
                              for want in (True, False))
-    rows = [(np.array([place[p] for p in c if p in place], dtype=int),
-             np.array([n for p, n in c.items() if p in place], dtype=float)) for c in bad]
+    rows = []
+    for text in bad:
+        known = {i: n for p, n in _counts(text).items() if (i := place.get(p)) is not None}
+        rows.append((np.array([*known], dtype=np.int32), np.array([*known.values()], dtype=np.int32)))
 
     def totals(left: list[int]) -> tuple[np.ndarray, np.ndarray]:
         hits, docs = np.zeros(len(names)), np.zeros(len(names))
@@ -219,12 +224,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, prior: float | None) -> tuple[float,
     return max(0.0, float(beta[0])), float(beta[1])
 
 
-def fit(docs: DataFrame, per_label: int = 3000, max_chars: int = 100_000) -> ToxicityModel:
-    """Learn from a sample of ``docs`` (``doc_id``, ``text``, ``toxic``): at
-    most ``per_label`` texts with either label, none longer than ``max_chars``.
-    Rows without a text or a label teach nothing."""
-    share = docs.where("text is not null").agg(F.avg("toxic")).first()[0]
-    rows = labelled_sample(docs, "toxic", per_label, max_chars).collect()
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_chars: int = 100_000) -> ToxicityModel:
+    """Learn from a sample of ``docs`` (``doc_id``, ``text``) with ``labels``
+    (``doc_id``, ``toxic``): at most ``per_label`` texts with either label, none
+    longer than ``max_chars``.  The labels are thinned out before they meet the
+    texts, so only texts near the sample move.  Rows without a text or a label
+    teach nothing."""
+    share = labels.agg(F.avg("toxic")).first()[0]
+    few = F.broadcast(thinned(labels.select("doc_id", "toxic"), "toxic", per_label))
+    rows = labelled_sample(docs.join(few, "doc_id"), "toxic", per_label, max_chars).collect()
     return learn([r["text"] for r in rows], [r["toxic"] for r in rows], prior=share)
 
 
@@ -245,9 +253,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document, and whether it reaches 0.3."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic"))
-    model = fit(training_rows(docs).join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where("toxic is not null")
+    model = fit(docs, training_rows(labels))
     return score_toxicity(docs, model).select(
         "doc.doc_id", (fold_of(F.col("doc.doc_id"), 4) == 2).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
