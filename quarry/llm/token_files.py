@@ -75,7 +75,8 @@ def count_tokens(files: DataFrame, folder: str, separator: int = SEPARATOR, bloc
                 ends = np.flatnonzero(ids == separator) + begin // 2
                 yield pd.DataFrame({"file": [name], "block": [block], "ends": [ends], "stop": [begin // 2 + len(ids)]})
 
-    found = stored(blocks.repartition("file", "block").mapInPandas(
+    # A given number of partitions spreads the blocks; adaptive execution would merge these tiny rows.
+    found = stored(blocks.repartition(min(10_000, max(1, blocks.count()))).mapInPandas(
         scan, "file string, block long, ends array<long>, stop long"), "separators")
     order = Window.partitionBy("file").orderBy("block")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)

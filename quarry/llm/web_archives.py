@@ -172,7 +172,8 @@ def read_records(files: DataFrame, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield pd.DataFrame(rows, columns=columns).astype({"segment": "Int32", "total": "Int64"})
 
-    return files.select("file").repartition("file").mapInPandas(read, RECORD)
+    # A given number of partitions keeps one task per archive; adaptive execution would merge these tiny rows.
+    return files.select("file").repartition(min(10_000, max(1, files.count()))).mapInPandas(read, RECORD)
 
 
 def reassemble(records: DataFrame) -> DataFrame:
