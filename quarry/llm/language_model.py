@@ -30,14 +30,33 @@ END = "\n"
 SMOOTHING = 0.1
 CLASSES = 30
 FREQUENT = 1000
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 30_000_000
 #: Classes 0 and 1 are fixed: rare words, and ends of texts.
 RARE, ENDS, FIRST = 0, 1, 2
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A-Z in lower case, and one end."""
-    return F.concat(F.array_remove(F.split(lower_ascii(text), r"[\x20\x09-\x0D]+"), ""), F.array(F.lit(END)))
+    spaced = F.translate(lower_ascii(text), "\t\n\x0b\f\r", " " * 5)
+    return F.concat(F.array_remove(F.split(spaced, " "), ""), F.array(F.lit(END)))
+
+
+def in_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` stored as ``doc_id``, ``text`` and ``learn``, dealt into blocks
+    of documents that lie together, of about 30 million characters."""
+    size = docs.agg(F.avg(F.length(text_col))).first()[0] or 0
+    row = F.monotonically_increasing_id()
+    return stored(docs.select(
+        F.col(id_col).alias("doc_id"), learn.alias("learn"), F.coalesce(text_col, F.lit("")).alias("text"),
+        F.struct(F.shiftright(row, 33).alias("part"),
+                 F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1)))).alias("piece")).alias("block")),
+        "blocks", compression="zstd")
+
+
+def words_in_blocks(blocks: DataFrame) -> DataFrame:
+    """The distinct words of each block, with their count ``n`` in its texts to learn from."""
+    return stored(blocks.select("block", F.col("learn").cast("long").alias("one"), F.explode(words_of(F.col("text"))).alias("word"))
+                  .groupBy("block", "word").agg(F.sum("one").alias("n")), "block-words", compression="zstd")
 
 
 def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -87,14 +106,14 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
     return of
 
 
-def word_classes(docs: DataFrame, text_col: str = "text", classes: int = CLASSES, frequent: int = FREQUENT) -> DataFrame:
-    """The vocabulary of ``docs``: each ``word`` with its count ``n`` and its
-    ``class``.  Only the bigrams among the ``frequent`` most frequent words come
-    to the driver."""
-    words = docs.select(words_of(F.col(text_col)).alias("words"))
-    counts = stored(words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
+def word_classes(blocks: DataFrame, block_words: DataFrame, classes: int = CLASSES, frequent: int = FREQUENT) -> DataFrame:
+    """The vocabulary of the texts to learn from: each ``word`` with its count
+    ``n`` and its ``class``.  Only the bigrams among the ``frequent`` most
+    frequent words come to the driver."""
+    words = blocks.where("learn").select(words_of(F.col("text")).alias("words"))
+    counts = stored(block_words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "words", compression="zstd")
     top = [r.word for r in counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).collect()]
-    spark = docs.sparkSession
+    spark = blocks.sparkSession
     places = F.broadcast(spark.createDataFrame(list(zip(top, range(len(top)))), "word string, place int"))
     # Each word with the one before it; a text begins after an end.
     pairs = words.select(F.explode(F.arrays_zip(
@@ -128,16 +147,20 @@ def word_classes(docs: DataFrame, text_col: str = "text", classes: int = CLASSES
         "word", "n", F.coalesce("fixed", F.when(F.col("n") > 1, F.col("chosen")), F.lit(RARE)).alias("class")), "word-classes")
 
 
-def score_texts(docs: DataFrame, vocabulary: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
+                classes: int = CLASSES, frequent: int = FREQUENT) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (unigrams) and ``score``, both as log10 of
-    the text's probability, and ``perplexity`` by token.  Class transitions are
-    counted in the rows where ``learn`` is true.
+    the text's probability, and ``perplexity`` by token.  The model is learned
+    from the rows where ``learn`` is true.
 
     Both scores spread their probability over the known words and one unseen
     word, each with 0.1 added to its count.  A missing text is just an end.
     Repeated rows are scored each; an empty table gives an empty result.
     """
+    rows = in_blocks(docs, learn, id_col, text_col)
+    block_words = words_in_blocks(rows)
+    vocabulary = word_classes(rows, block_words, classes, frequent)
     sizes = vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     tokens, distinct = sum(r.n for r in sizes), sum(r.words for r in sizes)
     count = max([FIRST, *(r["class"] for r in sizes)]) + 1
@@ -146,12 +169,7 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, learn: Column, id_col: s
         mass[r["class"]] = r.n + SMOOTHING * (r.words + (r["class"] == RARE))
     whole = tokens + SMOOTHING * (distinct + 1)
 
-    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
-    block = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.monotonically_increasing_id()), F.lit(1 + chars // BLOCK_CHARS))
-    rows = stored(docs.select(F.col(id_col).alias("doc_id"), block.alias("block"), learn.alias("learn"),
-                              lower_ascii(F.col(text_col)).alias("text")), "blocks", compression="zstd")
-    needed = rows.select("block", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")).distinct()
-    needed = needed.join(vocabulary, "word").select(F.col("block").alias("of_block"), "word", "n", "class")
+    needed = block_words.select(F.col("block").alias("of_block"), "word").join(vocabulary, "word")
 
     def lookup(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         place = dict(zip(words["word"], range(1, len(words) + 1)))
@@ -198,7 +216,7 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, learn: Column, id_col: s
 
 
 def _split(text: str) -> list[str]:
-    return [w.decode() for w in text.encode().split()]
+    return [w.decode() for w in text.encode().lower().split()]
 
 
 def _steps(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -211,5 +229,5 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     learn = fold(F.col("doc_id"), 10) != 0
-    scores = score_texts(docs, word_classes(docs.where(learn)), learn)
+    scores = score_texts(docs, learn)
     return scores.select("doc_id", (~learn).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")

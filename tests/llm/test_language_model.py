@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.language_model import document_scores, exchange, score_texts, word_classes
+from quarry.llm.language_model import document_scores, exchange, score_texts
 from quarry.tables import read_table
 
 
@@ -54,18 +54,16 @@ def test_query_against_plain_counts(spark, sf001):
 def test_probabilities_of_different_texts_do_not_exceed_one(spark):
     rng = random.Random(1)
     docs = spark.createDataFrame([(i, " ".join(rng.choice("abcdefgh") for _ in range(9))) for i in range(40)], "doc_id long, text string")
-    vocabulary = word_classes(docs, classes=3, frequent=5)
-    words = [r.word for r in vocabulary.collect() if r.word != "\n"]
-    starts = spark.createDataFrame([(i, w) for i, w in enumerate([*words, "unseen", ""])], "doc_id long, text string")
+    starts = spark.createDataFrame([(i, w) for i, w in enumerate([*"abcdefgh", "unseen", ""])], "doc_id long, text string")
     both = docs.select((F.col("doc_id") + 1000).alias("doc_id"), "text").union(starts)
-    found = {r.doc_id: r for r in score_texts(both, vocabulary, F.col("doc_id") >= 1000).collect()}
+    found = {r.doc_id: r for r in score_texts(both, F.col("doc_id") >= 1000, classes=3, frequent=5).collect()}
     # All texts of no or one word together are less likely than all texts.
-    assert 0 < sum(10 ** found[i].score for i in range(len(words) + 2)) < 1 and all(r.score < 0 for r in found.values())
+    assert 0 < sum(10 ** found[i].score for i in range(10)) < 1 and all(r.score < 0 for r in found.values())
 
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "A a\x0bb"), (3, "A a\x0bb"), (4, "z " * 100_000), (None, "é x")], "doc_id long, text string")
-    rows = score_texts(docs, word_classes(docs), F.lit(True)).orderBy("doc_id").collect()
+    rows = score_texts(docs, F.lit(True)).orderBy("doc_id").collect()
     assert [r.n_tokens for r in rows] == [3, 1, 1, 4, 4, 100_001] and all(math.isfinite(r.score) for r in rows)
     none = docs.limit(0)
-    assert score_texts(none, word_classes(none), F.lit(True)).count() == 0
+    assert score_texts(none, F.lit(True)).count() == 0
