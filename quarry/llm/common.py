@@ -69,3 +69,22 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, max_chars: int)
     window = Window.partitionBy(label).orderBy(F.pmod(_order(), F.lit(1_000_000)), "doc_id", "text")
     return near.select("doc_id", "text", label, F.row_number().over(window).alias("place")).where(
         F.col("place") <= per_label).orderBy(label, "place").select("text", label)
+
+
+def for_blocks(df: DataFrame, purpose: str) -> str:
+    """Write what each ``block`` needs to a folder of its own."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.repartition("block").write.partitionBy("block").parquet(path)
+    return path
+
+
+def of_block(path: str, block: int, columns: list[str]):
+    """The ``columns`` that ``for_blocks`` wrote for a block, as a pandas frame."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+    from pyarrow import fs as arrow_fs
+
+    fs, folder = shared_filesystem(path)
+    found = fs.get_file_info(arrow_fs.FileSelector(f"{folder}/block={block}", allow_not_found=True))
+    parts = [pq.read_table(f.path, filesystem=fs, columns=columns, partitioning=None) for f in found if f.path.endswith(".parquet")]
+    return pd.concat([p.to_pandas() for p in parts]) if parts else pd.DataFrame({c: [] for c in columns})

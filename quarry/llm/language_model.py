@@ -12,7 +12,7 @@ corpus shows where new words are to be expected.
 
 The vocabulary grows with the corpus and is never sent to all tasks.  Documents
 are dealt into blocks; the distinct words of each block fetch their counts and
-classes from the vocabulary and meet the block's texts again.
+classes from the vocabulary, and the task that has the block's texts reads them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import fold, lower_ascii, stored
+from quarry.llm.common import fold, for_blocks, lower_ascii, of_block, stored
 from quarry.tables import read_table
 
 #: Stands for the end of a text; it holds white space, so it is no word.
@@ -48,8 +48,8 @@ def in_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     row = F.monotonically_increasing_id()
     return stored(docs.select(
         F.col(id_col).alias("doc_id"), learn.alias("learn"), F.coalesce(text_col, F.lit("")).alias("text"),
-        F.struct(F.shiftright(row, 33).alias("part"),
-                 F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1)))).alias("piece")).alias("block")),
+        (F.shiftleft(F.shiftright(row, 33), 24)
+         + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1))))).alias("block")),
         "blocks", compression="zstd")
 
 
@@ -169,13 +169,23 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         mass[r["class"]] = r.n + SMOOTHING * (r.words + (r["class"] == RARE))
     whole = tokens + SMOOTHING * (distinct + 1)
 
-    needed = block_words.select(F.col("block").alias("of_block"), "word").join(vocabulary, "word")
+    needed = for_blocks(block_words.select("block", "word").join(vocabulary, "word"), "block-vocabulary")
 
-    def lookup(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+    def look_up(batches):
+        last, tables = None, None
+        for batch in batches:
+            for number, texts in batch.groupby("block", sort=False):
+                if number != last:
+                    last, tables = number, weights(of_block(needed, number, ["word", "n", "class"]))
+                yield classified(texts, *tables)
+
+    def weights(words: pd.DataFrame) -> tuple:
         place = dict(zip(words["word"], range(1, len(words) + 1)))
         n = np.concatenate([[0], words["n"].to_numpy(dtype=float)]) + SMOOTHING
         of = np.concatenate([[RARE], words["class"].to_numpy(dtype=int)])
-        base, emission = np.log10(n / whole), np.log10(n / mass[of])
+        return place, of, np.log10(n / whole), np.log10(n / mass[of])
+
+    def classified(texts: pd.DataFrame, place: dict, of: np.ndarray, base: np.ndarray, emission: np.ndarray) -> pd.DataFrame:
         found = []
         for text in texts["text"]:
             ids = np.array([place.get(w, 0) for w in (*_split(text), END)])
@@ -186,8 +196,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         return result
 
     kind = dict(rows.dtypes)["doc_id"]
-    looked_up = stored(rows.groupBy("block").cogroup(needed.groupBy("of_block")).applyInPandas(
-        lookup, f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, emission double, classes binary"),
+    looked_up = stored(rows.mapInPandas(
+        look_up, f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, emission double, classes binary"),
         "class-sequences", compression="zstd")
 
     def transitions(batches):
