@@ -59,14 +59,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list, a tables folder and an output folder")
     params = dict(p.split("=", 1) for p in args.param)
 
-    from pyspark.sql import SparkSession
+    from quarry.session import build_session
 
-    builder = SparkSession.builder.appName(f"quarry {args.job}")
-    if args.master:
-        builder = builder.master(args.master)
-    if args.checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
-    spark = builder.getOrCreate()
+    settings = {"spark__checkpoint__dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    spark = build_session(args.master, f"quarry {args.job}", **settings)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = available[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # A rating is a plain decimal number: optional sign, ASCII digits with an
 # optional decimal point, optional exponent.  Anything else (``NA``, ``four``,
 # full-width digits, an empty field) does not parse.
-RATING_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+RATING_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The first run of five consecutive ASCII digits; kept as text so that
 # leading zeros survive.
@@ -69,7 +69,7 @@ def parse_rating(text, lenient: bool = True) -> Column:
     trimmed = trim_space(text)
     if not lenient:
         return trimmed.cast("double")
-    return F.when(trimmed.rlike(RATING_PATTERN), trimmed.cast("double"))
+    return F.when(trimmed.rlike(RATING_PATTERN), trimmed.try_cast("double"))
 
 
 def extract_zip_code(address) -> Column:

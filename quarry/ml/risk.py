@@ -184,17 +184,14 @@ def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, reg_params=
     lr = logistic()
     grid = param_grid(lr, reg_params, max_iters)
     with_folds = train.withColumn("_fold", _hash_bucket(seed, folds)).persist()
-    splits = [(with_folds.filter(F.col("_fold") != k).persist(), with_folds.filter(F.col("_fold") == k).persist())
+    splits = [(with_folds.filter(F.col("_fold") != k), with_folds.filter(F.col("_fold") == k))
               for k in range(folds)]
     try:
-        evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC")
+        evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderROC", numBins=0)
         metrics = _grid_metrics(lr, grid, splits, evaluator, parallelism)
         best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
         model = lr.fit(with_folds, grid[best])
     finally:
-        for f, v in splits:
-            f.unpersist()
-            v.unpersist()
         with_folds.unpersist()
     return Tuned(model, _candidates(grid, metrics, lr), best)
 

@@ -71,12 +71,11 @@ def business_rating_stream(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def daily_orders_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                        source_path: str | None = None, max_files_per_trigger: int | None = None,
-                        late_bound: str | None = None) -> DataFrame:
-    """Distinct orders per order day over orders arriving as files (exact by
-    default; ``late_bound`` trades very late rows for bounded state)."""
+                        source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct orders per order day over orders arriving as files; late rows
+    count toward their own day."""
     work = work_dir or new_work_dir(spark, "daily_orders_stream")
     orders = file_stream(spark, _source(tables_dir, "shop_orders", source_path), max_files_per_trigger)
-    q = jobs.run_upserts(jobs.daily_orders(orders, late_bound), f"{work}/table", f"{work}/checkpoint")
+    q = jobs.run_upserts(jobs.daily_orders(orders), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
     return read_current(spark, f"{work}/table", ["day"]).select("day", "n_orders")

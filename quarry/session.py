@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[*]", app_name: str = "quarry",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "quarry",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or get) a session with the settings these jobs assume.
 
+    Without ``master`` and ``shuffle_partitions``, those of ``spark-submit``,
+    the configuration files or Spark itself hold.
+
     Adaptive execution coalesces small shuffles and splits skewed join
     partitions at run time; timestamps are read and bucketed in UTC.
     Streaming state lives in RocksDB on local disk (checkpointed through
@@ -22,8 +25,7 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
     de-duplication and running totals can hold far more keys than memory.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,6 +34,10 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

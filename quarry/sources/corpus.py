@@ -9,9 +9,8 @@ by the decoder), so a retried task gives the same rows.
 
 A file's lines are emitted only after the whole file has been read once
 without a decompression or decoding error, so a damaged file yields one
-error row and no lines.  Lines of files up to ``HOLD_CHARS`` characters are
-kept from that first pass; larger files are read a second time to emit,
-so memory stays bounded whatever the file size.
+error row and no lines.  Files are read twice, first to check and then to emit, so
+no lines are held in memory.
 """
 
 from __future__ import annotations
@@ -39,7 +38,6 @@ EXPANDED_SCHEMA = (
     "path string, file_name string, member string, line_no bigint, text string, error string"
 )
 BATCH_LINES = 10_000
-HOLD_CHARS = 32_000_000
 
 
 def binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -82,19 +80,11 @@ def _lines(stream) -> Iterator[str]:
 def _sound_lines(openers) -> Iterator[tuple[int, int, str]]:
     """``(stream index, line number, line)`` of every stream, produced only
     after all streams were read to their end without error (the first
-    ``next`` raises otherwise).  Small inputs are held from the checking
-    pass; larger ones are read again."""
-    held, size, overflow = [], 0, False
-    for k, opener in enumerate(openers):
-        for i, line in enumerate(_lines(opener()), start=1):
-            if not overflow:
-                held.append((k, i, line))
-                size += len(line)
-                if size > HOLD_CHARS:
-                    overflow, held = True, []
-    if not overflow:
-        yield from held
-        return
+    ``next`` raises otherwise).  The first pass checks and the second emits,
+    so no lines are held, however many there are."""
+    for opener in openers:
+        for _ in _lines(opener()):
+            pass
     for k, opener in enumerate(openers):
         for i, line in enumerate(_lines(opener()), start=1):
             yield k, i, line

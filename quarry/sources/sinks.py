@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 
 def key_value_lines(df: DataFrame, cols: Sequence[str], sep: str = "\t") -> DataFrame:
-    """One ``line`` per row: the columns as text joined by ``sep``."""
-    return df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("line"))
+    """One ``line`` per row: the columns as text joined by ``sep``; a missing
+    value is an empty field, so that later columns keep their place."""
+    return df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("line"))
 
 
 def write_key_value(df: DataFrame, path: str, cols: Sequence[str], sep: str = "\t") -> str:

@@ -40,21 +40,15 @@ def business_ratings(classified: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("sum_stars"))
 
 
-def daily_orders(orders: DataFrame, late_bound: str | None = None) -> DataFrame:
+def daily_orders(orders: DataFrame) -> DataFrame:
     """Distinct orders per UTC order day.
 
-    Repeated orders are dropped by ``order_id`` across all batches.  By
-    default no watermark bounds the de-duplication state, so late rows
-    always count toward their own day and the state holds every order id
-    seen (sharded over the state store's partitions).  With ``late_bound``
-    (for example ``"30 days"``) repeats are only recognised within that
-    delay of the newest order date, which bounds the state; rows arriving
-    later than the bound are dropped.
+    Repeated orders are dropped by ``order_id`` across all batches.  No
+    watermark bounds the de-duplication state: late rows always count toward
+    their own day, and the state holds every order id seen (sharded over the
+    state store's partitions).
     """
-    if late_bound:
-        deduped = orders.withWatermark("order_date", late_bound).dropDuplicatesWithinWatermark(["order_id"])
-    else:
-        deduped = orders.dropDuplicates(["order_id"])
+    deduped = orders.dropDuplicates(["order_id"])
     return (deduped.groupBy(utc_date("order_date").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_orders")))
 

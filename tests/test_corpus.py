@@ -68,9 +68,8 @@ def test_fetch_copies_and_reports_failures(spark, scratch):
     assert sorted(os.listdir(dest)) == ["src.txt"]
 
 
-def test_large_files_are_read_again_rather_than_held(monkeypatch):
+def test_files_are_checked_before_any_line_is_emitted():
     # Made up for the test: a generated text, then the same file cut short on purpose.
-    monkeypatch.setattr(corpus, "HOLD_CHARS", 100)
     text = "".join(f"line {i}\n" for i in range(500)).encode()
     rows = list(corpus._expand_compressed("/in/big.txt.gz", gzip.compress(text)))
     assert [r["line_no"] for r in rows] == list(range(1, 501))

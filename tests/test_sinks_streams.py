@@ -135,11 +135,3 @@ def test_streams_over_empty_sources_return_empty_or_zero(spark, sf0001, scratch)
     assert streams.word_count_stream(spark, sf0001, source_path=empty).count() == 0
     got = {r.polarity: r.n for r in streams.sentiment_stream(spark, sf0001, source_path=empty).collect()}
     assert got == {"pos": 0, "neg": 0}
-
-
-def test_daily_orders_with_a_late_bound_runs_and_counts_recent_orders(spark, sf0001, scratch):
-    orders = read_table(spark, sf0001, "shop_orders")
-    got = streams.daily_orders_stream(spark, sf0001, work_dir=os.path.join(scratch, "bounded"),
-                                      late_bound="3650 days")
-    want = orders.groupBy(F.to_date("order_date").alias("day")).agg(F.countDistinct("order_id").alias("n"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
