@@ -110,18 +110,25 @@ def word_classes(blocks: DataFrame, block_words: DataFrame, classes: int = CLASS
     """The vocabulary of the texts to learn from: each ``word`` with its count
     ``n`` and its ``class``.  Only the bigrams among the ``frequent`` most
     frequent words come to the driver."""
-    words = blocks.where("learn").select(words_of(F.col("text")).alias("words"))
     counts = stored(block_words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "words", compression="zstd")
     top = [r.word for r in counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).collect()]
     spark = blocks.sparkSession
-    places = F.broadcast(spark.createDataFrame(list(zip(top, range(len(top)))), "word string, place int"))
-    # Each word with the one before it; a text begins after an end.
-    pairs = words.select(F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit(END)), F.slice("words", 1, F.size("words") - 1)).alias("left"), F.col("words").alias("word"))).alias("p")).select("p.*")
-    known = pairs.join(places.select(F.col("word").alias("left"), F.col("place").alias("i")), "left")
+    place = {w.encode(): i for i, w in enumerate(top)}
+
+    def frequent_bigrams(batches):
+        seen = np.zeros(len(place) ** 2, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                ids = np.array([place.get(w, -1) for w in _split(text)], dtype=np.int64)
+                known = (ids[:-1] >= 0) & (ids[1:] >= 0)
+                np.add.at(seen, ids[:-1][known] * len(place) + ids[1:][known], 1)
+        found = np.flatnonzero(seen)
+        yield pd.DataFrame({"pair": found, "n": seen[found]})
+
     matrix = np.zeros((len(top), len(top)))
-    found = known.join(places.withColumnRenamed("place", "j"), "word").groupBy("i", "j").count().toPandas()
-    matrix[found["i"].to_numpy(dtype=int), found["j"].to_numpy(dtype=int)] = found["count"]
+    found = blocks.where("learn").select("text").mapInPandas(frequent_bigrams, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")).toPandas()
+    matrix.flat[found["pair"].to_numpy(dtype=int)] = found["n"]
     of = exchange(matrix, classes) if len(top) else np.zeros(0, dtype=int)
     fixed = F.broadcast(spark.createDataFrame(
         [(w, int(c) + FIRST) for w, c in zip(top, of)] + [(END, ENDS)], "word string, fixed int"))
@@ -137,6 +144,10 @@ def word_classes(blocks: DataFrame, block_words: DataFrame, classes: int = CLASS
         return pd.Series([int((favour[np.asarray(a) - FIRST] * np.asarray(t)[:, None]).sum(axis=0).argmax()) + FIRST
                           for a, t in zip(after, times)], dtype="int32")
 
+    words = blocks.where("learn").select(words_of(F.col("text")).alias("words"))
+    # Each word with the one before it; a text begins after an end.
+    pairs = words.select(F.explode(F.arrays_zip(
+        F.concat(F.array(F.lit(END)), F.slice("words", 1, F.size("words") - 1)).alias("left"), F.col("words").alias("word"))).alias("p")).select("p.*")
     context = (
         pairs.join(fixed.where(F.col("fixed") >= FIRST).select(F.col("word").alias("left"), F.col("fixed").alias("after")), "left")
         .join(fixed.select("word"), "word", "left_anti").groupBy("word", "after").agg(F.count(F.lit(1)).alias("times"))
@@ -180,7 +191,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 yield classified(texts, *tables)
 
     def weights(words: pd.DataFrame) -> tuple:
-        place = dict(zip(words["word"], range(1, len(words) + 1)))
+        place = {w.encode(): i for i, w in enumerate(words["word"], 1)}
         n = np.concatenate([[0], words["n"].to_numpy(dtype=float)]) + SMOOTHING
         of = np.concatenate([[RARE], words["class"].to_numpy(dtype=int)])
         return place, of, np.log10(n / whole), np.log10(n / mass[of])
@@ -188,7 +199,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def classified(texts: pd.DataFrame, place: dict, of: np.ndarray, base: np.ndarray, emission: np.ndarray) -> pd.DataFrame:
         found = []
         for text in texts["text"]:
-            ids = np.array([place.get(w, 0) for w in (*_split(text), END)])
+            ids = np.array([place.get(w, 0) for w in (*_split(text), END.encode())])
             found.append((len(ids), int((ids > 0).sum()), base[ids].sum(), emission[ids].sum(), of[ids].astype(np.uint8).tobytes()))
         result = pd.DataFrame(found, columns=["n_tokens", "n_known", "base_score", "emission", "classes"])
         result.insert(0, "doc_id", texts["doc_id"].array)
@@ -225,8 +236,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                             score.alias("score")).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
-def _split(text: str) -> list[str]:
-    return [w.decode() for w in text.encode().lower().split()]
+def _split(text: str) -> list[bytes]:
+    """The words of a text, as ``words_of`` finds them, in UTF-8."""
+    return text.encode().lower().split()
 
 
 def _steps(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
