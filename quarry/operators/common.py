@@ -22,3 +22,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, column: str, max_keys: int = 1_000_000) -> DataFrame:
+    """``rows`` without those whose ``column`` is not in ``keys``, if the keys
+    are few enough to broadcast; otherwise all of them.  For use before a
+    shuffle that ends in an inner join with ``keys``, which it makes smaller."""
+    keys = keys.select(column).distinct()
+    if keys.limit(max_keys + 1).count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(keys), column, "left_semi")

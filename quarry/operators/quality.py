@@ -52,10 +52,11 @@ def review_quality_report(review_lines: DataFrame, biz_lines: DataFrame,
     known_business = caret.parse_positional(biz_lines, ["business_id"], 2).select("business_id")
     known_user = caret.parse_positional(reviewer_lines, ["user_id"], 2).select("user_id")
     good = reviews.filter(F.col("reason").isNull())
-    unknown_business = (good.join(known_business, "business_id", "left_anti")
-                        .agg(F.count(F.lit(1)).alias("n")))
-    unknown_user = (good.join(known_user, "user_id", "left_anti")
-                    .agg(F.count(F.lit(1)).alias("n")))
+    # Reviews are counted by id before the join, so a hot id is one row.
+    unknown_business, unknown_user = (
+        good.groupBy(key).agg(F.count(F.lit(1)).alias("c")).join(known, key, "left_anti")
+        .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
+        for key, known in (("business_id", known_business), ("user_id", known_user)))
 
     parts = (_file_checks("review", reviews, "review_id")
              + _file_checks("business", business, "business_id")

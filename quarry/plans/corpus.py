@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import text as text_ops
 from quarry.session import new_run_dir
 from quarry.sources import corpus
+from quarry.sources.fetch import fetch_urls
 from quarry.tables import read_table
 
 
@@ -52,3 +53,12 @@ def corpus_file_word_count(spark: SparkSession, tables_dir: str, output_dir: str
     stored = _store(spark, expanded, out)
     lines = stored.filter(F.col("error").isNull()).select("text")
     return text_ops.word_counts(lines, "alnum")
+
+
+def copy_urls(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Copy every URL of the table ``url_manifest`` (column ``url``) to shared storage.
+
+    Returns ``url, path, bytes, error``; each URL is fetched once.
+    """
+    out = new_run_dir(spark, "copy_urls", output_dir)
+    return fetch_urls(read_table(spark, tables_dir, "url_manifest"), f"{out}/files").checkpoint(eager=True)

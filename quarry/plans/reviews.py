@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.fields import contains_literal
 from quarry.operators import quality
 from quarry.operators import reviews as ops
 from quarry.operators import sketches
-from quarry.session import new_run_dir, new_work_dir
+from quarry.operators.common import rows_of_keys
+from quarry.session import latest_run, new_run_dir, new_work_dir
 from quarry.sources import caret
 from quarry.sources.sinks import read_lines_back, write_key_value
 from quarry.tables import read_table
@@ -35,14 +37,13 @@ def parse_business_strict(spark: SparkSession, tables_dir: str, output_dir: str
     """Strict parse of business lines; rejected lines go to a quarantine.
 
     Writes ``lines/status=accepted`` and ``lines/status=rejected`` (the
-    quarantine) from one scan and returns the accepted rows read back.
+    quarantine) from one scan and ``counts``, the number of lines by status,
+    and returns the accepted rows read back.
     """
     classified = caret.classify_strict(_biz(spark, tables_dir), caret.BUSINESS_FIELDS)
     out = new_run_dir(spark, "parse_business_strict", output_dir)
     stored = _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
-    counts = {r.status: r["count"] for r in stored.groupBy("status").count().collect()}
-    LOG.info("business lines in %s: %d accepted, %d rejected", out, counts.get("accepted", 0),
-             counts.get("rejected", 0))
+    stored.groupBy("status").count().write.parquet(f"{out}/counts")
     return _accepted(stored, caret.BUSINESS_FIELDS)
 
 
@@ -105,6 +106,13 @@ def load_users(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     return _accepted(_write_split(spark, classified, out, caret.USER_FIELDS), caret.USER_FIELDS)
 
 
+def loaded(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The accepted rows that the newest complete run of ``load_reviews`` or
+    ``load_users`` wrote below ``output_dir``: each row once, however often the job ran."""
+    return (spark.read.parquet(latest_run(output_dir, "lines")).filter(F.col("status") == "accepted")
+            .drop("status", "line", "n_fields", "reason"))
+
+
 def business_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review count, mean, lowest and highest rating per reviewed business id."""
     return ops.business_rating_summary(_reviews(spark, tables_dir))
@@ -200,13 +208,15 @@ def top_rated_business_details(spark: SparkSession, tables_dir: str, k: int = 10
 
 def named_user_average_rating(spark: SparkSession, tables_dir: str, name: str = "Matt J.") -> DataFrame:
     """Mean rating of every user whose name contains the given text, highest first."""
-    return ops.user_average_rating(_reviews(spark, tables_dir), _users(spark, tables_dir), name)
+    users = _users(spark, tables_dir).filter(contains_literal("name", name))
+    return ops.user_average_rating(rows_of_keys(_reviews(spark, tables_dir), users, "user_id"), users, name)
 
 
 def stanford_review_ratings(spark: SparkSession, tables_dir: str, needle: str = "Stanford") -> DataFrame:
     """User and rating of every review of a business whose address contains the text."""
     business = caret.parse_business(_biz(spark, tables_dir), "positional", 2)
-    return ops.reviews_in(_reviews(spark, tables_dir), business, needle)
+    kept = ops.businesses_matching(business, needle)
+    return ops.reviews_in(rows_of_keys(_reviews(spark, tables_dir), kept, "business_id"), business, needle)
 
 
 def top_reviewers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -221,7 +231,8 @@ def texas_review_counts(spark: SparkSession, tables_dir: str, needle: str = "TX"
     reviews = caret.parse_positional(read_table(spark, tables_dir, "review_lines"),
                                      ["review_id", "user_id", "business_id"], 3)
     business = caret.parse_business(_biz(spark, tables_dir), "positional", 2)
-    return ops.review_counts_in(reviews, business, needle)
+    kept = ops.businesses_matching(business, needle)
+    return ops.review_counts_in(rows_of_keys(reviews, kept, "business_id"), business, needle)
 
 
 def review_export_text(spark: SparkSession, tables_dir: str, k: int = 10,

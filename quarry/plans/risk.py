@@ -110,7 +110,7 @@ def risk_scoring_run(spark: SparkSession, tables_dir: str, k: int = 30, folds: i
 
     Writes below ``output_dir``: ``model/`` (the fitted cross-validated
     model), ``scores/`` (CSV with header ``id,target``), ``candidates/`` and
-    ``report.json`` (training ROC and PR areas, label order, chosen
+    ``report`` (JSON: training ROC and PR areas of this and the holdout-tuned model, label order, chosen
     candidate).  Returns the scores.
     """
     out = new_run_dir(spark, "risk_scoring_run", output_dir)
@@ -124,10 +124,10 @@ def risk_scoring_run(spark: SparkSession, tables_dir: str, k: int = 30, folds: i
         [(r, i, m, n == cv.chosen) for n, (r, i, m) in enumerate(cv.candidates)],
         "reg_param double, max_iter int, avg_auroc double, chosen boolean")
     cand.write.mode("errorifexists").parquet(f"{out}/candidates")
-    cv_scored = cv.model.transform(prep.train).select(
-        "label", risk.positive_probability("probability").alias("score"))
-    auroc, aupr = risk.curve_areas_spark(cv_scored, "score")
-    report = {"labels": prep.labels, "training_auroc": auroc, "training_aupr": aupr,
+    holdout = risk.holdout_validate(prep.train, 0.8, seed, reg_params, max_iters)
+    areas = {model: {"auroc": auroc, "aupr": aupr}
+             for model, auroc, aupr in _training_areas(prep, cv.model, holdout.model)}
+    report = {"labels": prep.labels, "training_areas": areas,
               "chosen": cv.candidates[cv.chosen][:2]}
     spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("errorifexists").text(
         f"{out}/report")

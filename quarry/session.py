@@ -70,18 +70,30 @@ def new_run_dir(spark: SparkSession, purpose: str, output_dir: str | None = None
     """A fresh folder for one run of a job: ``<output_dir>/run-<time>-<id>``
     when an output folder is given, else a new folder below the checkpoint
     folder.  Jobs only ever create such folders and never delete or replace
-    earlier output; a run that was stopped leaves an incomplete folder
-    without ``_SUCCESS`` markers, which readers skip, and the rerun writes
-    its own complete folder - so no row is ever written twice into one run.
+    earlier output; a run that was stopped leaves an incomplete folder, and the
+    rerun writes its own complete one.  ``latest_run`` finds the newest of these.
     """
     if output_dir is None:
         return new_work_dir(spark, purpose)
     import datetime
 
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return _join(output_dir, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def latest_run(output_dir: str, table: str) -> str:
+    """The folder of ``table`` in the newest run below ``output_dir`` that wrote
+    it completely; runs that were stopped are passed over."""
+    from pyarrow import fs
+
+    filesystem, folder = (fs.FileSystem.from_uri(output_dir) if "://" in output_dir
+                          else (fs.LocalFileSystem(), os.path.abspath(output_dir)))
+    for run in sorted((f.base_name for f in filesystem.get_file_info(fs.FileSelector(folder))), reverse=True):
+        if run.startswith("run-") and filesystem.get_file_info(f"{folder}/{run}/{table}/_SUCCESS").is_file:
+            return _join(output_dir, run, table)
+    raise FileNotFoundError(f"no complete run with {table} below {output_dir}")
+
+
 def _join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])

@@ -4,7 +4,8 @@ import io
 import os
 import zipfile
 
-from quarry.sources import corpus
+from quarry.plans import corpus as corpus_jobs
+from quarry.sources import corpus, fetch
 from quarry.sources.fetch import fetch_urls
 
 
@@ -65,7 +66,30 @@ def test_fetch_copies_and_reports_failures(spark, scratch):
     ok = rows["file://" + src]
     assert ok.bytes == 5 and open(ok.path).read() == "hello"
     assert rows["file://" + src + ".missing"].error is not None
-    assert sorted(os.listdir(dest)) == ["src.txt"]
+    assert [name for _, _, names in os.walk(dest) for name in names] == ["src.txt"]
+
+
+def test_fetch_keeps_urls_with_the_same_file_name_apart(spark, scratch):
+    urls = []
+    for folder in ("a", "b"):
+        os.makedirs(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, "same.txt"), "w") as out:
+            out.write(folder)
+        urls.append(("file://" + os.path.join(scratch, folder, "same.txt"),))
+    spark.createDataFrame(urls, "url string").write.parquet(os.path.join(scratch, "url_manifest.parquet"))
+    rows = corpus_jobs.copy_urls(spark, scratch, os.path.join(scratch, "out")).collect()
+    assert sorted(open(r.path).read() for r in rows) == ["a", "b"]
+
+
+def test_a_download_that_ends_early_is_an_error(monkeypatch, scratch):
+    # Made up for the test: a response that announces ten bytes and sends five.
+    class Response(io.BytesIO):
+        headers = {"Content-Length": "10"}
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout: Response(b"hello"))
+    row = fetch._fetch_one("http://example.test/x.txt", scratch, 1.0)
+    assert "5 of 10 bytes" in row["error"] and row["path"] is None
+    assert [name for _, _, names in os.walk(scratch) for name in names] == []
 
 
 def test_files_are_checked_before_any_line_is_emitted():
@@ -93,4 +117,4 @@ def test_fetch_into_a_storage_uri(spark, scratch):
     dest = "file://" + os.path.join(scratch, "uri_dest")
     rows = fetch_urls(spark.createDataFrame([("file://" + src,)], "url string"), dest).collect()
     assert rows[0].bytes == 3 and rows[0].error is None
-    assert open(os.path.join(scratch, "uri_dest", "u.txt")).read() == "abc"
+    assert rows[0].path.startswith(os.path.join(scratch, "uri_dest")) and open(rows[0].path).read() == "abc"

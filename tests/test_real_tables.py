@@ -131,4 +131,6 @@ def test_risk_scoring_run_writes_model_scores_and_report(spark, sf0001, scratch)
     report_dir = os.path.join(run, "report")
     report = json.loads("".join(open(os.path.join(report_dir, f)).read() for f in os.listdir(report_dir)
                                 if f.startswith("part-")))
-    assert 0.0 <= report["training_auroc"] <= 1.0 and report["labels"][0] in ("0", "1")
+    assert set(report["training_areas"]) == {"cross_validated", "holdout"}
+    assert all(0.0 <= a <= 1.0 for areas in report["training_areas"].values() for a in areas.values())
+    assert report["labels"][0] in ("0", "1")

@@ -7,6 +7,7 @@ from quarry.operators import text as text_ops
 from quarry.plans import streams
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.sinks import read_lines_back, write_key_value
+from quarry.session import latest_run
 from quarry.tables import read_table
 
 
@@ -86,6 +87,13 @@ def test_export_fails_when_folder_exists_and_runs_never_overwrite(spark, sf0001,
     first = reviews.load_reviews(spark, sf0001, output_dir=runs).count()
     second = reviews.load_reviews(spark, sf0001, output_dir=runs).count()
     assert first == second and len(os.listdir(runs)) == 2
+    assert reviews.loaded(spark, runs).count() == first
+
+    parsed = os.path.join(scratch, "parsed")
+    accepted = reviews.parse_business_strict(spark, sf0001, output_dir=parsed).count()
+    counts = {r.status: r["count"] for r in spark.read.parquet(latest_run(parsed, "counts")).collect()}
+    assert counts["accepted"] == accepted
+    assert sum(counts.values()) == read_table(spark, sf0001, "biz_lines").count()
 
 
 def test_business_rating_stream_resumes_and_quarantines(spark, sf0001, scratch):
