@@ -85,3 +85,36 @@ def test_parse_jobs_handle_empty_and_clean_inputs(spark, scratch):
     assert jobs.parse_business_strict(spark, tables).count() == 0
     users = jobs.load_users(spark, tables, output_dir=os.path.join(scratch, "users"))
     assert sorted(map(tuple, users.collect())) == [(1, "u1", "Ann", "x"), (2, "u2", "Bo", None)]
+
+
+def test_quality_report_counts_unknown_ids_and_repeats(spark):
+    from quarry.operators.quality import review_quality_report
+
+    def lines(*texts):
+        return spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+
+    got = review_quality_report(
+        lines("r1^u1^b1^5.0", "r1^u1^b1^5.0", "r2^u9^b9^1.0", "r3^u9^b1^2.0", "r4^u1"),
+        lines("b1^1 Elm St^Food"), lines("u1^Ann^url"))
+    counts = {(r.source, r.check): r.n for r in got.collect()}
+    assert counts["review", "lines"] == 5 and counts["review", "rejected"] == 1
+    assert counts["review", "repeated_line"] == 1 and counts["review", "repeated_id"] == 1
+    assert counts["review", "unknown_business"] == 1 and counts["review", "unknown_user"] == 2
+    assert counts["business", "lines"] == counts["user", "lines"] == 1
+
+
+def test_rows_of_keys_drops_rows_only_when_keys_are_few(spark):
+    from quarry.operators.common import rows_of_keys
+
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, n int")
+    keys = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
+    assert sorted(r.n for r in rows_of_keys(rows, keys, "k").collect()) == [1, 2]
+    assert rows_of_keys(rows, keys, "k", max_keys=1).count() == 3
+
+
+def test_top_zip_codes_by_hand(spark):
+    addresses = ["1 Elm St, CA 94305", "2 Elm St, CA 94305", "3 Oak St, TX 75001", "no zip here"]
+    business = spark.createDataFrame([(f"b{i}", a, "") for i, a in enumerate(addresses)],
+                                     "business_id string, full_address string, categories string")
+    assert [tuple(r) for r in ops.top_zip_codes(business).collect()] == [("94305", 2), ("75001", 1)]
+    assert [tuple(r) for r in ops.address_counts(business, "Oak").collect()] == [("3 Oak St, TX 75001", 1)]
