@@ -21,9 +21,19 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+#: Capitals other than A-Z, and characters newer than Java's tables, which might be.
+OTHER_CAPITALS = r"[\p{Lu}\p{Lt}\p{IsUppercase}\p{Cn}&&[^A-Z]]"
+
+
 def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z, and only those, in lower case; null becomes empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    """``text`` with A-Z, and only those, in lower case; null becomes empty.
+
+    ``translate`` looks up each character by itself, so ``lower`` takes the
+    texts without other capitals, where both give the same."""
+    text = F.coalesce(text, F.lit(""))
+    same = (F.octet_length(text) == F.length(text)) | ~text.rlike(OTHER_CAPITALS)
+    return F.when(same, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:

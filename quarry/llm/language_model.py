@@ -35,19 +35,25 @@ BLOCK_CHARS = 30_000_000
 RARE, ENDS, FIRST = 0, 1, 2
 
 
+def plain(text: Column) -> Column:
+    """``text`` with A-Z in lower case and a space for every ASCII white space;
+    null becomes empty."""
+    return F.regexp_replace(lower_ascii(text), r"[\t\n\x0b\f\r]", " ")
+
+
 def words_of(text: Column) -> Column:
-    """The words of a text, with A-Z in lower case, and one end."""
-    spaced = F.translate(lower_ascii(text), "\t\n\x0b\f\r", " " * 5)
-    return F.concat(F.array_remove(F.split(spaced, " "), ""), F.array(F.lit(END)))
+    """The words of a ``plain`` text and one end."""
+    return F.concat(F.array_remove(F.split(text, " "), ""), F.array(F.lit(END)))
 
 
 def in_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` stored as ``doc_id``, ``text`` and ``learn``, dealt into blocks
-    of documents that lie together, of about 30 million characters."""
+    """``docs`` stored as ``doc_id``, ``text`` (made ``plain`` once for all later
+    passes) and ``learn``, dealt into blocks of documents that lie together, of
+    about 30 million characters."""
     size = docs.agg(F.avg(F.length(text_col))).first()[0] or 0
     row = F.monotonically_increasing_id()
     return stored(docs.select(
-        F.col(id_col).alias("doc_id"), learn.alias("learn"), F.coalesce(text_col, F.lit("")).alias("text"),
+        F.col(id_col).alias("doc_id"), learn.alias("learn"), plain(F.col(text_col)).alias("text"),
         (F.shiftleft(F.shiftright(row, 33), 24)
          + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1))))).alias("block")),
         "blocks", compression="zstd")
@@ -237,8 +243,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
 
 def _split(text: str) -> list[bytes]:
-    """The words of a text, as ``words_of`` finds them, in UTF-8."""
-    return text.encode().lower().split()
+    """The words of a ``plain`` text, as ``words_of`` finds them, in UTF-8."""
+    return text.encode().split()
 
 
 def _steps(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
