@@ -23,6 +23,8 @@ from quarry.tables import read_table
 
 #: What separates words: every ASCII character but digits and lower-case letters.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: The same in texts whose capitals are still there.
+GAPS_BETWEEN_CAPITALS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Word lists of up to this many rows are sent to all tasks (tens of megabytes).
 FEW = 500_000
 
@@ -68,7 +70,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, size: int = 13, slack: int
     windows = stored(benchmark_windows(items, item_id, item_text, size), "benchmark-windows")
     terms = stored(windows.select(F.explode("window").alias("term")).distinct(), "benchmark-terms")
     send = F.broadcast if _few(terms) else (lambda df: df)
-    rows = docs.select(_key(id_col, text_col).alias("doc"), words_of(F.col(text_col)).alias("words"))
+    rows = stored(docs.select(_key(id_col, text_col).alias("doc"), lower_ascii(F.col(text_col)).alias("text")), "texts").select(
+        "doc", F.array_remove(F.split("text", GAPS), "").alias("words"))
 
     counts = rows.select(F.explode("words").alias("term")).join(send(terms), "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("n"))
@@ -155,7 +158,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, size: int = 13, least_s
     found = matches.select("doc", F.explode("ids").alias("id")).distinct().groupBy("doc").agg(
         F.sort_array(F.collect_list("id")).alias("item_ids"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       _key(id_col, text_col).alias("doc"), F.size(words_of(F.col(text_col))).alias("n_words"))
+                       _key(id_col, text_col).alias("doc"), F.size(F.array_remove(F.split(F.coalesce(text_col, F.lit("")), GAPS_BETWEEN_CAPITALS), "")).alias("n_words"))
     results = hits.join(found, "doc")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return rows.join(F.broadcast(results.select("doc", "n_hit", "item_ids")) if _few(results) else results, "doc", "left").select(
