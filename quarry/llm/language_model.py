@@ -3,20 +3,26 @@
 Every word has a class, and a text's probability is the product of class
 transitions and of word emissions: ``P(class | class before) * P(word | class)``.
 
-Classes come from exchange clustering.  The most frequent words are moved
-between classes, one at a time, as long as the likelihood of their bigrams
-grows.  All other words then take one exchange step at once, in Spark: each
-joins the class that suits its neighbours best.  Words seen once, which have no
-evidence of their own, form a class together with all unseen words, so that the
-corpus shows where new words are to be expected.
+Classes come from exchange clustering: words move between classes as long as the
+likelihood of all bigrams grows.  The most frequent words are moved one at a
+time, which gives the classes a start.  Then all words seen more than once take
+part, in Spark: half of them at a time join the classes that suit their
+neighbours on both sides best, until the likelihood hardly grows.  Words seen
+once, which have no evidence of their own, form a class together with all unseen
+words, so that the corpus shows where new words are to be expected.
 
 The vocabulary grows with the corpus and is never sent to all tasks.  Documents
-are dealt into blocks; the distinct words of each block fetch their counts and
-classes from the vocabulary, and the task that has the block's texts reads them.
+are dealt into blocks; the distinct words of each block fetch their ids and counts
+from the vocabulary, and texts become places in the block's list of words.  What
+the words of a block meet is summed up by word, and new classes go back to the
+blocks that have the word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,10 +34,13 @@ from quarry.tables import read_table
 #: Stands for the end of a text; it holds white space, so it is no word.
 END = "\n"
 SMOOTHING = 0.1
+#: The fewest classes, and the fewest words that give them a start; both grow with the vocabulary.
 CLASSES = 30
 FREQUENT = 1000
+#: Exchange ends when all words had their turn and a token's log likelihood grew by less.
+LEAST_GAIN = 0.01
 BLOCK_CHARS = 30_000_000
-#: Classes 0 and 1 are fixed: rare words, and ends of texts.
+#: Classes 0 and 1 are fixed: words seen once or never, and ends of texts.
 RARE, ENDS, FIRST = 0, 1, 2
 
 
@@ -53,7 +62,7 @@ def in_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     size = docs.agg(F.avg(F.length(text_col))).first()[0] or 0
     row = F.monotonically_increasing_id()
     return stored(docs.select(
-        F.col(id_col).alias("doc_id"), learn.alias("learn"), plain(F.col(text_col)).alias("text"),
+        F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), plain(F.col(text_col)).alias("text"),
         (F.shiftleft(F.shiftright(row, 33), 24)
          + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1))))).alias("block")),
         "blocks", compression="zstd")
@@ -112,60 +121,224 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
     return of
 
 
-def word_classes(blocks: DataFrame, block_words: DataFrame, classes: int = CLASSES, frequent: int = FREQUENT) -> DataFrame:
-    """The vocabulary of the texts to learn from: each ``word`` with its count
-    ``n`` and its ``class``.  Only the bigrams among the ``frequent`` most
-    frequent words come to the driver."""
-    counts = stored(block_words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "words", compression="zstd")
-    top = [r.word for r in counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).collect()]
-    spark = blocks.sparkSession
-    place = {w.encode(): i for i, w in enumerate(top)}
+def _by_block(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    for batch in batches:
+        for number, part in batch.groupby("block", sort=False):
+            yield int(number), part
+
+
+def encoded(blocks: DataFrame, words: str) -> DataFrame:
+    """The texts of ``blocks`` as ``codes``: places in the block's list of
+    ``words`` by id, from 1 on, and 0 for unseen words."""
+
+    def encode(batches):
+        last, place = None, {}
+        for number, part in _by_block(batches):
+            if number != last:
+                listed = of_block(words, number, ["word", "id"]).sort_values("id")["word"]
+                last, place = number, {w.encode(): i for i, w in enumerate(listed, 1)}
+            yield pd.DataFrame({
+                "doc_id": part["doc_id"].array, "block": number, "learn": part["learn"].array,
+                "codes": [np.array([place.get(w, 0) for w in (*_split(t), END.encode())], dtype="<i4").tobytes() for t in part["text"]]})
+
+    kind = dict(blocks.dtypes)["doc_id"]
+    return stored(blocks.mapInPandas(encode, f"doc_id {kind}, block long, learn boolean, codes binary"), "codes", compression="zstd")
+
+
+def block_bigrams(codes: DataFrame) -> DataFrame:
+    """How often (``times``) each code comes after another (``before``, ``own``)
+    in the texts to learn from, in a row or more for each block."""
+
+    def count(number: int, keys: list[np.ndarray]) -> pd.DataFrame:
+        pairs, times = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *keys]), return_counts=True)
+        return pd.DataFrame({"block": [number], "before": [(pairs >> 32).astype("<i4").tobytes()],
+                             "own": [(pairs & 0xFFFFFFFF).astype("<i4").tobytes()], "times": [times.astype("<i4").tobytes()]})
+
+    def pair(batches):
+        last, keys = None, []
+        for number, part in _by_block(batches):
+            if number != last:
+                if last is not None:
+                    yield count(last, keys)
+                last, keys = number, []
+            for text in part["codes"][part["learn"].astype(bool)]:
+                own = np.frombuffer(text, dtype="<i4").astype(np.int64)
+                keys.append(np.roll(own, 1) << 32 | own)  # a text begins after an end
+        if last is not None:
+            yield count(last, keys)
+
+    return stored(codes.select("block", "learn", "codes").mapInPandas(
+        pair, "block long, before binary, own binary, times binary"), "bigrams", compression="zstd")
+
+
+@dataclass
+class WordClasses:
+    """The classes of all words, kept by block.  ``fixed`` has the first classes
+    by word id; each of the folders ``moves`` has the words that moved since."""
+
+    words: str
+    count: int
+    fixed: dict[int, int]
+    moves: list[str] = field(default_factory=list)
+
+    def of(self, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, counts and classes by code; ``count`` stands for no class yet."""
+        table = of_block(self.words, block, ["id", "n"]).sort_values("id")
+        ids, n = (np.concatenate([[0], table[c].to_numpy(dtype=np.int64)]) for c in ("id", "n"))
+        classes = np.where(n > 1, self.count, RARE)
+        known = np.array(sorted(self.fixed), dtype=np.int64)
+        _, at, which = np.intersect1d(ids[1:], known, return_indices=True)
+        classes[at + 1] = np.array([self.fixed[i] for i in known.tolist()], dtype=np.int64)[which]
+        for folder in self.moves:
+            moved = of_block(folder, block, ["code", "class"])
+            classes[moved["code"].to_numpy(dtype=np.int64)] = moved["class"].to_numpy(dtype=np.int64)
+        return ids, n, classes
+
+
+def _numbers(row, *names: str) -> list[np.ndarray]:
+    return [np.frombuffer(getattr(row, n), dtype="<i4").astype(np.int64) for n in names]
+
+
+def class_bigrams(bigrams: DataFrame, state: WordClasses) -> np.ndarray:
+    """How often each class comes before another; words without a class yet do not count."""
+    size = state.count + 1
+
+    def count(batches):
+        seen = np.zeros(size * size)
+        for batch in batches:
+            for row in batch.itertuples():
+                before, own, times = _numbers(row, "before", "own", "times")
+                classes = state.of(row.block)[2]
+                seen += np.bincount(classes[before] * size + classes[own], times, size * size)
+        found = np.flatnonzero(seen)
+        yield pd.DataFrame({"pair": found, "n": seen[found].astype(np.int64)})
+
+    found = bigrams.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros((size, size))
+    pairs.flat[found["pair"].to_numpy(dtype=int)] = found["n"]
+    return pairs[:-1, :-1]
+
+
+def move_words(bigrams: DataFrame, state: WordClasses, pairs: np.ndarray, groups: int, half: int | None) -> str:
+    """Let repeated words (those with even or odd ids, or all) join the classes
+    that suit their neighbours best; the folder of those that moved."""
+    count = state.count
+    joint = pairs + SMOOTHING
+    favour = np.log(joint * joint.sum() / joint.sum(axis=1, keepdims=True) / joint.sum(axis=0))
+    # By class before and class after: how well each class that words can join goes with it.
+    suits = np.concatenate([favour[:, FIRST:], favour[FIRST:].T])
+
+    def meet(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                before, own, times = _numbers(row, "before", "own", "times")
+                ids, n, classes = state.of(row.block)
+                free = (n > 1) & (classes != ENDS)
+                if half is not None:
+                    free &= ids % 2 == half
+                codes = np.flatnonzero(free)
+                codes = codes[np.argsort(ids[codes] // 2 % groups, kind="stable")]
+                place = np.zeros(len(ids), dtype=np.int64)
+                place[codes] = np.arange(len(codes))
+                keys, weights = [], []
+                for word, other, side in ((own, before, 0), (before, own, count)):
+                    use = free[word] & (classes[other] < count)
+                    keys.append(place[word[use]] * (2 * count) + classes[other[use]] + side)
+                    weights.append(times[use])
+                found, which = np.unique(np.concatenate(keys), return_inverse=True)
+                total = np.bincount(which, np.concatenate(weights), len(found)).astype("<i4")
+                group = ids[codes] // 2 % groups
+                begins = np.flatnonzero(np.diff(group, prepend=-1))
+                ends = np.append(begins[1:], len(codes))
+                cuts = np.searchsorted(found, np.append(begins, len(codes)) * (2 * count))
+                yield pd.DataFrame([
+                    (int(group[a]), row.block, ids[codes[a:b]].tobytes(), codes[a:b].astype("<i4").tobytes(),
+                     classes[codes[a:b]].astype("<i4").tobytes(), (found[c:d] - a * 2 * count).tobytes(), total[c:d].tobytes())
+                    for a, b, c, d in zip(begins, ends, cuts, cuts[1:])],
+                    columns=["group", "block", "ids", "codes", "classes", "met", "times"])
+
+    def choose(group: pd.DataFrame) -> pd.DataFrame:
+        ids = [np.frombuffer(x, dtype=np.int64) for x in group["ids"]]
+        words, which = np.unique(np.concatenate(ids), return_inverse=True)
+        sizes = np.array([*map(len, ids)])
+        codes, classes, times = (np.concatenate([np.frombuffer(x, dtype="<i4") for x in group[c]]) for c in ("codes", "classes", "times"))
+        met = np.concatenate([np.frombuffer(x, dtype=np.int64) + 2 * count * at
+                              for x, at in zip(group["met"], np.cumsum(sizes) - sizes)])
+        word, met = which[met // (2 * count)], met % (2 * count)
+        order = np.argsort(word, kind="stable")
+        word, met, times = word[order], met[order], times[order]
+        chosen = np.zeros(len(words), dtype=np.int64)
+        for at in range(0, len(words), 20_000):
+            some = slice(*np.searchsorted(word, [at, at + 20_000]))
+            n = min(20_000, len(words) - at)
+            seen = np.bincount((word[some] - at) * (2 * count) + met[some], times[some], n * 2 * count).reshape(n, -1)
+            # Where no neighbour has a class yet, words are spread over all.
+            chosen[at:at + n] = FIRST + np.where(seen.any(axis=1), (seen @ suits).argmax(axis=1), words[at:at + n] % (count - FIRST))
+        moved = chosen[which] != classes
+        return pd.DataFrame({"block": np.repeat(group["block"].to_numpy(), sizes)[moved], "code": codes[moved], "class": chosen[which][moved]})
+
+    met = bigrams.mapInPandas(meet, "group long, block long, ids binary, codes binary, classes binary, met binary, times binary")
+    return for_blocks(met.groupBy("group").applyInPandas(choose, "block long, code int, class int"), "moved-words")
+
+
+def _likelihood(pairs: np.ndarray) -> float:
+    """The part of a token's mean log likelihood that depends on the classes."""
+    f = lambda x: (x * np.log(np.maximum(x, 1e-12))).sum()
+    return (f(pairs) - f(pairs.sum(axis=0)) - f(pairs.sum(axis=1))) / max(1.0, pairs.sum())
+
+
+def word_classes(counts: DataFrame, words: str, bigrams: DataFrame, groups: int, classes: int | None = None,
+                 frequent: int | None = None) -> tuple[WordClasses, np.ndarray]:
+    """The classes of all words, and how often each class comes before another.
+    Only the bigrams among the ``frequent`` most frequent words come to the
+    driver.  By default, classes grow with the cube root of the number of
+    repeated words, and there are at least twenty frequent words for each."""
+    repeated = counts.where("n > 1").count()
+    classes = classes or max(CLASSES, round(repeated ** (1 / 3)))
+    frequent = frequent or max(FREQUENT, 20 * classes)
+    top = [r.id for r in counts.where((F.col("word") != END) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(frequent).collect()]
+    by_id = np.argsort(np.array(top, dtype=np.int64))
+    sorted_ids = np.array(top, dtype=np.int64)[by_id]
 
     def frequent_bigrams(batches):
-        seen = np.zeros(len(place) ** 2, dtype=np.int64)
+        seen = np.zeros(len(top) ** 2, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                ids = np.array([place.get(w, -1) for w in _split(text)], dtype=np.int64)
-                known = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                np.add.at(seen, ids[:-1][known] * len(place) + ids[1:][known], 1)
+            for row in batch.itertuples():
+                before, own, times = _numbers(row, "before", "own", "times")
+                ids = np.concatenate([[-1], np.sort(of_block(words, row.block, ["id"])["id"].to_numpy(dtype=np.int64))])
+                place = np.full(len(ids), -1)
+                _, at, which = np.intersect1d(ids, sorted_ids, return_indices=True)
+                place[at] = by_id[which]
+                known = (place[before] >= 0) & (place[own] >= 0)
+                np.add.at(seen, place[before[known]] * len(top) + place[own[known]], times[known])
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"pair": found, "n": seen[found]})
 
     matrix = np.zeros((len(top), len(top)))
-    found = blocks.where("learn").select("text").mapInPandas(frequent_bigrams, "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).toPandas()
+    found = bigrams.mapInPandas(frequent_bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     matrix.flat[found["pair"].to_numpy(dtype=int)] = found["n"]
-    of = exchange(matrix, classes) if len(top) else np.zeros(0, dtype=int)
-    fixed = F.broadcast(spark.createDataFrame(
-        [(w, int(c) + FIRST) for w, c in zip(top, of)] + [(END, ENDS)], "word string, fixed int"))
-
-    # How much likelier each class is after a class than by itself.
-    k = int(of.max()) + 1 if len(of) else 1
-    member = np.eye(k)[of] if len(of) else np.zeros((0, k))
-    joint = member.T @ matrix @ member + SMOOTHING
-    favour = np.log(joint * joint.sum() / joint.sum(axis=1, keepdims=True) / joint.sum(axis=0))
-
-    @F.pandas_udf("int")
-    def best(after: pd.Series, times: pd.Series) -> pd.Series:
-        return pd.Series([int((favour[np.asarray(a) - FIRST] * np.asarray(t)[:, None]).sum(axis=0).argmax()) + FIRST
-                          for a, t in zip(after, times)], dtype="int32")
-
-    words = blocks.where("learn").select(words_of(F.col("text")).alias("words"))
-    # Each word with the one before it; a text begins after an end.
-    pairs = words.select(F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit(END)), F.slice("words", 1, F.size("words") - 1)).alias("left"), F.col("words").alias("word"))).alias("p")).select("p.*")
-    context = (
-        pairs.join(fixed.where(F.col("fixed") >= FIRST).select(F.col("word").alias("left"), F.col("fixed").alias("after")), "left")
-        .join(fixed.select("word"), "word", "left_anti").groupBy("word", "after").agg(F.count(F.lit(1)).alias("times"))
-        .groupBy("word").agg(F.collect_list("after").alias("after"), F.collect_list("times").alias("times"), F.sum("times").alias("seen"))
-        .where("seen > 1").select("word", best("after", "times").alias("chosen"))
-    )
-    return stored(counts.join(fixed, "word", "left").join(context, "word", "left").select(
-        "word", "n", F.coalesce("fixed", F.when(F.col("n") > 1, F.col("chosen")), F.lit(RARE)).alias("class")), "word-classes")
+    start = exchange(matrix, classes) if top else []
+    fixed = {i: int(c) + FIRST for i, c in zip(top, start)} | {r.id: ENDS for r in counts.where(F.col("word") == END).collect()}
+
+    state = WordClasses(words, FIRST + classes, fixed)
+    pairs = class_bigrams(bigrams, state)
+    if repeated <= len(fixed):
+        return state, pairs
+    state = replace(state, moves=[move_words(bigrams, state, pairs, groups, None)])
+    pairs = class_bigrams(bigrams, state)
+    while True:
+        before = _likelihood(pairs)
+        for half in (0, 1):
+            moved = replace(state, moves=[*state.moves, move_words(bigrams, state, pairs, groups, half)])
+            after = class_bigrams(bigrams, moved)
+            if _likelihood(after) > _likelihood(pairs):
+                state, pairs = moved, after
+        if _likelihood(pairs) - before < LEAST_GAIN:
+            return state, pairs
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                classes: int = CLASSES, frequent: int = FREQUENT) -> DataFrame:
+                classes: int | None = None, frequent: int | None = None) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (unigrams) and ``score``, both as log10 of
     the text's probability, and ``perplexity`` by token.  The model is learned
@@ -177,69 +350,54 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     rows = in_blocks(docs, learn, id_col, text_col)
     block_words = words_in_blocks(rows)
-    vocabulary = word_classes(rows, block_words, classes, frequent)
-    sizes = vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    tokens, distinct = sum(r.n for r in sizes), sum(r.words for r in sizes)
-    count = max([FIRST, *(r["class"] for r in sizes)]) + 1
-    mass = np.full(count, SMOOTHING)
-    for r in sizes:
-        mass[r["class"]] = r.n + SMOOTHING * (r.words + (r["class"] == RARE))
-    whole = tokens + SMOOTHING * (distinct + 1)
-
-    needed = for_blocks(block_words.select("block", "word").join(vocabulary, "word"), "block-vocabulary")
-
-    def look_up(batches):
-        last, tables = None, None
-        for batch in batches:
-            for number, texts in batch.groupby("block", sort=False):
-                if number != last:
-                    last, tables = number, weights(of_block(needed, number, ["word", "n", "class"]))
-                yield classified(texts, *tables)
-
-    def weights(words: pd.DataFrame) -> tuple:
-        place = {w.encode(): i for i, w in enumerate(words["word"], 1)}
-        n = np.concatenate([[0], words["n"].to_numpy(dtype=float)]) + SMOOTHING
-        of = np.concatenate([[RARE], words["class"].to_numpy(dtype=int)])
-        return place, of, np.log10(n / whole), np.log10(n / mass[of])
-
-    def classified(texts: pd.DataFrame, place: dict, of: np.ndarray, base: np.ndarray, emission: np.ndarray) -> pd.DataFrame:
-        found = []
-        for text in texts["text"]:
-            ids = np.array([place.get(w, 0) for w in (*_split(text), END.encode())])
-            found.append((len(ids), int((ids > 0).sum()), base[ids].sum(), emission[ids].sum(), of[ids].astype(np.uint8).tobytes()))
-        result = pd.DataFrame(found, columns=["n_tokens", "n_known", "base_score", "emission", "classes"])
-        result.insert(0, "doc_id", texts["doc_id"].array)
-        result.insert(1, "learn", texts["learn"].array)
-        return result
-
-    kind = dict(rows.dtypes)["doc_id"]
-    looked_up = stored(rows.mapInPandas(
-        look_up, f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, emission double, classes binary"),
-        "class-sequences", compression="zstd")
-
-    def transitions(batches):
-        seen = np.zeros((count, count), dtype=np.int64)
+    # Each word is counted in one of its blocks, its home.
+    counts = stored(block_words.groupBy("word").agg(F.sum("n").alias("n"), F.min("block").alias("home")).where("n > 0").withColumn(
+        "id", F.monotonically_increasing_id()), "words", compression="zstd")
+    words = for_blocks(block_words.select("block", "word").join(counts, "word").select(
+        "block", "word", "id", "n", (F.col("home") == F.col("block")).alias("home")), "block-vocabulary")
+    codes = encoded(rows, words)
+    bigrams = block_bigrams(codes)
+    numbers = bigrams.select("block").distinct()
+    state, seen = word_classes(counts, words, bigrams, max(1, numbers.count()), classes, frequent)
+    count = state.count
+
+    def class_sizes(batches):
         for batch in batches:
-            for c in batch["classes"]:
-                np.add.at(seen, _steps(c), 1)
-        i, j = np.nonzero(seen)
-        yield pd.DataFrame({"i": i, "j": j, "n": seen[i, j]})
-
-    seen = np.zeros((count, count))
-    for r in looked_up.where("learn").select("classes").mapInPandas(transitions, "i int, j int, n long").groupBy("i", "j").agg(
-            F.sum("n").alias("n")).collect():
-        seen[r.i, r.j] = r.n
+            for number in batch["block"]:
+                home = of_block(words, number, ["id", "home"]).sort_values("id")["home"].to_numpy(dtype=bool)
+                own = np.bincount(state.of(number)[2][1:][home], minlength=count)
+                yield pd.DataFrame({"class": np.arange(count), "words": own})
+
+    distinct = np.zeros(count)
+    for r in numbers.mapInPandas(class_sizes, "class int, words long").groupBy("class").agg(F.sum("words").alias("words")).collect():
+        distinct[r["class"]] = r.words
+    tokens = int(seen.sum())
+    mass = seen.sum(axis=0) + SMOOTHING * (distinct + (np.arange(count) == RARE))
+    whole = tokens + SMOOTHING * (distinct.sum() + 1)
     # A class that follows rarely leans on its share in the corpus.
     share = (seen.sum(axis=0) + SMOOTHING) / (seen.sum() + SMOOTHING * count)
     step = np.log10((seen + 5 * share) / (seen.sum(axis=1, keepdims=True) + 5))
 
-    @F.pandas_udf("double")
-    def transition(classes: pd.Series) -> pd.Series:
-        return pd.Series([float(step[_steps(c)].sum()) for c in classes], dtype="float64")
-
-    score = F.col("emission") + transition("classes")
-    return looked_up.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
-                            score.alias("score")).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+    def score(batches):
+        last = None
+        for number, part in _by_block(batches):
+            if number != last:
+                _, n, of = state.of(number)
+                last, base, emission = number, np.log10((n + SMOOTHING) / whole), np.log10((n + SMOOTHING) / mass[of])
+            found = []
+            for text in part["codes"]:
+                own = np.frombuffer(text, dtype="<i4")
+                after = of[own]
+                before = np.concatenate([[ENDS], after[:-1]])
+                found.append((len(own), int((own > 0).sum()), tokens, base[own].sum(), emission[own].sum() + step[before, after].sum()))
+            result = pd.DataFrame(found, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            result.insert(0, "doc_id", part["doc_id"].array)
+            yield result
+
+    kind = dict(codes.dtypes)["doc_id"]
+    return codes.select("doc_id", "block", "codes").mapInPandas(
+        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumn(
+        "perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
 def _split(text: str) -> list[bytes]:
@@ -247,12 +405,6 @@ def _split(text: str) -> list[bytes]:
     return text.encode().split()
 
 
-def _steps(classes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The class before each token, and its own."""
-    own = np.frombuffer(classes, dtype=np.uint8)
-    return np.concatenate([[ENDS], own[:-1]]), own
-
-
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

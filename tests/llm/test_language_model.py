@@ -67,3 +67,14 @@ def test_odd_rows(spark):
     assert [r.n_tokens for r in rows] == [3, 1, 1, 4, 4, 100_001] and all(math.isfinite(r.score) for r in rows)
     none = docs.limit(0)
     assert score_texts(none, F.lit(True)).count() == 0
+
+
+def test_a_small_language_without_frequent_words_gets_classes(spark):
+    """Articles and nouns alternate in both made-up languages; the most frequent words are all of the first."""
+    rng = random.Random(5)
+    texts = [" ".join(f"{kind}{rng.randrange(size)}" for _ in range(30) for kind in kinds)
+             for kinds, size, n in ((("the", "dog"), 5, 300), (("el", "perro"), 20, 60)) for _ in range(n)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = score_texts(docs, F.col("doc_id") % 10 != 0, classes=6, frequent=10).where("doc_id >= 300 and doc_id % 10 = 0").collect()
+    # One of twenty words is right each time, if the model knows which kind comes next.
+    assert rows and all(r.perplexity < 25 for r in rows)
