@@ -5,6 +5,9 @@ once are looked at again: their texts are compared byte for byte by grouping on
 the text itself, so two different texts that share a hash stay apart.  Each
 task sends one row per distinct text, so a group that holds a third of all
 documents is as cheap as any other, and texts that occur once never move.
+
+Rows are numbered to tell copies apart, and stored with their numbers: a second
+scan of the input may number them differently.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.common import stored
 from quarry.operators.common import bounded_broadcast
 from quarry.tables import read_table
 
@@ -32,16 +36,15 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
     text = F.coalesce(F.col(text_col), F.lit(""))
     pick = F.max if keep == "largest" else F.min
-    rows = docs.select(
+    rows = stored(docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")).alias("rank"),
-        text.alias("content"),
         F.unhex(F.md5(text.cast("binary"))).alias("hash"),
         F.unhex(F.sha2(text.cast("binary"), 256)).alias("sha"),
-    )
+    ), "numbered-documents", compression="zstd")
     repeated = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     groups = (
-        rows.select("hash", "sha", "content", "rank")
+        rows.select("hash", "sha", F.coalesce(F.col(f"doc.{text_col}"), F.lit("")).alias("content"), "rank")
         .join(bounded_broadcast(repeated), "hash", "left_semi")
         .groupBy("hash", "sha", "content")
         .agg(pick("rank").alias("first"), F.count(F.lit(1)).alias("size"))

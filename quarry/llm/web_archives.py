@@ -112,8 +112,9 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_B
     and only those in the result count."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rank = F.struct(F.col("page_id").isNull().alias("none"), F.col("page_id").alias("id"), F.col("row"))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
-                        F.monotonically_increasing_id().alias("row"))
+    # Stored with their numbers: a second scan of the input may number rows differently.
+    rows = stored(pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
+                               F.monotonically_increasing_id().alias("row")), "numbered-pages", compression="zstd")
     repeated = rows.where(F.octet_length("payload") >= LEAST_REVISIT).groupBy("digest").agg(
         F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first")
     other = F.col("first.row") != F.col("row")

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -28,6 +29,12 @@ def test_exact_groups_equal_a_plain_grouping(spark, keep):
         assert [r.doc_id for r in group if r.kept] == [expected]
 
 
+def test_one_copy_stays_where_every_scan_has_another_order(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 50}") for i in range(400)], "doc_id long, text string").coalesce(1)
+    shuffled = docs.mapInPandas(lambda batches: (b.sample(frac=1, random_state=time.time_ns() % 2**32) for b in batches), docs.schema)
+    assert sorted(r.doc_id for r in drop_exact_duplicates(shuffled).collect()) == list(range(50))
+
+
 def test_exact_drop_keeps_the_columns(spark):
     docs = spark.createDataFrame([(1, "a", 3), (2, "a", 4), (3, "b", 5)], "doc_id long, text string, keep_id int")
     kept = drop_exact_duplicates(docs)

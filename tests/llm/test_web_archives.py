@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def test_round_trip_with_segments_and_revisits(spark, scratch):
     assert all(r.digest == hashlib.sha256(html[int(r.page_id)]).hexdigest() for r in found)
 
 
+def test_revisits_name_written_pages_where_every_scan_has_another_order(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", f"{i % 20}" * 200) for i in range(200)], "page_id long, url string, html string").coalesce(1)
+    shuffled = pages.mapInPandas(lambda batches: (b.sample(frac=1, random_state=time.time_ns() % 2**32) for b in batches), pages.schema)
+    found = reassemble(read_records(write_archives(shuffled, f"{scratch}/warc"), f"{scratch}/warc")).collect()
+    written = {r.record_id: int(r.page_id) for r in found if r.type == "response"}
+    assert sorted(written.values()) == list(range(20))
+    assert all(written[r.refers_to] == int(r.page_id) % 20 for r in found if r.type == "revisit")
+
+
 def test_damaged_and_repeated_segments(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "a" * 3000), (2, "u", "b" * 3000)], "page_id long, url string, html string")
     records = read_records(write_archives(pages, f"{scratch}/warc", 500), f"{scratch}/warc")
