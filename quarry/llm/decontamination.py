@@ -159,7 +159,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, size: int = 13, least_s
         F.sort_array(F.collect_list("id")).alias("item_ids"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        _key(id_col, text_col).alias("doc"), F.size(F.array_remove(F.split(F.coalesce(text_col, F.lit("")), GAPS_BETWEEN_CAPITALS), "")).alias("n_words"))
-    results = hits.join(found, "doc")
+    results = hits.join(found, "doc", "left")  # items without an id hit words, too
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return rows.join(F.broadcast(results.select("doc", "n_hit", "item_ids")) if _few(results) else results, "doc", "left").select(
         F.col("row").alias("doc"), F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),

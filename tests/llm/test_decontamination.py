@@ -103,3 +103,9 @@ def test_query_equals_brute_force(spark, sf0001):
     expected = [(r[0], r[1], r[2], len(r[3]), r[4]) for r in plain(read("documents"), read("benchmark"))]
     found = decontamination.benchmark_overlap(spark, sf0001).collect()
     assert sorted((r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in found) == sorted(expected)
+
+
+def test_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "two three")], "item_id long, text string")
+    assert order(ours(mark_contaminated(docs, items))) == [(1, 3, 2, [], True), (2, 1, 0, [], False)]
