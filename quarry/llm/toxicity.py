@@ -36,6 +36,7 @@ LOOK_ALIKES = ("авеезіјкмнорсԁтухѕһԛԝ" "αβεηικνορ
 #: Digits and signs that stand for letters, and these letters.
 SIGNS = ("013457@$!|", "oieastasii")
 _SIGN_RUN = re.compile(r"[013457@$!|]+(?=[^\W\d_])")
+_SIGNS_AT_END = re.compile(r"(?<=[^\W\d_])[013457@$!|]+(?![^\W\d_])")
 PREFIXES = range(3, 9)
 
 
@@ -51,10 +52,14 @@ def _plain() -> dict[int, str]:
     return table | {c: "" for c in (0x300, 0x301, 0x302, 0x303, 0x308, 0x200B, 0x200C, 0x200D, 0xAD)} | {ord("l"): "i"}
 
 
-def plain(text: str | None) -> str:
+def plain(text: str | None, ends: bool = False) -> str:
     """A text as the lexicon sees it: lower-case words between single or more
-    spaces.  ``l`` and ``i`` are one letter, since ``1`` stands for both."""
+    spaces.  ``l`` and ``i`` are one letter, since ``1`` stands for both.  Signs
+    at the end of a word are letters only with ``ends``; all words begin at the
+    same places either way."""
     text = (text or "").lower()
+    if ends:
+        text = _SIGNS_AT_END.sub(lambda m: m[0].translate(str.maketrans(*SIGNS)), text)
     text = _SIGN_RUN.sub(lambda m: m[0].translate(str.maketrans(*SIGNS)), text)
     return f" {text.translate(_plain())} "
 
@@ -92,12 +97,14 @@ class ToxicityModel:
         words = plain(text)
         hits: dict[int, float] = {}
         excused = []
-        for end, (size, weight) in self.automaton.iter(words):
-            start = end - size + 1
-            if weight is None:
-                excused.append((start, end))
-            else:  # of several entries at the start of one word, the heaviest counts
-                hits[start] = max(weight, hits.get(start, 0.0))
+        # Digits and signs at the end of a word may be letters or not, so both readings are looked up.
+        for reading in (words, plain(text, ends=True)) if _SIGNS_AT_END.search((text or "").lower()) else (words,):
+            for end, (size, weight) in self.automaton.iter(reading):
+                start = end - size + 1
+                if weight is None:
+                    excused.append((start, end))
+                else:  # of several entries at the start of one word, the heaviest counts
+                    hits[start] = max(weight, hits.get(start, 0.0))
         total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excused)) if excused \
             else sum(hits.values())
         return total / max(1, len(words.split())) ** 0.5 if total else 0.0

@@ -97,6 +97,13 @@ def test_lexicon_has_words_stems_and_exceptions(toxic):
     assert toxic.score(calm * 500 + "vile") < toxic.score(calm + "vile")
 
 
+def test_signs_at_the_end_of_a_word_may_be_letters():
+    """Made-up spellings of insults."""
+    model = ToxicityModel({plain(w): 2.0 for w in ("idiot", "hate", "ass")})
+    assert all(model.density(w) == 2.0 for w in ("idio7", "hat3", "a55", "A$$", "idiot!", "hate"))
+    assert all(model.density(w) == 0 for w in ("$$$", "455", "covid 19", "has 5", "hat", "a"))
+
+
 def test_scores_of_odd_rows(spark, toxic):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "vile " * 40_000, 0), (3, "vile " * 40_000, 0)],
                                  "doc_id long, text string, score int")
