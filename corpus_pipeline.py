@@ -44,7 +44,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where every token of the remaining documents lies in sequences of 2,048
     tokens, with all sources spread evenly."""
-    return pack(docs, TokenEncoder(vocabulary_path())).drop("ids")
+    return pack(docs, TokenEncoder(vocabulary_path(), special_tokens=True)).drop("ids")
 
 
 STAGES = [

@@ -130,5 +130,5 @@ def token_ids(ids: bytes) -> np.ndarray:
 def packed_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where every token of every document lies in the packed sequences."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return pack(docs, TokenEncoder(vocabulary or vocabulary_path())).select(
+    return pack(docs, TokenEncoder(vocabulary or vocabulary_path(), special_tokens=True)).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm.packing import pack, token_ids
+from quarry.llm.packing import pack, packed_documents, token_ids
 from quarry.llm.token_files import count_tokens, document_token_counts, write_token_files
 from quarry.llm.tokens import TokenEncoder, vocabulary_path
 from quarry.tables import read_table
@@ -32,6 +32,20 @@ def test_ids_equal_the_tokenizers_library(spark, sf0001, encoder, plain):
         assert encoder.encode(text, 1).tolist() == plain(text) + [1]
 
 
+def test_special_tokens_equal_the_librarys_default():
+    library, encoder = Tokenizer.from_file(vocabulary_path()), TokenEncoder(vocabulary_path(), special_tokens=True)
+    for text in [*ODD, "one<|endoftext|> two", " <|endoftext|><|endoftext|>\n", "<|endoftext|"]:
+        assert encoder.encode(text, 1).tolist() == library.encode(text or "", add_special_tokens=False).ids + [1]
+
+
+def test_packed_documents_have_special_tokens(spark, scratch):
+    spark.createDataFrame([(1, "web", "one<|endoftext|>two")], "doc_id long, source string, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    ids = Tokenizer.from_file(vocabulary_path()).encode("one<|endoftext|>two", add_special_tokens=False).ids + [1]
+    assert [(r.doc_tokens, r.ids_crc32) for r in packed_documents(spark, scratch).collect()] == [
+        (len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))]
+
+
 def documents(spark, rng, n=150):
     rows = [(i, t, f"s{i % 2}", 0) for i, t in enumerate(ODD)]
     rows += [(100 + i, "word " * rng.randint(0, 700), rng.choice(["big", "big", "big", "small", None]), 0) for i in range(n)]
