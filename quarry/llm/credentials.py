@@ -113,10 +113,14 @@ def fit(scanned: DataFrame, per_kind: int = 2000, max_chars: int = 200) -> Forma
     ``per_kind`` different examples, those that come first by hash, none longer
     than ``max_chars``.  Ordinary strings are a kind, too."""
     examples = scanned.select(F.explode(F.concat("known", "others")).alias("span")).select("span.kind", "span.value")
-    counts = {r["kind"]: r["count"] for r in examples.groupBy("kind").count().collect()}
-    first = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    rows = (examples.where(F.length("value") <= max_chars).distinct()
-            .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_kind).orderBy("kind", "place")).collect()
+    kinds = examples.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("value").alias("different")).collect()
+    counts = {r["kind"]: r["n"] for r in kinds}
+    # Most of a frequent kind's examples are left out before any of them moves.
+    share = F.coalesce(*[F.when(F.col("kind") == r["kind"], F.lit((2 * per_kind + 100) / r["different"])) for r in kinds], F.lit(0.0))
+    near = examples.where((F.length("value") <= max_chars) & (F.pmod(F.xxhash64("value"), F.lit(1_000_000_000)) <= share * 1e9))
+    first = Window.partitionBy("kind").orderBy(F.pmod(F.xxhash64("value"), F.lit(1_000_000_000)), "value")
+    rows = (near.distinct().withColumn("place", F.row_number().over(first))
+            .where(F.col("place") <= per_kind).orderBy("kind", "place")).collect()
     values = {kind: [r["value"] for r in rows if r["kind"] == kind] for kind in KINDS}
     ordinary = values.pop(BY_FORMAT)
     return learn(values, ordinary, counts.get(BY_FORMAT, 0) / max(1, sum(counts.get(k, 0) for k in PATTERNS)))
