@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import languages
-from quarry.llm.common import stored
 from quarry.llm.decontamination import drop_contaminated
 from quarry.llm.exact_duplicates import drop_exact_duplicates
 from quarry.llm.near_duplicates import drop_near_duplicates
 from quarry.llm.packing import pack
 from quarry.llm.tokens import TokenEncoder, vocabulary_path
+from quarry.session import stored
 from quarry.tables import read_table
 
 

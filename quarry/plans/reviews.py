@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import contains_literal
+from quarry.ml import ratings
 from quarry.operators import quality
 from quarry.operators import reviews as ops
 from quarry.operators import sketches
@@ -258,3 +259,26 @@ def approx_review_count_percentiles(spark: SparkSession, tables_dir: str,
     summary = ops.business_rating_summary(_reviews(spark, tables_dir))
     return sketches.percentile_table(summary, {"n_reviews_q": "n_reviews", "avg_stars_q": "avg_stars"},
                                      percentiles)
+
+
+def adjusted_business_ratings(spark: SparkSession, tables_dir: str, penalty: float = 5.0) -> DataFrame:
+    """Mean rating per business, corrected for lenient or harsh reviewers and for few reviews."""
+    return ratings.adjusted_ratings(_reviews(spark, tables_dir), penalty)
+
+
+def business_recommendations(spark: SparkSession, tables_dir: str, k: int = 10,
+                             output_dir: str | None = None) -> DataFrame:
+    """The ``k`` businesses that each reviewer will probably rate highest, of
+    those they have not reviewed.
+
+    Writes to a new run folder: ``model`` (offsets and factors of ``users`` and
+    ``businesses``), ``error`` (by regularization, on ratings held out from the fit) and the ``ids`` of both."""
+    out = new_run_dir(spark, "business_recommendations", output_dir)
+    rated = ratings.number_ratings(_reviews(spark, tables_dir))
+    errors = ratings.held_out_errors(rated.pairs)
+    errors.write.parquet(f"{out}/error")
+    model = ratings.fit_ratings(rated.pairs, errors)
+    model.write(f"{out}/model")
+    rated.users.write.parquet(f"{out}/ids/users")
+    rated.businesses.write.parquet(f"{out}/ids/businesses")
+    return ratings.recommendations(model, rated, k)
