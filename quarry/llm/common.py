@@ -36,15 +36,6 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
-    """``df`` written to a new folder below the shared checkpoint folder and
-    read back.  Its lineage ends there, so a lost executor costs no more than
-    a re-read, and later steps do not compute it again."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shared_filesystem(uri: str):
     """The pyarrow filesystem of a folder in shared storage, and the folder's
     path there.  Plain paths are local or mounted folders."""

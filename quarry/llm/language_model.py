@@ -28,14 +28,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import fold, for_blocks, lower_ascii, of_block, stored
+from quarry.llm.common import fold, for_blocks, lower_ascii, of_block
+from quarry.session import stored
 from quarry.tables import read_table
 
 #: Stands for the end of a text; it holds white space, so it is no word.
 END = "\n"
 SMOOTHING = 0.1
-#: The fewest classes, and the fewest words that give them a start; both grow with the vocabulary.
+#: The fewest classes; they grow with the vocabulary.
 CLASSES = 30
+#: The words that give classes a start.  All repeated words are exchanged afterwards, so their number need not grow.
 FREQUENT = 1000
 #: Exchange ends when all words had their turn and a token's log likelihood grew by less.
 LEAST_GAIN = 0.01
@@ -213,9 +215,9 @@ def class_bigrams(bigrams: DataFrame, state: WordClasses) -> np.ndarray:
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"pair": found, "n": seen[found].astype(np.int64)})
 
-    found = bigrams.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = bigrams.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros((size, size))
-    pairs.flat[found["pair"].to_numpy(dtype=int)] = found["n"]
+    pairs.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
     return pairs[:-1, :-1]
 
 
@@ -292,10 +294,10 @@ def word_classes(counts: DataFrame, words: str, bigrams: DataFrame, groups: int,
     """The classes of all words, and how often each class comes before another.
     Only the bigrams among the ``frequent`` most frequent words come to the
     driver.  By default, classes grow with the cube root of the number of
-    repeated words, and there are at least twenty frequent words for each."""
-    repeated = counts.where("n > 1").count()
+    repeated words, and there are at least two frequent words for each."""
+    repeated = counts.where((F.col("word") != END) & (F.col("n") > 1)).count()
     classes = classes or max(CLASSES, round(repeated ** (1 / 3)))
-    frequent = frequent or max(FREQUENT, 20 * classes)
+    frequent = frequent or max(FREQUENT, 2 * classes)
     top = [r.id for r in counts.where((F.col("word") != END) & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(frequent).collect()]
     by_id = np.argsort(np.array(top, dtype=np.int64))
     sorted_ids = np.array(top, dtype=np.int64)[by_id]
@@ -315,14 +317,14 @@ def word_classes(counts: DataFrame, words: str, bigrams: DataFrame, groups: int,
         yield pd.DataFrame({"pair": found, "n": seen[found]})
 
     matrix = np.zeros((len(top), len(top)))
-    found = bigrams.mapInPandas(frequent_bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    matrix.flat[found["pair"].to_numpy(dtype=int)] = found["n"]
+    found = bigrams.mapInPandas(frequent_bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    matrix.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
     start = exchange(matrix, classes) if top else []
     fixed = {i: int(c) + FIRST for i, c in zip(top, start)} | {r.id: ENDS for r in counts.where(F.col("word") == END).collect()}
 
     state = WordClasses(words, FIRST + classes, fixed)
     pairs = class_bigrams(bigrams, state)
-    if repeated <= len(fixed):
+    if repeated <= len(top):
         return state, pairs
     state = replace(state, moves=[move_words(bigrams, state, pairs, groups, None)])
     pairs = class_bigrams(bigrams, state)

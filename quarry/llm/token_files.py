@@ -17,9 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import shared_filesystem, stored
+from quarry.llm.common import shared_filesystem
 from quarry.llm.tokens import TokenEncoder, vocabulary_path
 from quarry.session import new_work_dir
+from quarry.session import stored
 from quarry.tables import read_table
 
 #: The id after each document; ordinary text never contains it.

@@ -22,9 +22,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import shared_filesystem, stored
+from quarry.llm.common import shared_filesystem
 from quarry.operators.common import bounded_broadcast
 from quarry.session import new_work_dir
+from quarry.session import stored
 from quarry.tables import read_table
 
 SEGMENT_BYTES = 8192
