@@ -83,10 +83,18 @@ def contains_literal(column, needle: str) -> Column:
     return F.contains(_col(column), F.lit(needle))
 
 
+def plain_path(path) -> Column:
+    """A path as its file system names it; file metadata and URLs spell some characters as ``%`` and two digits."""
+    return F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
+
+
 def file_name(path, strip_suffixes: tuple[str, ...] = ()) -> Column:
     """Last ``/``-segment of a path or URL, optionally without one of the
-    given suffixes (for example a codec suffix such as ``.bz2``)."""
-    name = F.substring_index(F.regexp_replace(_col(path), r"[?#].*$", ""), "/", -1)
+    given suffixes (for example a codec suffix such as ``.bz2``).  ``?`` and
+    ``#`` begin a query or fragment in web addresses, and are ordinary characters in paths."""
+    path = _col(path)
+    address = F.when(path.rlike("^(?i)(https?|ftp)://"), F.regexp_replace(path, r"[?#].*$", "")).otherwise(path)
+    name = F.substring_index(address, "/", -1)
     if strip_suffixes:
         alternatives = "|".join(re.escape(s) for s in strip_suffixes)
         name = F.regexp_replace(name, f"(?:{alternatives})$", "")

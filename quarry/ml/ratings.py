@@ -19,10 +19,10 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.common import bounded_broadcast
+from quarry.operators.common import bounded_broadcast, row_numbers
 from quarry.session import stored
 
 #: The most users or businesses whose numbers are sent to all tasks; more are joined by a shuffle.
@@ -34,17 +34,6 @@ REG_PARAMS = (0.1, 0.5, 2.0)
 BLOCK = 20_000
 
 
-def numbered(values: DataFrame, column: str, number: str) -> DataFrame:
-    """The different values of ``column``, numbered from 0 without gaps."""
-    row = F.monotonically_increasing_id()
-    rows = stored(values.select(column).distinct().select(
-        column, F.shiftright(row, 33).alias("part"), row.bitwiseAND(F.lit((1 << 33) - 1)).alias("row")), number)
-    parts = rows.groupBy("part").count()  # one row per task that wrote some
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    return rows.join(F.broadcast(starts), "part").select(column, (F.col("start") + F.col("row")).alias(number))
-
-
 @dataclass
 class Ratings:
     """``users`` (``user_id``, ``user``), ``businesses`` (``business_id``,
@@ -59,7 +48,8 @@ def number_ratings(reviews: DataFrame) -> Ratings:
     """``reviews`` has ``user_id``, ``business_id`` and ``stars``."""
     sums = stored(reviews.groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total")), "rating-sums")
-    users, businesses = stored(numbered(sums, "user_id", "user"), "users"), stored(numbered(sums, "business_id", "business"), "businesses")
+    users, businesses = (stored(row_numbers(sums.select(f"{side}_id").distinct(), side), side)
+                         for side in ("user", "business"))
     pairs = sums.join(users, "user_id").join(businesses, "business_id").select("user", "business", "n", "total")
     return Ratings(users, businesses, stored(pairs, "rating-pairs"))
 

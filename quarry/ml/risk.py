@@ -2,8 +2,8 @@
 
 Training rows carry ``id``, ``target`` (1 = filed a claim) and the numeric
 features; test rows carry ``id`` and the same features.  Features go in as
-stored: ``-1`` missing codes stay, with no imputing, encoding or scaling
-before PCA.  Principal components are fitted on training rows only and
+stored: ``-1`` missing codes stay, with no imputing or encoding, and no scaling
+before PCA unless asked for.  Principal components are fitted on training rows only and
 projected without centring; logistic regression runs on the components.
 
 Everything heavy is a Spark ML fit or transform; the driver only holds
@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import PCA, StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
@@ -31,6 +33,7 @@ ID = "id"
 TARGET = "target"
 LABEL = "label"
 RAW = "raw_features"
+SCALED = "scaled_features"
 PCS = "features"
 
 # Tuning grid: regularization strengths and iteration caps, in grid order.
@@ -71,11 +74,15 @@ def assemble_features(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     return assembler(cols or feature_columns(df)).transform(df)
 
 
-def fit_pca(train: DataFrame, k: int = 30, cols: Sequence[str] | None = None) -> PipelineModel:
-    """Assembler plus PCA fitted on training rows (unscaled features)."""
+def fit_pca(train: DataFrame, k: int = 30, cols: Sequence[str] | None = None, standardize: bool = False) -> PipelineModel:
+    """Assembler plus PCA fitted on training rows.
+
+    With ``standardize``, each feature first loses its training mean and is divided by its
+    sample standard deviation; constant features become 0."""
     cols = list(cols or feature_columns(train))
-    pca = PCA(k=k, inputCol=RAW, outputCol=PCS)
-    return Pipeline(stages=[assembler(cols), pca]).fit(train.select(*cols))
+    scaler = [StandardScaler(inputCol=RAW, outputCol=SCALED, withMean=True, withStd=True)] if standardize else []
+    pca = PCA(k=k, inputCol=SCALED if standardize else RAW, outputCol=PCS)
+    return Pipeline(stages=[assembler(cols), *scaler, pca]).fit(train.select(*cols))
 
 
 def pca_projection(train: DataFrame, test: DataFrame, k: int = 30) -> DataFrame:
@@ -114,10 +121,10 @@ class Prepared:
     pca: PipelineModel
 
 
-def prepare(train: DataFrame, test: DataFrame, k: int = 30) -> Prepared:
+def prepare(train: DataFrame, test: DataFrame, k: int = 30, standardize: bool = False) -> Prepared:
     indexer = index_label(train)
     labelled = indexer.transform(train)
-    pca = fit_pca(train, k)
+    pca = fit_pca(train, k, standardize=standardize)
     return Prepared(
         train=pca.transform(labelled).select(ID, TARGET, LABEL, PCS),
         test=pca.transform(test).select(ID, PCS),
@@ -196,6 +203,34 @@ def cross_validate(train: DataFrame, folds: int = 5, seed: int = 42, reg_params=
     return Tuned(model, _candidates(grid, metrics, lr), best)
 
 
+def held_out_scores(train: DataFrame, tuned: Tuned, folds: int = 5, seed: int = 42, parallelism: int = 8) -> DataFrame:
+    """``id``, ``label`` and ``score`` of every training row: the probability of
+    label 1 from the chosen candidate, fitted on the folds without that row.
+    The folds are those of ``cross_validate``."""
+    reg_param, max_iter, _ = tuned.candidates[tuned.chosen]
+    with_folds = train.withColumn("_fold", _hash_bucket(seed, folds)).persist()
+    try:
+        models = _run_all([lambda k=k: fit_logistic(with_folds.filter(F.col("_fold") != k), reg_param, max_iter)
+                           for k in range(folds)], parallelism)
+    finally:
+        with_folds.unpersist()
+    fold = _hash_bucket(seed, folds)
+    return reduce(DataFrame.unionByName, [
+        model.transform(train.filter(fold == k)).select(ID, LABEL, positive_probability("probability").alias("score"))
+        for k, model in enumerate(models)])
+
+
+def feature_weights(prepared: Prepared, model) -> list[tuple[str, float]]:
+    """Each raw feature with the change in the log odds of label 1 when its
+    stored value rises by one: the model's weights traced back through the components."""
+    stages = prepared.pca.stages
+    weights = stages[-1].pc.toArray() @ model.coefficients.toArray()
+    if len(stages) == 3:  # standardized before the components were found
+        spread = stages[1].std.toArray()
+        weights = np.divide(weights, spread, out=np.zeros_like(weights), where=spread > 0)
+    return list(zip(stages[0].getInputCols(), map(float, weights)))
+
+
 def holdout_validate(train: DataFrame, ratio: float = 0.8, seed: int = 42, reg_params=REG_PARAMS,
                      max_iters=MAX_ITERS, parallelism: int = 8) -> Tuned:
     """One seeded split into ``ratio`` fit rows and the rest for validation

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.functions.scores import DEFAULT_BREAKS, band_labels, score_band
+from quarry.operators.common import row_numbers
 
 
 def class_counts(train: DataFrame, column: str = "target") -> DataFrame:
@@ -155,3 +156,17 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
 def area_under_pr(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One row, ``aupr``: the unbinned precision-recall area of all scored rows."""
     return curve_areas(_whole(scored), ["_all"], score, label).select("aupr")
+
+
+def gains(scored: DataFrame, parts: int = 10) -> DataFrame:
+    """Rows (``id``, ``label``, ``score``) in equal parts by falling score, ties by id.
+
+    Per ``tenth`` (or other part): ``n_rows``, ``n_claims`` (rows with label 1), ``mean_score`` and
+    ``claim_share``, the claims in this and all higher parts over all claims;
+    null without any."""
+    rows = row_numbers(scored.select("id", "label", "score"), "place", F.desc("score"), F.asc("id"))
+    part = (1 + F.floor(F.lit(parts) * F.col("place") / F.lit(max(1, rows.count())))).cast("int")
+    claims = rows.groupBy(part.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_claims"), F.avg("score").alias("mean_score"))
+    so_far = F.sum("n_claims").over(Window.orderBy("tenth"))  # over one row per part
+    return claims.withColumn("claim_share", F.try_divide(so_far, F.sum("n_claims").over(Window.partitionBy())))

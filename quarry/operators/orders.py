@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.functions.dates import utc_month_start
-from quarry.operators.common import top_k
+from quarry.functions.dates import utc_date, utc_month_start
+from quarry.operators.common import bounded_broadcast, pairs_within, top_k
 
 
 def order_quantities(details: DataFrame) -> DataFrame:
@@ -156,3 +156,46 @@ def customer_ship_countries(orders: DataFrame) -> DataFrame:
     return totals.join(main, "customer_id").select(
         "customer_id", "n_orders", "n_countries", "main_country",
         (F.col("main_n") / F.col("n_orders")).alias("main_share"))
+
+
+def order_facts(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per order with the totals of its lines, 0 without lines."""
+    facts = distinct_orders(orders, "customer_id", "order_date", "shipped_date", "ship_country", "freight").join(
+        _line_totals(details), "order_id", "left")
+    return facts.fillna({"n_lines": 0, "qty": 0, "revenue": 0.0})
+
+
+def lines_of_unknown_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """Order lines whose order is in no row of ``orders``, those without an order id included."""
+    return details.join(orders.select("order_id").distinct(), "order_id", "left_anti")
+
+
+def products_bought_together(details: DataFrame) -> DataFrame:
+    """Per pair of products that share an order: the orders with both
+    (``n_orders``) and with each (``n_a``, ``n_b``), and ``lift``, how many times more
+    often they meet than independent products would."""
+    baskets = details.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    counts = details.select("order_id", "product_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = bounded_broadcast(counts)
+    pairs = pairs_within(baskets, "products").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_orders"))
+    total = details.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
+    return (pairs.join(counts.select(F.col("product_id").alias("a"), F.col("n").alias("n_a")), "a")
+            .join(counts.select(F.col("product_id").alias("b"), F.col("n").alias("n_b")), "b")
+            .select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "n_orders", "n_a", "n_b",
+                    (F.col("n_orders") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per ``cohort``, the customers whose first order fell in the same month:
+    how many of them ordered ``months_since`` then, and their share.
+
+    A customer has one row per month with orders before anything moves, so
+    even one with most of all orders stays small."""
+    months = orders.select("customer_id", F.trunc(utc_date("order_date"), "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    number = lambda c: F.year(c) * 12 + F.month(c)
+    active = (months.withColumn("cohort", first)
+              .groupBy("cohort", (number("month") - number("cohort")).alias("months_since")).agg(F.count(F.lit(1)).alias("n_active")))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("n_customers", everyone).select(
+        "cohort", "months_since", "n_customers", "n_active", (F.col("n_active") / F.col("n_customers")).alias("share"))

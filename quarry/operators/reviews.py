@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import contains_literal, extract_zip_code, trim_space
-from quarry.operators.common import top_k
+from quarry.operators.common import bounded_broadcast, pairs_within, top_k
 
 
 def businesses_matching(business: DataFrame, needle: str, column: str = "full_address") -> DataFrame:
@@ -176,3 +176,31 @@ def zip_code_ratings(reviews: DataFrame, business: DataFrame) -> DataFrame:
     zips = (business.select("business_id", extract_zip_code("full_address").alias("zip"))
             .filter(F.col("zip").isNotNull()).distinct())
     return _grouped_ratings(reviews, zips, "zip")
+
+
+def category_cooccurrence(business: DataFrame) -> DataFrame:
+    """Business lines that list both categories, per pair in binary string order.
+    A category that a line repeats counts once."""
+    trimmed = F.transform(F.split(F.col("categories"), ",", -1), trim_space)
+    lists = business.select(F.array_sort(F.array_distinct(F.array_remove(trimmed, ""))).alias("listed"))
+    return pairs_within(lists, "listed").groupBy(F.col("a").alias("category_a"), F.col("b").alias("category_b")).agg(
+        F.count(F.lit(1)).alias("n_lines"))
+
+
+def latest(rows: DataFrame, key: str, version: str = "line_id") -> DataFrame:
+    """For each ``key`` the row with the largest ``version``, without that column."""
+    others = [c for c in rows.columns if c not in (key, version)]
+    return rows.groupBy(key).agg(F.max_by(F.struct(*others), version).alias("row")).select(key, "row.*")
+
+
+def wide_reviews(reviews: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:
+    """Each review once, with the address, categories and zip code of its business and the name of its reviewer.
+
+    The details have one row per id, so they are broadcast if they are few, and
+    otherwise a business or user with very many reviews is split over tasks by adaptive execution."""
+    places = latest(business.select("line_id", "business_id", "full_address", "categories"), "business_id")
+    names = latest(users.select("line_id", "user_id", "name"), "user_id")
+    return (latest(reviews, "review_id").join(bounded_broadcast(places), "business_id", "left")
+            .join(bounded_broadcast(names), "user_id", "left")
+            .select("review_id", "user_id", "business_id", "stars", "full_address", "categories",
+                    extract_zip_code("full_address").alias("zip"), "name"))

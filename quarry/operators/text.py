@@ -201,3 +201,16 @@ def untagged_long_words(lines: DataFrame, entries: DataFrame, min_length: int =
     tokens = _long_tokens(lines, min_length)
     missing = tokens.join(lex, tokens["token"] == lex["word"], "left_anti")
     return missing.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def distinctive_words(lines: DataFrame, n_books: int, k: int = 10) -> DataFrame:
+    """The ``k`` words of each book that set it apart from the others: frequent
+    in the book, and in few of all ``n_books`` books.  Ranked from 1; equal scores by word."""
+    counts = token_rows(lines, "alnum", ("book",)).groupBy("book", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    totals = counts.groupBy("book").agg(F.sum("n").alias("_total"))
+    score = F.col("n") / F.col("_total") * F.log(F.lit(n_books + 1.0) / (F.col("n_books") + 1))
+    scored = counts.join(spread, "word").join(bounded_broadcast(totals), "book").withColumn("score", score)
+    order = Window.partitionBy("book").orderBy(F.desc("score"), F.asc("word"))
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "book", "rank", "word", "n", "n_books", "score")

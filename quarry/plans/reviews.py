@@ -282,3 +282,18 @@ def business_recommendations(spark: SparkSession, tables_dir: str, k: int = 10,
     rated.users.write.parquet(f"{out}/ids/users")
     rated.businesses.write.parquet(f"{out}/ids/businesses")
     return ratings.recommendations(model, rated, k)
+
+
+def wide_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One analysis-ready row per review with the details of its business and
+    reviewer, also written as ``reviews`` to a new run folder.  The newest line of each id counts."""
+    out = new_run_dir(spark, "wide_reviews", output_dir)
+    business = caret.parse_business(_biz(spark, tables_dir), "positional", 2)
+    rows = ops.wide_reviews(_reviews(spark, tables_dir), business, _users(spark, tables_dir))
+    rows.write.parquet(f"{out}/reviews")
+    return spark.read.schema(rows.schema).parquet(f"{out}/reviews")
+
+
+def business_category_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two categories are listed on the same business line."""
+    return ops.category_cooccurrence(caret.parse_business(_biz(spark, tables_dir), "positional", 3))

@@ -162,3 +162,20 @@ SELECT reason, count(*) AS count FROM (
               WHEN NOT coalesce(regexp_full_match(regexp_replace(f[4], '^\\s+|\\s+$', '', 'g'), {_RATING}), false)
               THEN 'bad_rating' END AS reason
   FROM {_strict('review_lines', 4)}) WHERE reason IS NOT NULL GROUP BY reason"""
+
+WIDE_REVIEWS_SQL = f"""
+WITH r AS (SELECT * FROM {_reviews()} QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY line_id DESC) = 1),
+b AS (SELECT * FROM {_business('positional', 2)} QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_id DESC) = 1),
+u AS (SELECT * FROM {_users()} QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY line_id DESC) = 1)
+SELECT review_id, r.user_id, r.business_id, stars, full_address, categories,
+       nullif(regexp_extract(full_address, '[0-9]{{5}}'), '') AS zip, name
+FROM r LEFT JOIN b USING (business_id) LEFT JOIN u USING (user_id)"""
+
+BUSINESS_CATEGORY_COOCCURRENCE_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT line_id, c FROM (
+    SELECT line_id, unnest(list_transform(string_split(coalesce(categories, ''), ','),
+                                          lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g'))) AS c
+    FROM {_business('positional', 3)}) WHERE c <> '')
+SELECT a.c AS category_a, b.c AS category_b, count(*) AS n_lines
+FROM c a JOIN c b ON a.line_id = b.line_id AND a.c < b.c GROUP BY ALL"""

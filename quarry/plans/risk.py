@@ -43,8 +43,8 @@ def driver_pca_projection(spark: SparkSession, tables_dir: str, k: int = 30) ->
     return risk.pca_projection(_train(spark, tables_dir), _test(spark, tables_dir), k)
 
 
-def _prepared(spark, tables_dir, k):
-    return risk.prepare(_train(spark, tables_dir), _test(spark, tables_dir), k)
+def _prepared(spark, tables_dir, k, standardize=False):
+    return risk.prepare(_train(spark, tables_dir), _test(spark, tables_dir), k, standardize)
 
 
 def cv_claim_scores(spark: SparkSession, tables_dir: str, k: int = 30, folds: int = 5, seed: int = 42,
@@ -157,3 +157,34 @@ def train_test_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sample standard deviation of each feature in training and test sets."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
     return ev.drift(train, test, risk.feature_columns(train))
+
+
+def scaled_pca_claim_scores(spark: SparkSession, tables_dir: str, k: int = 30, folds: int = 5, seed: int = 42) -> DataFrame:
+    """As ``cv_claim_scores``, with features standardized before the principal
+    components, so that small-valued features count, too."""
+    prep = _prepared(spark, tables_dir, k, standardize=True)
+    return risk.score_probabilities(risk.cross_validate(prep.train, folds, seed).model, prep.test)
+
+
+def held_out_claim_gains(spark: SparkSession, tables_dir: str, k: int = 30, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Claims found among the drivers with the highest scores, by tenths, for the
+    plain (``cross_validated``) and the ``standardized`` model.  Each
+    driver is scored by a model that was not fitted on them."""
+    found = []
+    for name, standardize in (("cross_validated", False), ("standardized", True)):
+        train = _prepared(spark, tables_dir, k, standardize).train
+        scored = risk.held_out_scores(train, risk.cross_validate(train, folds, seed), folds, seed)
+        found.append(ev.gains(scored).select(F.lit(name).alias("model"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def driver_feature_importance(spark: SparkSession, tables_dir: str, k: int = 30, folds: int = 5, seed: int = 42) -> DataFrame:
+    """The weight of each raw feature in the tuned claim model: per unit of its
+    stored value, and per standard deviation, by which features are ranked."""
+    prep = _prepared(spark, tables_dir, k)
+    weights = risk.feature_weights(prep, risk.cross_validate(prep.train, folds, seed).model)
+    train = _train(spark, tables_dir)
+    spread = train.agg(*[F.coalesce(F.stddev_samp(c), F.lit(0.0)).alias(c) for c, _ in weights]).first()
+    rows = sorted(((c, w, w * spread[c]) for c, w in weights), key=lambda r: (-abs(r[2]), r[0]))
+    return spark.createDataFrame([(*r, rank) for rank, r in enumerate(rows, 1)],
+                                 "feature string, coefficient double, std_coefficient double, rank int")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import flights as fl
 from quarry.operators import orders as od
 from quarry.operators import sketches
+from quarry.session import new_run_dir
+from quarry.sources.csv import read_typed_csv
 from quarry.sources.sql import sql_query
-from quarry.tables import read_table
+from quarry.tables import read_table, table_path
 
 
 def _flights(spark, tables_dir):
@@ -121,3 +123,38 @@ def approx_order_quantity_percentiles(spark: SparkSession, tables_dir: str,
     """Approximate quartiles and upper percentiles of total quantity per order."""
     return sketches.percentile_table(od.order_quantities(_details(spark, tables_dir)),
                                      {"qty_q": "qty"}, percentiles)
+
+
+ORDER_COLUMNS = """order_id bigint, customer_id string, employee_id int, order_date timestamp,
+    required_date timestamp, shipped_date timestamp, ship_via int, freight double, ship_name string, ship_city string,
+    ship_country string"""
+LINE_COLUMNS = "order_id bigint, product_id bigint, unit_price double, qty int, discount double"
+
+
+def order_fact_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One typed row per order with its line totals, from the CSV files
+    ``shop_orders.csv`` and ``order_details.csv``.
+
+    Writes to a new run folder: ``facts``, ``rejected/<table>`` (records that do not
+    fit the types, with the reason) and ``unknown_orders`` (lines whose order is missing).
+    ``session.latest_run`` finds the newest complete ``facts``, which no rerun adds rows to."""
+    out = new_run_dir(spark, "order_fact_table", output_dir)
+    tables = []
+    for name, columns in (("shop_orders", ORDER_COLUMNS), ("order_details", LINE_COLUMNS)):
+        typed, rejected = read_typed_csv(spark, table_path(tables_dir, name, "csv"), columns)
+        rejected.write.parquet(f"{out}/rejected/{name}")
+        tables.append(typed)
+    od.lines_of_unknown_orders(*tables).write.parquet(f"{out}/unknown_orders")
+    facts = od.order_facts(*tables)
+    facts.write.parquet(f"{out}/facts")
+    return spark.read.schema(facts.schema).parquet(f"{out}/facts")
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two products are in the same order, and how far that exceeds chance."""
+    return od.products_bought_together(_details(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers who order again, by month of first order and months since."""
+    return od.customer_retention(_orders(spark, tables_dir))

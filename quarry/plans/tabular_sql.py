@@ -86,3 +86,27 @@ SELECT customer_id, CAST(sum(n) AS BIGINT) AS n_orders, count(*) AS n_countries,
        max(ship_country) FILTER (WHERE rk = 1) AS main_country,
        max(n) FILTER (WHERE rk = 1) / sum(n) AS main_share
 FROM r GROUP BY customer_id"""
+
+ORDER_FACT_TABLE_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date AT TIME ZONE 'UTC' AS order_date, o.shipped_date AT TIME ZONE 'UTC' AS shipped_date,
+       o.ship_country, o.freight, coalesce(n_lines, 0) AS n_lines, CAST(coalesce(l.qty, 0) AS BIGINT) AS qty, coalesce(revenue, 0) AS revenue
+FROM {_ORDERS} o LEFT JOIN (
+  SELECT order_id, count(*) AS n_lines, sum(qty) AS qty, sum(unit_price * qty * (1 - discount)) AS revenue
+  FROM order_details GROUP BY order_id) l USING (order_id)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH d AS (SELECT DISTINCT order_id, product_id FROM order_details),
+c AS (SELECT product_id, count(*) AS n FROM d GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+      FROM d a JOIN d b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, n_orders, a.n AS n_a, b.n AS n_b,
+       n_orders * (SELECT count(DISTINCT order_id) FROM d) / (a.n * b.n) AS lift
+FROM p JOIN c a ON a.product_id = product_a JOIN c b ON b.product_id = product_b"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date AT TIME ZONE 'UTC') AS DATE) AS month FROM shop_orders),
+f AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM m),
+n AS (SELECT cohort, count(DISTINCT customer_id) AS n_customers FROM f GROUP BY cohort)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INT) AS months_since, n_customers, count(*) AS n_active,
+       count(*) / n_customers AS share
+FROM f JOIN n USING (cohort) GROUP BY cohort, month, n_customers"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.fields import file_name
 from quarry.functions.text import format_pos_report
 from quarry.operators import sketches
 from quarry.operators import text as ops
 from quarry.session import new_run_dir
+from quarry.sources.corpus import read_lines
 from quarry.sources.sinks import write_key_value
 from quarry.tables import read_table
 
@@ -117,3 +119,11 @@ def approx_distinct_words_per_book(spark: SparkSession, tables_dir: str, rsd: fl
     """Approximate distinct alphanumeric words per book (HyperLogLog++)."""
     tokens = ops.token_rows(_lines(spark, tables_dir), "alnum", ("book",), outer=True)
     return sketches.approx_distinct_per_group(tokens, "book", "token", "n_distinct_approx", rsd)
+
+
+def distinctive_words(spark: SparkSession, books: str, k: int = 10) -> DataFrame:
+    """The words that most set each book apart, from a folder or glob of text
+    files, one per book and named after it.  Empty files count as books."""
+    names = {path.rsplit("/", 1)[-1] for path in spark.read.text(books).inputFiles()}
+    lines = read_lines(spark, books).select(file_name("path").alias("book"), "text")
+    return ops.distinctive_words(lines, len(names), k)

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import file_name
+from quarry.functions.fields import file_name, plain_path
 from quarry.session import ship_by_value
 
 # Codec suffixes expanded by ``expand_corpus``; ``.zip`` archives are expanded
@@ -53,7 +53,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     decodes ``.gz`` and ``.bz2`` by suffix.
     """
     return (spark.read.text(paths)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+            .select(plain_path("_metadata.file_path").alias("path"), F.col("value").alias("text")))
 
 
 def decompress_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -25,6 +25,10 @@ CASES = {
     "customer_order_summary": (tabular.customer_order_summary, tabular_sql.CUSTOMER_ORDER_SUMMARY_SQL),
     "product_sales": (tabular.product_sales, tabular_sql.PRODUCT_SALES_SQL),
     "customer_ship_countries": (tabular.customer_ship_countries, tabular_sql.CUSTOMER_SHIP_COUNTRIES_SQL),
+    "products_bought_together": (tabular.products_bought_together, tabular_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (tabular.customer_retention, tabular_sql.CUSTOMER_RETENTION_SQL),
+    "business_category_cooccurrence": (reviews.business_category_cooccurrence, reviews_sql.BUSINESS_CATEGORY_COOCCURRENCE_SQL),
+    "wide_reviews": (reviews.wide_reviews, reviews_sql.WIDE_REVIEWS_SQL),
     "dropped_review_lines": (reviews.dropped_review_lines, reviews_sql.DROPPED_REVIEW_LINES_SQL),
     "daily_orders_stream": (streams.daily_orders_stream, tabular_sql.DAILY_ORDERS_STREAM_SQL),
     "parse_business_strict": (reviews.parse_business_strict, reviews_sql.PARSE_BUSINESS_STRICT_SQL),
