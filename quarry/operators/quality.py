@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.common import rows_of_keys
 from quarry.sources import caret
 
 
@@ -16,13 +17,15 @@ def _one(source: str, check: str, n_df: DataFrame) -> DataFrame:
 
 
 def _file_checks(source: str, classified: DataFrame, id_col: str) -> list[DataFrame]:
-    """Four checks from two shuffles: one keyed by line text (lines,
-    rejected, repeated lines) and one keyed by id (repeated ids)."""
-    per_line = classified.groupBy("line").agg(
+    """Four checks from two narrow shuffles: one keyed by a 128-bit hash of the
+    line (lines, rejected, repeated lines) and one keyed by id (repeated ids).
+    Texts are compared only where a hash comes more than once."""
+    digest = F.unhex(F.md5(F.col("line").cast("binary"))).alias("digest")
+    per_hash = classified.groupBy(digest).agg(
         F.count(F.lit(1)).alias("c"), F.count_if(F.col("reason").isNotNull()).alias("r"))
-    totals = per_line.agg(
-        F.sum("c").alias("lines"), F.sum("r").alias("rejected"),
-        F.count_if(F.col("c") > 1).alias("repeated_line"))
+    again = rows_of_keys(classified.select(digest, "line"), per_hash.where("c > 1").select("digest"), "digest")
+    repeated = again.groupBy("digest", "line").count().where("count > 1").agg(F.count(F.lit(1)).alias("repeated_line"))
+    totals = per_hash.agg(F.sum("c").alias("lines"), F.sum("r").alias("rejected")).crossJoin(F.broadcast(repeated))  # a row each
     repeated_id = (classified.filter(F.col("reason").isNull())
                    .groupBy(id_col).count().filter(F.col("count") > 1)
                    .agg(F.count(F.lit(1)).alias("n")))

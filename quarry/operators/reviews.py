@@ -56,14 +56,24 @@ def average_rating(reviews: DataFrame, key: str = "business_id") -> DataFrame:
     return reviews.groupBy(key).agg(F.avg("stars").alias("avg_stars"))
 
 
+def highest(averages: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` businesses with the highest ``avg_stars``, ties by id."""
+    return top_k(averages, k, F.desc("avg_stars"), F.asc("business_id"))
+
+
+def lowest(averages: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` businesses with the lowest ``avg_stars``, ties by id."""
+    return top_k(averages, k, F.asc("avg_stars"), F.asc("business_id"))
+
+
 def best_rated(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Highest mean ratings, no minimum review count, ties by id."""
-    return top_k(average_rating(reviews), k, F.desc("avg_stars"), F.asc("business_id"))
+    return highest(average_rating(reviews), k)
 
 
 def worst_rated(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Lowest mean ratings, ties by id."""
-    return top_k(average_rating(reviews), k, F.asc("avg_stars"), F.asc("business_id"))
+    return lowest(average_rating(reviews), k)
 
 
 def top_rated_businesses(reviews: DataFrame, business: DataFrame, k: int = 10) -> DataFrame:

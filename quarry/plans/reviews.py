@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,12 @@ from quarry.operators import quality
 from quarry.operators import reviews as ops
 from quarry.operators import sketches
 from quarry.operators.common import rows_of_keys
-from quarry.session import latest_run, new_run_dir, new_work_dir
+from quarry.session import latest_run, new_run_dir, new_work_dir, stored
 from quarry.sources import caret
 from quarry.sources.sinks import read_lines_back, write_key_value
 from quarry.tables import read_table
 
 
-LOG = logging.getLogger("quarry.reviews")
-
-
 def _biz(spark, tables_dir):
     return read_table(spark, tables_dir, "biz_lines")
 
@@ -43,9 +38,9 @@ def parse_business_strict(spark: SparkSession, tables_dir: str, output_dir: str
     """
     classified = caret.classify_strict(_biz(spark, tables_dir), caret.BUSINESS_FIELDS)
     out = new_run_dir(spark, "parse_business_strict", output_dir)
-    stored = _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
-    stored.groupBy("status").count().write.parquet(f"{out}/counts")
-    return _accepted(stored, caret.BUSINESS_FIELDS)
+    lines = _write_split(spark, classified, out, caret.BUSINESS_FIELDS)
+    lines.groupBy("status").count().write.parquet(f"{out}/counts")
+    return _accepted(lines, caret.BUSINESS_FIELDS)
 
 
 def _write_split(spark, classified, out, names):
@@ -62,8 +57,8 @@ def _write_split(spark, classified, out, names):
     return _stored(spark, out, rows.schema)
 
 
-def _accepted(stored: DataFrame, names) -> DataFrame:
-    return stored.filter(F.col("status") == "accepted").select("line_id", *names)
+def _accepted(lines: DataFrame, names) -> DataFrame:
+    return lines.filter(F.col("status") == "accepted").select("line_id", *names)
 
 
 def _stored(spark, out, schema=None):
@@ -177,16 +172,22 @@ def top_zip_codes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return ops.top_zip_codes(caret.parse_business(_biz(spark, tables_dir), "strict"), k)
 
 
-def _report_dropped(spark, tables_dir) -> None:
-    dropped = {r.reason: r["count"] for r in dropped_review_lines(spark, tables_dir).collect()}
-    LOG.info("review lines dropped by the strict parse: %d (%s)", sum(dropped.values()), dropped)
+def _strict_averages(spark, tables_dir, purpose, output_dir) -> DataFrame:
+    """Mean stars per business from one scan, which also counts the lines that
+    the strict parse drops: they are written by ``reason`` as ``dropped`` to a new run folder."""
+    classified = caret.classify_reviews(read_table(spark, tables_dir, "review_lines"), "strict")
+    business = F.when(F.col("reason").isNull(), F.col("business_id"))
+    sums = stored(classified.groupBy("reason", business.alias("business_id")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.avg("stars").alias("avg_stars")), purpose)
+    dropped = sums.where("reason is not null").select("reason", "n_lines")
+    dropped.write.parquet(f"{new_run_dir(spark, purpose, output_dir)}/dropped")
+    return sums.where("reason is null").select("business_id", "avg_stars")
 
 
-def best_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Highest mean ratings over strictly parsed reviews; logs how many lines
-    were dropped and why."""
-    _report_dropped(spark, tables_dir)
-    return ops.best_rated(_reviews(spark, tables_dir, "strict"), k)
+def best_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10, output_dir: str | None = None) -> DataFrame:
+    """Highest mean ratings over strictly parsed reviews; the number of dropped
+    lines by reason is written as ``dropped``."""
+    return ops.highest(_strict_averages(spark, tables_dir, "best_rated_businesses", output_dir), k)
 
 
 def dropped_review_lines(spark: SparkSession, tables_dir: str, dialect: str = "strict") -> DataFrame:
@@ -195,10 +196,9 @@ def dropped_review_lines(spark: SparkSession, tables_dir: str, dialect: str = "s
     return classified.filter(F.col("reason").isNotNull()).groupBy("reason").count()
 
 
-def worst_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Lowest mean ratings over strictly parsed reviews; logs dropped lines."""
-    _report_dropped(spark, tables_dir)
-    return ops.worst_rated(_reviews(spark, tables_dir, "strict"), k)
+def worst_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10, output_dir: str | None = None) -> DataFrame:
+    """Lowest mean ratings over strictly parsed reviews; ``dropped`` as in ``best_rated_businesses``."""
+    return ops.lowest(_strict_averages(spark, tables_dir, "worst_rated_businesses", output_dir), k)
 
 
 def top_rated_business_details(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

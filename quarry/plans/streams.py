@@ -1,7 +1,8 @@
 """Streaming jobs run to completion over the tables present now.
 
 Each job keeps its progress and state under ``<work_dir>/checkpoint`` and
-its keyed result under ``<work_dir>/table``.  Calling a job again with the
+its keyed result under ``<work_dir>/table``, with a snapshot of one row per key
+in ``<work_dir>/table-snapshots`` after each run.  Calling a job again with the
 same ``work_dir`` resumes: files already processed are skipped, new files
 are added, and nothing is counted twice.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import text as text_ops
 from quarry.session import new_work_dir
 from quarry.streaming import jobs
-from quarry.streaming.keyed_table import read_current
+from quarry.streaming.keyed_table import compact
 from quarry.streaming.sources import file_stream
 from quarry.tables import read_table, table_path
 
@@ -30,7 +31,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
     lines = file_stream(spark, _source(tables_dir, "book_lines", source_path), max_files_per_trigger)
     q = jobs.run_upserts(jobs.word_counts(lines), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return read_current(spark, f"{work}/table", ["word"]).select("word", "n")
+    return compact(spark, f"{work}/table", ["word"]).select("word", "n")
 
 
 def sentiment_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -41,7 +42,7 @@ def sentiment_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
     lines = file_stream(spark, _source(tables_dir, "book_lines", source_path), max_files_per_trigger)
     q = jobs.run_upserts(jobs.sentiment_counts(lines, lexicon), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    current = read_current(spark, f"{work}/table", ["polarity"])
+    current = compact(spark, f"{work}/table", ["polarity"])
     sums = current.agg(
         F.coalesce(F.sum(F.when(F.col("polarity") == "pos", F.col("n"))), F.lit(0)).cast("long").alias("pos"),
         F.coalesce(F.sum(F.when(F.col("polarity") == "neg", F.col("n"))), F.lit(0)).cast("long").alias("neg"))
@@ -65,7 +66,7 @@ def business_rating_stream(spark: SparkSession, tables_dir: str, work_dir: str |
         jobs.run_append(rejected, f"{work}/quarantine", f"{work}/quarantine_checkpoint"),
     ]
     jobs.await_all(queries)
-    current = read_current(spark, f"{work}/table", ["business_id"])
+    current = compact(spark, f"{work}/table", ["business_id"])
     return current.select("business_id", "n_reviews",
                           (F.col("sum_stars") / F.col("n_reviews")).alias("avg_stars"))
 
@@ -78,4 +79,4 @@ def daily_orders_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     orders = file_stream(spark, _source(tables_dir, "shop_orders", source_path), max_files_per_trigger)
     q = jobs.run_upserts(jobs.daily_orders(orders), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return read_current(spark, f"{work}/table", ["day"]).select("day", "n_orders")
+    return compact(spark, f"{work}/table", ["day"]).select("day", "n_orders")

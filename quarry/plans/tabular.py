@@ -62,15 +62,15 @@ def order_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_orders_by_quantity(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The top orders computed twice, as SQL over a view and as DataFrame
-    calls; the two forms must return the same rows (at most ``k``, compared
-    on the driver), otherwise the job fails."""
+    calls, each once; the two forms must return the same rows in the same order (at most ``k``,
+    compared on the driver), otherwise the job fails."""
     details = _details(spark, tables_dir)
     frame = od.top_orders(details, k)
-    by_sql = sql_query(spark, od.TOP_ORDERS_SQL.format(details="{details}", k=int(k)), details=details)
-    a, b = sorted(map(tuple, frame.collect())), sorted(map(tuple, by_sql.collect()))
-    if a != b:
-        raise AssertionError(f"SQL and DataFrame forms disagree: {a} != {b}")
-    return frame
+    rows = frame.collect()
+    by_sql = sql_query(spark, od.TOP_ORDERS_SQL.format(details="{details}", k=int(k)), details=details).collect()
+    if rows != by_sql:
+        raise AssertionError(f"SQL and DataFrame forms disagree: {rows} != {by_sql}")
+    return spark.createDataFrame(rows, frame.schema)
 
 
 def top_customers_by_quantity(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -87,7 +87,7 @@ def test_caret_files_parse_like_the_line_table(spark, sf0001, scratch):
 def test_strict_rating_parse_fails_the_job_on_bad_input(spark):
     import pytest
 
-    df = spark.createDataFrame([("4.0",), ("x",)], "s string")
-    assert [r[0] for r in df.limit(1).select(parse_rating("s", lenient=False)).collect()] == [4.0]
+    good, df = (spark.createDataFrame(rows, "s string") for rows in ([("4.0",)], [("4.0",), ("x",)]))
+    assert [r[0] for r in good.select(parse_rating("s", lenient=False)).collect()] == [4.0]
     with pytest.raises(Exception):
         df.select(parse_rating("s", lenient=False)).collect()

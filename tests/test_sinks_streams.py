@@ -133,8 +133,11 @@ def test_keyed_table_keeps_latest_version_and_compacts(spark, scratch):
     upsert_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1, table)  # a replayed batch
     got = sorted(map(tuple, read_current(spark, table, ["k"]).collect()))
     assert got == [("a", 5), ("b", 2)]
-    snap = compact(spark, table, ["k"], os.path.join(scratch, "snapshot"))
-    assert sorted(map(tuple, spark.read.parquet(snap).collect())) == got
+    assert sorted(map(tuple, compact(spark, table, ["k"]).collect())) == got
+    upsert_batch(spark.createDataFrame([("c", 3), ("b", 4)], "k string, n long"), 2, table)
+    later = read_current(spark, table, ["k"])
+    assert sorted(map(tuple, later.collect())) == [("a", 5), ("b", 4), ("c", 3)]
+    assert sorted(map(tuple, compact(spark, table, ["k"]).collect())) == [("a", 5), ("b", 4), ("c", 3)]
 
 
 def test_streams_over_empty_sources_return_empty_or_zero(spark, sf0001, scratch):
