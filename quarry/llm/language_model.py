@@ -20,6 +20,7 @@ blocks that have the word.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -28,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import fold, for_blocks, lower_ascii, of_block
+from quarry.llm.common import fold, for_blocks, of_block
 from quarry.session import stored
 from quarry.tables import read_table
 
@@ -46,25 +47,22 @@ BLOCK_CHARS = 30_000_000
 RARE, ENDS, FIRST = 0, 1, 2
 
 
-def plain(text: Column) -> Column:
-    """``text`` with A-Z in lower case and a space for every ASCII white space;
-    null becomes empty."""
-    return F.regexp_replace(lower_ascii(text), r"[\t\n\x0b\f\r]", " ")
+#: A-Z to lower case, in UTF-8.
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def words_of(text: Column) -> Column:
-    """The words of a ``plain`` text and one end."""
-    return F.concat(F.array_remove(F.split(text, " "), ""), F.array(F.lit(END)))
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a text in UTF-8, between ASCII white space, and one end."""
+    return [*text.translate(_LOWER).split(), END.encode()]
 
 
 def in_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` stored as ``doc_id``, ``text`` (made ``plain`` once for all later
-    passes) and ``learn``, dealt into blocks of documents that lie together, of
+    """``docs`` stored as ``doc_id``, ``text`` (in UTF-8) and ``learn``, dealt into blocks of documents that lie together, of
     about 30 million characters."""
     size = docs.agg(F.avg(F.length(text_col))).first()[0] or 0
     row = F.monotonically_increasing_id()
     return stored(docs.select(
-        F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), plain(F.col(text_col)).alias("text"),
+        F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
         (F.shiftleft(F.shiftright(row, 33), 24)
          + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1))))).alias("block")),
         "blocks", compression="zstd")
@@ -72,8 +70,29 @@ def in_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
 
 def words_in_blocks(blocks: DataFrame) -> DataFrame:
     """The distinct words of each block, with their count ``n`` in its texts to learn from."""
-    return stored(blocks.select("block", F.col("learn").cast("long").alias("one"), F.explode(words_of(F.col("text"))).alias("word"))
-                  .groupBy("block", "word").agg(F.sum("one").alias("n")), "block-words", compression="zstd")
+
+    def listed(number: int, counts: tuple[Counter, Counter]) -> pd.DataFrame:
+        held_out, learned = counts
+        others = [w for w in held_out if w not in learned]
+        words = [*learned, *others]
+        return pd.DataFrame({"block": number, "word": [w.decode() for w in words],
+                             "n": np.concatenate([np.array([*learned.values()], dtype=np.int64), np.zeros(len(others), dtype=np.int64)])})
+
+    def count(batches):
+        last, counts = None, (Counter(), Counter())
+        for number, part in _by_block(batches):
+            if number != last and last is not None:
+                yield listed(last, counts)
+                counts = Counter(), Counter()
+            last = number
+            for learn, text in zip(part["learn"], part["text"]):
+                counts[bool(learn)].update(words_of(text))
+        if last is not None:
+            yield listed(last, counts)
+
+    # Where several tasks share a block, each has counted its own part.
+    return stored(blocks.select("block", "learn", "text").mapInPandas(count, "block long, word string, n long")
+                  .groupBy("block", "word").agg(F.sum("n").alias("n")), "block-words", compression="zstd")
 
 
 def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -141,7 +160,7 @@ def encoded(blocks: DataFrame, words: str) -> DataFrame:
                 last, place = number, {w.encode(): i for i, w in enumerate(listed, 1)}
             yield pd.DataFrame({
                 "doc_id": part["doc_id"].array, "block": number, "learn": part["learn"].array,
-                "codes": [np.array([place.get(w, 0) for w in (*_split(t), END.encode())], dtype="<i4").tobytes() for t in part["text"]]})
+                "codes": [np.array([place.get(w, 0) for w in words_of(t)], dtype="<i4").tobytes() for t in part["text"]]})
 
     kind = dict(blocks.dtypes)["doc_id"]
     return stored(blocks.mapInPandas(encode, f"doc_id {kind}, block long, learn boolean, codes binary"), "codes", compression="zstd")
@@ -198,7 +217,15 @@ class WordClasses:
 
 
 def _numbers(row, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(getattr(row, n), dtype="<i4").astype(np.int64) for n in names]
+    return [np.frombuffer(getattr(row, n), dtype="<i4") for n in names]
+
+
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``keys``, sorted, and the sum of ``times`` of each."""
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(times, first).astype("<i4") if len(first) else times
 
 
 def class_bigrams(bigrams: DataFrame, state: WordClasses) -> np.ndarray:
@@ -242,13 +269,11 @@ def move_words(bigrams: DataFrame, state: WordClasses, pairs: np.ndarray, groups
                 codes = codes[np.argsort(ids[codes] // 2 % groups, kind="stable")]
                 place = np.zeros(len(ids), dtype=np.int64)
                 place[codes] = np.arange(len(codes))
-                keys, weights = [], []
-                for word, other, side in ((own, before, 0), (before, own, count)):
-                    use = free[word] & (classes[other] < count)
-                    keys.append(place[word[use]] * (2 * count) + classes[other[use]] + side)
-                    weights.append(times[use])
-                found, which = np.unique(np.concatenate(keys), return_inverse=True)
-                total = np.bincount(which, np.concatenate(weights), len(found)).astype("<i4")
+                sums = []
+                for word, other, side in ((own, before, 0), (before, own, count)):  # one after the other, to save memory
+                    use = np.flatnonzero(free[word] & (classes[other] < count))
+                    sums.append(_summed(place[word[use]] * (2 * count) + classes[other[use]] + side, times[use]))
+                found, total = _summed(*map(np.concatenate, zip(*sums)))
                 group = ids[codes] // 2 % groups
                 begins = np.flatnonzero(np.diff(group, prepend=-1))
                 ends = np.append(begins[1:], len(codes))
@@ -360,7 +385,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     codes = encoded(rows, words)
     bigrams = block_bigrams(codes)
     numbers = bigrams.select("block").distinct()
-    state, seen = word_classes(counts, words, bigrams, max(1, numbers.count()), classes, frequent)
+    state, seen = word_classes(counts, words, bigrams, max(1, 2 * numbers.count()), classes, frequent)
     count = state.count
 
     def class_sizes(batches):
@@ -402,11 +427,6 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         "perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
-def _split(text: str) -> list[bytes]:
-    """The words of a ``plain`` text, as ``words_of`` finds them, in UTF-8."""
-    return text.encode().split()
-
-
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -78,3 +78,9 @@ def test_a_small_language_without_frequent_words_gets_classes(spark):
     rows = score_texts(docs, F.col("doc_id") % 10 != 0, classes=6, frequent=10).where("doc_id >= 300 and doc_id % 10 = 0").collect()
     # One of twenty words is right each time, if the model knows which kind comes next.
     assert rows and all(r.perplexity < 25 for r in rows)
+
+
+def test_one_repeated_word_more_than_the_frequent_ones_in_a_single_text(spark):
+    docs = spark.createDataFrame([(1, "a a b b c c d")], "doc_id long, text string")
+    row = score_texts(docs, F.lit(True), classes=2, frequent=2).first()
+    assert (row.n_tokens, row.n_known) == (8, 8) and math.isfinite(row.score)
