@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import fold, for_blocks, of_block
-from quarry.session import stored
+from quarry.session import new_work_dir, stored
 from quarry.tables import read_table
 
 #: Stands for the end of a text; it holds white space, so it is no word.
@@ -166,9 +166,27 @@ def encoded(blocks: DataFrame, words: str) -> DataFrame:
     return stored(blocks.mapInPandas(encode, f"doc_id {kind}, block long, learn boolean, codes binary"), "codes", compression="zstd")
 
 
-def block_bigrams(codes: DataFrame) -> DataFrame:
-    """How often (``times``) each code comes after another (``before``, ``own``)
-    in the texts to learn from, in a row or more for each block."""
+@dataclass
+class Bigrams:
+    """How often each code comes after another in the texts to learn from.  Each
+    of ``blocks`` has a folder of its own below ``path``, so a task holds the bigrams of one block at a time."""
+
+    path: str
+    blocks: DataFrame
+
+    def read(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks with the codes ``before`` and ``own``, and how many ``times`` they meet."""
+        for batch in batches:
+            for number in batch["block"].tolist():
+                for row in of_block(self.path, number, ["before", "own", "times"]).itertuples(index=False):
+                    yield number, *(np.frombuffer(column, dtype="<i4") for column in row)
+
+    def __getstate__(self) -> dict:
+        return {"path": self.path}
+
+
+def block_bigrams(codes: DataFrame) -> Bigrams:
+    """Count the bigrams of each block."""
 
     def count(number: int, keys: list[np.ndarray]) -> pd.DataFrame:
         pairs, times = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *keys]), return_counts=True)
@@ -188,8 +206,11 @@ def block_bigrams(codes: DataFrame) -> DataFrame:
         if last is not None:
             yield count(last, keys)
 
-    return stored(codes.select("block", "learn", "codes").mapInPandas(
-        pair, "block long, before binary, own binary, times binary"), "bigrams", compression="zstd")
+    path = new_work_dir(codes.sparkSession, "bigrams")
+    codes.select("block", "learn", "codes").mapInPandas(pair, "block long, before binary, own binary, times binary").write.option(
+        "compression", "zstd").partitionBy("block").parquet(path)
+    numbers = stored(codes.select("block").distinct(), "block-numbers")
+    return Bigrams(path, numbers.repartition(min(10_000, max(1, numbers.count())), "block"))
 
 
 @dataclass
@@ -216,10 +237,6 @@ class WordClasses:
         return ids, n, classes
 
 
-def _numbers(row, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(getattr(row, n), dtype="<i4") for n in names]
-
-
 def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ``keys``, sorted, and the sum of ``times`` of each."""
     order = np.argsort(keys)
@@ -228,27 +245,25 @@ def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(times, first).astype("<i4") if len(first) else times
 
 
-def class_bigrams(bigrams: DataFrame, state: WordClasses) -> np.ndarray:
+def class_bigrams(bigrams: Bigrams, state: WordClasses) -> np.ndarray:
     """How often each class comes before another; words without a class yet do not count."""
     size = state.count + 1
 
     def count(batches):
         seen = np.zeros(size * size)
-        for batch in batches:
-            for row in batch.itertuples():
-                before, own, times = _numbers(row, "before", "own", "times")
-                classes = state.of(row.block)[2]
-                seen += np.bincount(classes[before] * size + classes[own], times, size * size)
+        for number, before, own, times in bigrams.read(batches):
+            classes = state.of(number)[2]
+            seen += np.bincount(classes[before] * size + classes[own], times, size * size)
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"pair": found, "n": seen[found].astype(np.int64)})
 
-    found = bigrams.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = bigrams.blocks.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros((size, size))
     pairs.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
     return pairs[:-1, :-1]
 
 
-def move_words(bigrams: DataFrame, state: WordClasses, pairs: np.ndarray, groups: int, half: int | None) -> str:
+def move_words(bigrams: Bigrams, state: WordClasses, pairs: np.ndarray, groups: int, half: int | None) -> str:
     """Let repeated words (those with even or odd ids, or all) join the classes
     that suit their neighbours best; the folder of those that moved."""
     count = state.count
@@ -258,31 +273,29 @@ def move_words(bigrams: DataFrame, state: WordClasses, pairs: np.ndarray, groups
     suits = np.concatenate([favour[:, FIRST:], favour[FIRST:].T])
 
     def meet(batches):
-        for batch in batches:
-            for row in batch.itertuples():
-                before, own, times = _numbers(row, "before", "own", "times")
-                ids, n, classes = state.of(row.block)
-                free = (n > 1) & (classes != ENDS)
-                if half is not None:
-                    free &= ids % 2 == half
-                codes = np.flatnonzero(free)
-                codes = codes[np.argsort(ids[codes] // 2 % groups, kind="stable")]
-                place = np.zeros(len(ids), dtype=np.int64)
-                place[codes] = np.arange(len(codes))
-                sums = []
-                for word, other, side in ((own, before, 0), (before, own, count)):  # one after the other, to save memory
-                    use = np.flatnonzero(free[word] & (classes[other] < count))
-                    sums.append(_summed(place[word[use]] * (2 * count) + classes[other[use]] + side, times[use]))
-                found, total = _summed(*map(np.concatenate, zip(*sums)))
-                group = ids[codes] // 2 % groups
-                begins = np.flatnonzero(np.diff(group, prepend=-1))
-                ends = np.append(begins[1:], len(codes))
-                cuts = np.searchsorted(found, np.append(begins, len(codes)) * (2 * count))
-                yield pd.DataFrame([
-                    (int(group[a]), row.block, ids[codes[a:b]].tobytes(), codes[a:b].astype("<i4").tobytes(),
-                     classes[codes[a:b]].astype("<i4").tobytes(), (found[c:d] - a * 2 * count).tobytes(), total[c:d].tobytes())
-                    for a, b, c, d in zip(begins, ends, cuts, cuts[1:])],
-                    columns=["group", "block", "ids", "codes", "classes", "met", "times"])
+        for number, before, own, times in bigrams.read(batches):
+            ids, n, classes = state.of(number)
+            free = (n > 1) & (classes != ENDS)
+            if half is not None:
+                free &= ids % 2 == half
+            codes = np.flatnonzero(free)
+            codes = codes[np.argsort(ids[codes] // 2 % groups, kind="stable")]
+            place = np.zeros(len(ids), dtype=np.int64)
+            place[codes] = np.arange(len(codes))
+            sums = []
+            for word, other, side in ((own, before, 0), (before, own, count)):  # one after the other, to save memory
+                use = np.flatnonzero(free[word] & (classes[other] < count))
+                sums.append(_summed(place[word[use]] * (2 * count) + classes[other[use]] + side, times[use]))
+            found, total = _summed(*map(np.concatenate, zip(*sums)))
+            group = ids[codes] // 2 % groups
+            begins = np.flatnonzero(np.diff(group, prepend=-1))
+            ends = np.append(begins[1:], len(codes))
+            cuts = np.searchsorted(found, np.append(begins, len(codes)) * (2 * count))
+            yield pd.DataFrame([
+                (int(group[a]), number, ids[codes[a:b]].tobytes(), codes[a:b].astype("<i4").tobytes(),
+                 classes[codes[a:b]].astype("<i4").tobytes(), (found[c:d] - a * 2 * count).tobytes(), total[c:d].tobytes())
+                for a, b, c, d in zip(begins, ends, cuts, cuts[1:])],
+                columns=["group", "block", "ids", "codes", "classes", "met", "times"])
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
         ids = [np.frombuffer(x, dtype=np.int64) for x in group["ids"]]
@@ -304,7 +317,7 @@ def move_words(bigrams: DataFrame, state: WordClasses, pairs: np.ndarray, groups
         moved = chosen[which] != classes
         return pd.DataFrame({"block": np.repeat(group["block"].to_numpy(), sizes)[moved], "code": codes[moved], "class": chosen[which][moved]})
 
-    met = bigrams.mapInPandas(meet, "group long, block long, ids binary, codes binary, classes binary, met binary, times binary")
+    met = bigrams.blocks.mapInPandas(meet, "group long, block long, ids binary, codes binary, classes binary, met binary, times binary")
     return for_blocks(met.groupBy("group").applyInPandas(choose, "block long, code int, class int"), "moved-words")
 
 
@@ -314,7 +327,7 @@ def _likelihood(pairs: np.ndarray) -> float:
     return (f(pairs) - f(pairs.sum(axis=0)) - f(pairs.sum(axis=1))) / max(1.0, pairs.sum())
 
 
-def word_classes(counts: DataFrame, words: str, bigrams: DataFrame, groups: int, classes: int | None = None,
+def word_classes(counts: DataFrame, words: str, bigrams: Bigrams, groups: int, classes: int | None = None,
                  frequent: int | None = None) -> tuple[WordClasses, np.ndarray]:
     """The classes of all words, and how often each class comes before another.
     Only the bigrams among the ``frequent`` most frequent words come to the
@@ -329,20 +342,18 @@ def word_classes(counts: DataFrame, words: str, bigrams: DataFrame, groups: int,
 
     def frequent_bigrams(batches):
         seen = np.zeros(len(top) ** 2, dtype=np.int64)
-        for batch in batches:
-            for row in batch.itertuples():
-                before, own, times = _numbers(row, "before", "own", "times")
-                ids = np.concatenate([[-1], np.sort(of_block(words, row.block, ["id"])["id"].to_numpy(dtype=np.int64))])
-                place = np.full(len(ids), -1)
-                _, at, which = np.intersect1d(ids, sorted_ids, return_indices=True)
-                place[at] = by_id[which]
-                known = (place[before] >= 0) & (place[own] >= 0)
-                np.add.at(seen, place[before[known]] * len(top) + place[own[known]], times[known])
+        for number, before, own, times in bigrams.read(batches):
+            ids = np.concatenate([[-1], np.sort(of_block(words, number, ["id"])["id"].to_numpy(dtype=np.int64))])
+            place = np.full(len(ids), -1)
+            _, at, which = np.intersect1d(ids, sorted_ids, return_indices=True)
+            place[at] = by_id[which]
+            known = (place[before] >= 0) & (place[own] >= 0)
+            np.add.at(seen, place[before[known]] * len(top) + place[own[known]], times[known])
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"pair": found, "n": seen[found]})
 
     matrix = np.zeros((len(top), len(top)))
-    found = bigrams.mapInPandas(frequent_bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = bigrams.blocks.mapInPandas(frequent_bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     matrix.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
     start = exchange(matrix, classes) if top else []
     fixed = {i: int(c) + FIRST for i, c in zip(top, start)} | {r.id: ENDS for r in counts.where(F.col("word") == END).collect()}
@@ -384,7 +395,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         "block", "word", "id", "n", (F.col("home") == F.col("block")).alias("home")), "block-vocabulary")
     codes = encoded(rows, words)
     bigrams = block_bigrams(codes)
-    numbers = bigrams.select("block").distinct()
+    numbers = bigrams.blocks
     state, seen = word_classes(counts, words, bigrams, max(1, 2 * numbers.count()), classes, frequent)
     count = state.count
 
