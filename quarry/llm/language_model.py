@@ -43,6 +43,8 @@ FREQUENT = 1000
 #: Exchange ends when all words had their turn and a token's log likelihood grew by less.
 LEAST_GAIN = 0.01
 BLOCK_CHARS = 30_000_000
+#: Counts of words by neighbouring class that a task holds at once.
+CELLS = 10_000_000
 #: Classes 0 and 1 are fixed: words seen once or never, and ends of texts.
 RARE, ENDS, FIRST = 0, 1, 2
 
@@ -237,12 +239,29 @@ class WordClasses:
         return ids, n, classes
 
 
-def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different ``keys``, sorted, and the sum of ``times`` of each."""
-    order = np.argsort(keys)
-    keys, times = keys[order], times[order]
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[first], np.add.reduceat(times, first).astype("<i4") if len(first) else times
+def _met_classes(place: np.ndarray, classes: np.ndarray, free: np.ndarray, before: np.ndarray, own: np.ndarray,
+                 times: np.ndarray, words: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each of the ``free`` codes, by its ``place`` among ``words``,
+    has a class before it (numbers up to ``count``) or after it (from there on).
+    Keys are ``place * 2 * count`` plus that number, in order."""
+    width = 2 * count
+    step = max(1, CELLS // width)
+    sides = []
+    for word, other, side in ((own, before, 0), (before, own, count)):
+        use = free[word] & (classes[other] < count)
+        sides.append((place[word[use]], (classes[other[use]] + side).astype(np.int32), times[use]))
+    found, totals = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int32)]
+    for at in range(0, words, step):
+        cells = np.zeros(min(step, words - at) * width, dtype=np.int32)
+        for word, kind, n in sides:
+            if words > step:
+                here = (word >= at) & (word < at + step)
+                word, kind, n = word[here], kind[here], n[here]
+            np.add.at(cells, (word - at) * width + kind, n)
+        some = np.flatnonzero(cells)
+        found.append(some + at * width)
+        totals.append(cells[some])
+    return np.concatenate(found), np.concatenate(totals)
 
 
 def class_bigrams(bigrams: Bigrams, state: WordClasses) -> np.ndarray:
@@ -282,18 +301,14 @@ def move_words(bigrams: Bigrams, state: WordClasses, pairs: np.ndarray, groups:
             codes = codes[np.argsort(ids[codes] // 2 % groups, kind="stable")]
             place = np.zeros(len(ids), dtype=np.int64)
             place[codes] = np.arange(len(codes))
-            sums = []
-            for word, other, side in ((own, before, 0), (before, own, count)):  # one after the other, to save memory
-                use = np.flatnonzero(free[word] & (classes[other] < count))
-                sums.append(_summed(place[word[use]] * (2 * count) + classes[other[use]] + side, times[use]))
-            found, total = _summed(*map(np.concatenate, zip(*sums)))
+            found, total = _met_classes(place, classes, free, before, own, times, len(codes), count)
             group = ids[codes] // 2 % groups
             begins = np.flatnonzero(np.diff(group, prepend=-1))
             ends = np.append(begins[1:], len(codes))
             cuts = np.searchsorted(found, np.append(begins, len(codes)) * (2 * count))
             yield pd.DataFrame([
                 (int(group[a]), number, ids[codes[a:b]].tobytes(), codes[a:b].astype("<i4").tobytes(),
-                 classes[codes[a:b]].astype("<i4").tobytes(), (found[c:d] - a * 2 * count).tobytes(), total[c:d].tobytes())
+                 classes[codes[a:b]].astype("<i4").tobytes(), (found[c:d] - a * 2 * count).astype("<i4").tobytes(), total[c:d].tobytes())
                 for a, b, c, d in zip(begins, ends, cuts, cuts[1:])],
                 columns=["group", "block", "ids", "codes", "classes", "met", "times"])
 
@@ -302,14 +317,15 @@ def move_words(bigrams: Bigrams, state: WordClasses, pairs: np.ndarray, groups:
         words, which = np.unique(np.concatenate(ids), return_inverse=True)
         sizes = np.array([*map(len, ids)])
         codes, classes, times = (np.concatenate([np.frombuffer(x, dtype="<i4") for x in group[c]]) for c in ("codes", "classes", "times"))
-        met = np.concatenate([np.frombuffer(x, dtype=np.int64) + 2 * count * at
+        met = np.concatenate([np.frombuffer(x, dtype="<i4") + np.int64(2 * count * at)
                               for x, at in zip(group["met"], np.cumsum(sizes) - sizes)])
         word, met = which[met // (2 * count)], met % (2 * count)
-        order = np.argsort(word, kind="stable")
-        word, met, times = word[order], met[order], times[order]
+        if len(words) > 20_000:
+            order = np.argsort(word, kind="stable")
+            word, met, times = word[order], met[order], times[order]
         chosen = np.zeros(len(words), dtype=np.int64)
         for at in range(0, len(words), 20_000):
-            some = slice(*np.searchsorted(word, [at, at + 20_000]))
+            some = slice(*np.searchsorted(word, [at, at + 20_000])) if len(words) > 20_000 else slice(None)
             n = min(20_000, len(words) - at)
             seen = np.bincount((word[some] - at) * (2 * count) + met[some], times[some], n * 2 * count).reshape(n, -1)
             # Where no neighbour has a class yet, words are spread over all.
