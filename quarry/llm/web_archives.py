@@ -220,7 +220,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     origin = found.where("type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("origin_id"), F.col("payload_bytes").alias("origin_bytes"),
         F.col("payload_digest").alias("origin_digest"))
-    return found.join(origin, "refers_to", "left").select(
+    columns = ["page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type")]
+    # Only revisits refer to a record; without one, all responses would meet in one task of the join.
+    own = found.where("refers_to is null").select(*columns, F.lit(None).cast("long").alias("refers_to"), "complete")
+    again = found.where("refers_to is not null").join(origin, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "origin_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "origin_digest").alias("payload_digest"), F.col("type").alias("record_type"),
         F.col("origin_id").alias("refers_to"), "complete")
+    return own.unionByName(again)
