@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.llm import language_model
 from quarry.llm.language_model import document_scores, exchange, score_texts
 from quarry.tables import read_table
 
@@ -84,3 +85,47 @@ def test_one_repeated_word_more_than_the_frequent_ones_in_a_single_text(spark):
     docs = spark.createDataFrame([(1, "a a b b c c d")], "doc_id long, text string")
     row = score_texts(docs, F.lit(True), classes=2, frequent=2).first()
     assert (row.n_tokens, row.n_known) == (8, 8) and math.isfinite(row.score)
+
+
+def test_score_against_a_plain_class_bigram_model(spark, monkeypatch):
+    """Made-up texts; only the classes of words are taken from the model."""
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", 2_000)
+    models, learn_classes = [], language_model.word_classes
+
+    def kept(*args):
+        models.append(learn_classes(*args))
+        return models[-1]
+
+    monkeypatch.setattr(language_model, "word_classes", kept)
+    rng = random.Random(11)
+    docs = [(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(40)))) for i in range(200)]
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 4 != 0, classes=5, frequent=12).collect()
+
+    state, class_of = models[0][0], {}
+    listed = spark.read.parquet(state.words).orderBy("block", "id").collect()
+    assert len({r.block for r in listed}) > 1
+    for block in {r.block for r in listed}:
+        words = [r.word for r in listed if r.block == block]
+        for word, kind in zip(words, state.of(block)[2][1:].tolist()):
+            assert class_of.setdefault(word, kind) == kind
+    assert len(set(class_of.values())) == state.count
+
+    split = lambda text: [*text.split(), "\n"]
+    train = [split(t) for i, t in docs if i % 4]
+    n = Counter(w for words in train for w in words)
+    kind = lambda word: class_of.get(word, 0)
+    pairs = Counter((kind(a), kind(b)) for words in train for a, b in zip(["\n", *words], words))
+    members, size = Counter(class_of.values()), Counter()
+    for word, times in n.items():
+        size[kind(word)] += times
+
+    def chance(before, word):
+        own = kind(word)
+        share = (size[own] + 0.1) / (n.total() + 0.1 * state.count)
+        step = (pairs[kind(before), own] + 5 * share) / (size[kind(before)] + 5)
+        return step * (n[word] + 0.1) / (size[own] + 0.1 * (members[own] + (own == 0)))
+
+    texts = dict(docs)
+    for r in rows:
+        words = split(texts[r.doc_id])
+        assert abs(r.score - sum(math.log10(chance(a, b)) for a, b in zip(["\n", *words], words))) < 1e-6
