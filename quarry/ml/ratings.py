@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from quarry.operators.common import bounded_broadcast, row_numbers
 from quarry.session import stored
 
-#: The most users or businesses whose numbers are sent to all tasks; more are joined by a shuffle.
-BROADCAST = 1_000_000
+#: The most users or businesses whose numbers are sent to all tasks; more are joined by a shuffle.  Every search step sends
+#: them again through the driver, so the limit keeps all steps together well below its memory.
+BROADCAST = 50_000
 #: Regularization of a model that predicts: for its offsets, and the strengths to choose from for its factors.
 PENALTY = 20.0
 REG_PARAMS = (0.1, 0.5, 2.0)
@@ -34,6 +35,11 @@ REG_PARAMS = (0.1, 0.5, 2.0)
 BLOCK = 20_000
 
 
+def _to_join(table: DataFrame) -> DataFrame:
+    """``table`` of users or businesses, marked for a broadcast join if it is small and for a shuffle join otherwise."""
+    return F.broadcast(table) if table.limit(BROADCAST + 1).count() <= BROADCAST else table.hint("merge")
+
+
 @dataclass
 class Ratings:
     """``users`` (``user_id``, ``user``), ``businesses`` (``business_id``,
@@ -50,7 +56,7 @@ def number_ratings(reviews: DataFrame) -> Ratings:
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total")), "rating-sums")
     users, businesses = (stored(row_numbers(sums.select(f"{side}_id").distinct(), side), side)
                          for side in ("user", "business"))
-    pairs = sums.join(users, "user_id").join(businesses, "business_id").select("user", "business", "n", "total")
+    pairs = sums.join(_to_join(users), "user_id").join(_to_join(businesses), "business_id").select("user", "business", "n", "total")
     return Ratings(users, businesses, stored(pairs, "rating-pairs"))
 
 
@@ -80,23 +86,25 @@ def rating_offsets(pairs: DataFrame, penalty: float = 5.0, tolerance: float = 1e
     mean = (sums[0] or 0.0) / (sums[1] or 1)
     users = stored(pairs.groupBy("user").agg((F.sum("n") + penalty).alias("weight"),
                                              F.sum(F.col("total") - mean * F.col("n")).alias("excess")), "user-sums")
-    links = stored(pairs.join(users.select("user", "weight"), "user").select("user", "business", "n", "weight"), "weighted-pairs")
+    links = stored(pairs.join(_to_join(users.select("user", "weight")), "user").select("user", "business", "n", "weight"), "weighted-pairs")
 
-    many_users, many_businesses = users.count() > BROADCAST, pairs.select("business").distinct().count() > BROADCAST
+    # The tables to join differ in every step, but not in size.
+    user_join, business_join = ("merge" if n > BROADCAST else "broadcast"
+                                for n in (users.count(), pairs.select("business").distinct().count()))
 
     def through_users(per_user: DataFrame) -> DataFrame:
         """What each business gets from the ``share`` of its users."""
-        return links.join(per_user if many_users else F.broadcast(per_user), "user").groupBy("business").agg(F.sum(F.col("n") * F.col("share")).alias("back"))
+        return links.join(per_user.hint(user_join), "user").groupBy("business").agg(F.sum(F.col("n") * F.col("share")).alias("back"))
 
     def users_of(per_business: DataFrame) -> DataFrame:
         """What each user gets from the direction ``p`` of the businesses."""
-        return links.join(per_business if many_businesses else F.broadcast(per_business), "business").groupBy("user").agg(
+        return links.join(per_business.hint(business_join), "business").groupBy("user").agg(
             (F.sum(F.col("n") * F.col("p")) / F.first("weight")).alias("share"))
 
     start = pairs.groupBy("business").agg((F.sum("n") + penalty).alias("weight"),
                                           F.sum(F.col("total") - mean * F.col("n")).alias("excess"))
     residual = F.col("excess") - F.col("back")
-    state = stored(start.join(through_users(users.select("user", (F.col("excess") / F.col("weight")).alias("share"))), "business").select(
+    state = stored(start.join(through_users(users.select("user", (F.col("excess") / F.col("weight")).alias("share"))).hint(business_join), "business").select(
         "business", "weight", F.lit(0.0).alias("x"), residual.alias("r"), (residual / F.col("weight")).alias("p")), "offsets")
     measure = [F.sum(F.col("r") * F.col("r") / F.col("weight")), F.max(F.abs("r"))]
     energy, largest = state.agg(*measure).first()
@@ -104,7 +112,7 @@ def rating_offsets(pairs: DataFrame, penalty: float = 5.0, tolerance: float = 1e
     while largest is not None and largest > tolerance * penalty:
         if steps == max_steps:
             raise RuntimeError(f"offsets still change by up to {largest / penalty:g} after {steps} steps")
-        moved = stored(state.join(through_users(users_of(state.select("business", "p"))), "business").withColumn(
+        moved = stored(state.join(through_users(users_of(state.select("business", "p"))).hint(business_join), "business").withColumn(
             "q", F.col("weight") * F.col("p") - F.col("back")).drop("back"), "direction")
         length = energy / moved.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
         moved = moved.withColumns({"x": F.col("x") + length * F.col("p"), "r": F.col("r") - length * F.col("q")})
@@ -114,7 +122,7 @@ def rating_offsets(pairs: DataFrame, penalty: float = 5.0, tolerance: float = 1e
         steps += 1
     offsets = stored(state.select("business", F.col("x").alias("offset")), "business-offsets")
     shares = users_of(offsets.select("business", F.col("offset").alias("p")))
-    return Offsets(mean, stored(users.join(shares, "user").select(
+    return Offsets(mean, stored(users.join(shares.hint(user_join), "user").select(
         "user", (F.col("excess") / F.col("weight") - F.col("share")).alias("offset")), "user-offsets"), offsets, steps)
 
 

@@ -62,6 +62,21 @@ def test_one_review_none_and_no_penalty(spark):
         ratings.rating_offsets(one, penalty=0)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_search_steps_do_not_broadcast_many_users(spark, monkeypatch):
+    """Each step would send them through the driver again."""
+    plans_of, keep = {}, ratings.stored
+    monkeypatch.setattr(ratings, "stored", lambda df, purpose: plans_of.update({purpose: plan_of(df)}) or keep(df, purpose))
+    pairs = spark.range(60_000).selectExpr("id user", "id % 7 business", "1L n", "double(1 + id % 5) total")
+    offsets = ratings.rating_offsets(pairs)
+    assert offsets.steps and offsets.users.count() == 60_000
+    # Of the users' and the businesses' tables, only the latter are sent to all tasks.
+    assert "SortMergeJoin [user" in plans_of["direction"] and "BroadcastHashJoin [user" not in plans_of["direction"]
+
+
 def test_adjusted_ratings_from_a_text_file(spark, scratch):
     lines = ["r1^u1^b1^5", "r2^u2^b1^3.0", "r3^^b2^ 1 ", "r4^u1^b2^NA", "r5^u1"]
     with open(os.path.join(scratch, "review_lines.txt"), "w") as file:
