@@ -22,7 +22,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.common import bounded_broadcast, row_numbers
+from quarry.operators.common import row_numbers
 from quarry.session import stored
 
 #: The most users or businesses whose numbers are sent to all tasks; more are joined by a shuffle.  Every search step sends
@@ -153,7 +153,7 @@ class RatingModel:
         business without ratings to learn from counts as an average one."""
         known = pairs
         for side, table in (("user", self.users), ("business", self.businesses)):
-            known = known.join(bounded_broadcast(table.select(
+            known = known.join(_to_join(table.select(
                 side, F.col("offset").alias(f"{side}_offset"), F.col("factors").alias(f"{side}_factors"))), side, "left")
         product = F.aggregate(F.zip_with("user_factors", "business_factors", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
         predicted = self.mean + sum(F.coalesce(c, F.lit(0.0)) for c in (F.col("user_offset"), F.col("business_offset"), product))
@@ -170,8 +170,8 @@ class RatingModel:
 def fit_factors(pairs: DataFrame, offsets: Offsets, reg_param: float, rank: int = 8, seed: int = 42) -> RatingModel:
     """Learn ``rank`` factors from what the offsets leave unexplained."""
     stars = F.col("total") / F.col("n")
-    left = stored(pairs.join(bounded_broadcast(offsets.users.withColumnRenamed("offset", "u")), "user")
-                  .join(bounded_broadcast(offsets.businesses.withColumnRenamed("offset", "b")), "business")
+    left = stored(pairs.join(_to_join(offsets.users.withColumnRenamed("offset", "u")), "user")
+                  .join(_to_join(offsets.businesses.withColumnRenamed("offset", "b")), "business")
                   .select(F.col("user").cast("int"), F.col("business").cast("int"), stars.alias("stars"),
                           (stars - offsets.mean - F.col("u") - F.col("b")).cast("float").alias("left")), "residuals")
     lowest, highest = left.agg(F.min("stars"), F.max("stars")).first()
@@ -268,5 +268,5 @@ def recommendations(model: RatingModel, ratings: Ratings, k: int = 10, block: in
     rows = best.select("user", "offset", F.posexplode("best").alias("place", "found")).select(
         "user", (F.col("place") + 1).alias("rank"), F.col("found.business").alias("business"),
         model._within(F.lit(model.mean) + F.col("offset") + F.col("found.score")).alias("predicted_stars"))
-    return rows.join(known, "user").join(bounded_broadcast(ratings.businesses), "business").select(
+    return rows.join(known, "user").join(_to_join(ratings.businesses), "business").select(
         "user_id", "rank", "business_id", "predicted_stars")

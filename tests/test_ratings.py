@@ -105,6 +105,14 @@ def test_recommendations_are_the_best_of_all_pairs(spark, block):
         assert len({r.business_id for r in own}) == len(own) and not any((user_id, r.business_id) in seen for r in own)
 
 
+def test_predictions_do_not_broadcast_many_factors(spark):
+    table = lambda side, n: spark.range(n).selectExpr(f"id {side}", "id / 1e6 offset", "array(1D, 2D) factors")
+    model = ratings.RatingModel(3.0, 0.0, 99.0, table("user", 60_000), table("business", 10))
+    found = model.predict(spark.createDataFrame([(50_000, 5), (70_000, 5)], "user long, business long"))
+    assert "BroadcastHashJoin [user" not in plan_of(found)
+    assert {r.user: r.predicted for r in found.collect()} == {50_000: pytest.approx(8.050005), 70_000: pytest.approx(3.000005)}
+
+
 def test_recommendation_job_keeps_model_and_error(spark, sf0001, scratch):
     rows = plans.business_recommendations(spark, sf0001, k=3, output_dir=scratch).collect()
     assert rows and {r["rank"] for r in rows} == {1, 2, 3}
