@@ -72,10 +72,10 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, max_chars: int)
         F.col("place") <= per_label).orderBy(label, "place").select("text", label)
 
 
-def for_blocks(df: DataFrame, purpose: str) -> str:
+def for_blocks(df: DataFrame, purpose: str, compression: str = "snappy") -> str:
     """Write what each ``block`` needs to a folder of its own."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.repartition("block").write.partitionBy("block").parquet(path)
+    df.repartition("block").write.option("compression", compression).partitionBy("block").parquet(path)
     return path
 
 

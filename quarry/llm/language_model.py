@@ -20,16 +20,22 @@ blocks that have the word.
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quarry.llm.common import fold, for_blocks, of_block
+from quarry.llm.common import BATCH_ROWS, fold, for_blocks, of_block, shared_filesystem
 from quarry.session import new_work_dir, stored
 from quarry.tables import read_table
 
@@ -43,8 +49,8 @@ FREQUENT = 1000
 #: Exchange ends when all words had their turn and a token's log likelihood grew by less.
 LEAST_GAIN = 0.01
 BLOCK_CHARS = 30_000_000
-#: Counts of words by neighbouring class that a task holds at once.
-CELLS = 10_000_000
+#: Bigrams of a block that are kept in a row, and so looked up at once.
+BIGRAMS = 500_000
 #: Classes 0 and 1 are fixed: words seen once or never, and ends of texts.
 RARE, ENDS, FIRST = 0, 1, 2
 
@@ -58,43 +64,79 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.translate(_LOWER).split(), END.encode()]
 
 
-def in_blocks(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` stored as ``doc_id``, ``text`` (in UTF-8) and ``learn``, dealt into blocks of documents that lie together, of
-    about 30 million characters."""
+def _parts(numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where rows of one block lie together, a bounded number at a time, since an Arrow batch can hold many long texts."""
+    begins = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+    for begin, end in zip(begins, [*begins[1:], len(numbers)]):
+        for at in range(begin, end, BATCH_ROWS):
+            yield at, min(end, at + BATCH_ROWS)
+
+
+class _BlockWords:
+    """The distinct words of a block, numbered from 1 on as they appear, and their counts in its texts to learn from."""
+
+    def __init__(self) -> None:
+        self.codes: dict[bytes, int] = defaultdict(itertools.count(1).__next__)
+        self.counts = np.zeros(1, dtype=np.int64)
+        self.learned: list[np.ndarray] = []
+
+    def encode(self, texts: pa.Array, learn: np.ndarray) -> list[bytes]:
+        """The words of each of the ``texts`` as codes."""
+        found = []
+        for text in texts:
+            words = words_of(text.as_py())
+            found.append(np.fromiter(map(self.codes.__getitem__, words), dtype="<i4", count=len(words)))
+        own = np.concatenate([np.zeros(0, dtype="<i4"), *itertools.compress(found, learn)])
+        self.counts = np.pad(self.counts, (0, len(self.codes) + 1 - len(self.counts)))
+        new, first = np.unique(own[self.counts[own] == 0], return_index=True)
+        self.learned.append(new[np.argsort(first)])
+        self.counts += np.bincount(own, minlength=len(self.counts))
+        return [codes.tobytes() for codes in found]
+
+    def listed(self) -> dict[str, pa.Array]:
+        """Words to learn from as they appear there, then the others."""
+        codes = np.concatenate([*self.learned, np.flatnonzero(self.counts[1:] == 0) + 1]).astype(np.int32)
+        return {"word": pa.array(self.codes, pa.binary()).take(pa.array(codes - 1)).cast(pa.string()),
+                "code": pa.array(codes), "n": pa.array(self.counts[codes])}
+
+
+def encoded(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The texts of ``docs`` as ``codes``, dealt into blocks of documents that
+    lie together, of about 30 million characters; and the distinct words of each
+    block, with their ``code`` and their count ``n`` in its texts to learn from."""
     size = docs.agg(F.avg(F.length(text_col))).first()[0] or 0
     row = F.monotonically_increasing_id()
-    return stored(docs.select(
+    blocks = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
         (F.shiftleft(F.shiftright(row, 33), 24)
-         + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1))))).alias("block")),
-        "blocks", compression="zstd")
-
-
-def words_in_blocks(blocks: DataFrame) -> DataFrame:
-    """The distinct words of each block, with their count ``n`` in its texts to learn from."""
+         + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / max(1, int(BLOCK_CHARS / (size + 1))))).alias("block"))
+    kind = dict(blocks.dtypes)["doc_id"]
+    schema = to_arrow_schema(StructType.fromDDL(f"doc_id {kind}, learn boolean, codes binary, block long, word string, code int, n long"))
 
-    def listed(number: int, counts: tuple[Counter, Counter]) -> pd.DataFrame:
-        held_out, learned = counts
-        others = [w for w in held_out if w not in learned]
-        words = [*learned, *others]
-        return pd.DataFrame({"block": number, "word": [w.decode() for w in words],
-                             "n": np.concatenate([np.array([*learned.values()], dtype=np.int64), np.zeros(len(others), dtype=np.int64)])})
+    def rows(number: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        columns = columns | {"block": pa.array(np.full(size, number))}
+        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
 
-    def count(batches):
-        last, counts = None, (Counter(), Counter())
-        for number, part in _by_block(batches):
-            if number != last and last is not None:
-                yield listed(last, counts)
-                counts = Counter(), Counter()
-            last = number
-            for learn, text in zip(part["learn"], part["text"]):
-                counts[bool(learn)].update(words_of(text))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, words = None, _BlockWords()
+        for batch in batches:
+            numbers = batch["block"].to_numpy()
+            for at, end in _parts(numbers):
+                number, part = int(numbers[at]), batch.slice(at, end - at)
+                if number != last:
+                    if last is not None:
+                        yield rows(last, words.listed())
+                    last, words = number, _BlockWords()
+                codes = words.encode(part["text"], part["learn"].to_numpy(zero_copy_only=False))
+                yield rows(number, {"doc_id": part["doc_id"], "learn": part["learn"], "codes": pa.array(codes, pa.binary())})
         if last is not None:
-            yield listed(last, counts)
+            yield rows(last, words.listed())
 
-    # Where several tasks share a block, each has counted its own part.
-    return stored(blocks.select("block", "learn", "text").mapInPandas(count, "block long, word string, n long")
-                  .groupBy("block", "word").agg(F.sum("n").alias("n")), "block-words", compression="zstd")
+    found = stored(blocks.mapInArrow(encode, from_arrow_schema(schema)), "codes", compression="zstd")
+    words = found.where(F.col("word").isNotNull()).groupBy("block", "word").agg(F.sum("n").alias("n"), F.max("code").alias("code"))
+    return (found.where(F.col("codes").isNotNull()).select("doc_id", "block", "learn", "codes"),
+            stored(words, "block-words", compression="zstd"))
 
 
 def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -146,67 +188,72 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
 
 def _by_block(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
     for batch in batches:
-        for number, part in batch.groupby("block", sort=False):
-            yield int(number), part
+        numbers = batch["block"].to_numpy()
+        for at, end in _parts(numbers):
+            yield int(numbers[at]), batch.iloc[at:end]
 
 
-def encoded(blocks: DataFrame, words: str) -> DataFrame:
-    """The texts of ``blocks`` as ``codes``: places in the block's list of
-    ``words`` by id, from 1 on, and 0 for unseen words."""
-
-    def encode(batches):
-        last, place = None, {}
-        for number, part in _by_block(batches):
-            if number != last:
-                listed = of_block(words, number, ["word", "id"]).sort_values("id")["word"]
-                last, place = number, {w.encode(): i for i, w in enumerate(listed, 1)}
-            yield pd.DataFrame({
-                "doc_id": part["doc_id"].array, "block": number, "learn": part["learn"].array,
-                "codes": [np.array([place.get(w, 0) for w in words_of(t)], dtype="<i4").tobytes() for t in part["text"]]})
-
-    kind = dict(blocks.dtypes)["doc_id"]
-    return stored(blocks.mapInPandas(encode, f"doc_id {kind}, block long, learn boolean, codes binary"), "codes", compression="zstd")
+def _places(words: str, block: int) -> np.ndarray:
+    """By code, the place in the block's list of ``words`` by id, from 1 on; 0
+    for unseen words, and at the end for all codes from there on."""
+    codes = of_block(words, block, ["id", "code"]).sort_values("id")["code"].to_numpy(dtype=np.int64)
+    places = np.zeros(codes.max(initial=0) + 2, dtype="<i4")
+    places[codes] = np.arange(1, len(codes) + 1)
+    return places
 
 
 @dataclass
 class Bigrams:
     """How often each code comes after another in the texts to learn from.  Each
-    of ``blocks`` has a folder of its own below ``path``, so a task holds the bigrams of one block at a time."""
+    of ``blocks`` has a folder of its own below ``path``, with a bounded number of bigrams a row."""
 
     path: str
     blocks: DataFrame
 
-    def read(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Blocks with the codes ``before`` and ``own``, and how many ``times`` they meet."""
+    def read(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Iterator[tuple[np.ndarray, ...]]]]:
+        """Blocks, and some of their bigrams at a time: the codes ``before`` and ``own``, and how many ``times`` they meet."""
         for batch in batches:
             for number in batch["block"].tolist():
-                for row in of_block(self.path, number, ["before", "own", "times"]).itertuples(index=False):
-                    yield number, *(np.frombuffer(column, dtype="<i4") for column in row)
+                yield number, self._rows(number)
+
+    def _rows(self, block: int) -> Iterator[tuple[np.ndarray, ...]]:
+        filesystem, folder = shared_filesystem(self.path)
+        for file in filesystem.get_file_info(fs.FileSelector(f"{folder}/block={block}", allow_not_found=True)):
+            if file.path.endswith(".parquet"):
+                with pq.ParquetFile(file.path, filesystem=filesystem) as rows:
+                    for row in rows.iter_batches(batch_size=1, columns=["before", "own", "times"]):
+                        yield tuple(np.frombuffer(row[c][0].as_buffer(), dtype="<i4") for c in ("before", "own", "times"))
 
     def __getstate__(self) -> dict:
         return {"path": self.path}
 
 
-def block_bigrams(codes: DataFrame) -> Bigrams:
-    """Count the bigrams of each block."""
+def block_bigrams(codes: DataFrame, words: str) -> Bigrams:
+    """Count the bigrams of each block, by places in its list of ``words``."""
 
-    def count(number: int, keys: list[np.ndarray]) -> pd.DataFrame:
-        pairs, times = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *keys]), return_counts=True)
-        return pd.DataFrame({"block": [number], "before": [(pairs >> 32).astype("<i4").tobytes()],
-                             "own": [(pairs & 0xFFFFFFFF).astype("<i4").tobytes()], "times": [times.astype("<i4").tobytes()]})
+    def count(number: int, keys: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        pairs = np.concatenate([np.zeros(0, dtype=np.int64), *keys])
+        keys.clear()
+        pairs.sort()
+        begins = np.flatnonzero(np.diff(pairs, prepend=-1))
+        times, pairs = np.diff(begins, append=len(pairs)), pairs[begins]
+        for at in range(0, len(pairs), BIGRAMS):
+            some = pairs[at:at + BIGRAMS]
+            yield pd.DataFrame({"block": [number], "before": [(some >> 32).astype("<i4").tobytes()],
+                                "own": [(some & 0xFFFFFFFF).astype("<i4").tobytes()], "times": [times[at:at + BIGRAMS].astype("<i4").tobytes()]})
 
     def pair(batches):
         last, keys = None, []
         for number, part in _by_block(batches):
             if number != last:
                 if last is not None:
-                    yield count(last, keys)
-                last, keys = number, []
-            for text in part["codes"][part["learn"].astype(bool)]:
-                own = np.frombuffer(text, dtype="<i4").astype(np.int64)
-                keys.append(np.roll(own, 1) << 32 | own)  # a text begins after an end
+                    yield from count(last, keys)
+                last, keys, places = number, [], _places(words, number)
+            texts = np.frombuffer(b"".join(part["codes"][part["learn"].astype(bool)]), dtype="<i4")
+            own = places.take(texts, mode="clip").astype(np.int64)
+            keys.append(np.roll(own, 1) << 32 | own)  # each text begins after an end, as the one before it ends
         if last is not None:
-            yield count(last, keys)
+            yield from count(last, keys)
 
     path = new_work_dir(codes.sparkSession, "bigrams")
     codes.select("block", "learn", "codes").mapInPandas(pair, "block long, before binary, own binary, times binary").write.option(
@@ -239,29 +286,25 @@ class WordClasses:
         return ids, n, classes
 
 
-def _met_classes(place: np.ndarray, classes: np.ndarray, free: np.ndarray, before: np.ndarray, own: np.ndarray,
-                 times: np.ndarray, words: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of the ``free`` codes, by its ``place`` among ``words``,
-    has a class before it (numbers up to ``count``) or after it (from there on).
-    Keys are ``place * 2 * count`` plus that number, in order."""
-    width = 2 * count
-    step = max(1, CELLS // width)
-    sides = []
-    for word, other, side in ((own, before, 0), (before, own, count)):
-        use = free[word] & (classes[other] < count)
-        sides.append((place[word[use]], (classes[other[use]] + side).astype(np.int32), times[use]))
-    found, totals = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int32)]
-    for at in range(0, words, step):
-        cells = np.zeros(min(step, words - at) * width, dtype=np.int32)
-        for word, kind, n in sides:
-            if words > step:
-                here = (word >= at) & (word < at + step)
-                word, kind, n = word[here], kind[here], n[here]
-            np.add.at(cells, (word - at) * width + kind, n)
-        some = np.flatnonzero(cells)
-        found.append(some + at * width)
-        totals.append(cells[some])
-    return np.concatenate(found), np.concatenate(totals)
+def _met_classes(place: np.ndarray, classes: np.ndarray, free: np.ndarray, bigrams: Iterator[tuple[np.ndarray, ...]],
+                 count: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each of the ``free`` codes, by its ``place``, has a class before
+    it (numbers up to ``count``) or after it (from there on).  Keys are
+    ``place * 2 * count`` plus that number, in order."""
+    # Keys and counts share a number, since plain numbers sort fastest. A block's texts are far too short for larger counts.
+    bits = 63 - (len(place) * 2 * count).bit_length()
+    keys = [np.zeros(0, dtype=np.int64)]
+    for before, own, times in bigrams:
+        for word, other, side in ((own, before, 0), (before, own, count)):
+            kind = classes[other]
+            use = np.flatnonzero(free[word] & (kind < count))
+            keys.append((place[word[use]] * (2 * count) + kind[use] + side) << bits | times[use])
+    found = np.concatenate(keys)
+    keys.clear()
+    found.sort()
+    begins = np.flatnonzero(np.diff(found >> bits, prepend=-1))
+    totals = np.add.reduceat(found & ((1 << bits) - 1), begins) if len(begins) else found
+    return found[begins] >> bits, totals.astype(np.int32)
 
 
 def class_bigrams(bigrams: Bigrams, state: WordClasses) -> np.ndarray:
@@ -270,9 +313,10 @@ def class_bigrams(bigrams: Bigrams, state: WordClasses) -> np.ndarray:
 
     def count(batches):
         seen = np.zeros(size * size)
-        for number, before, own, times in bigrams.read(batches):
+        for number, found in bigrams.read(batches):
             classes = state.of(number)[2]
-            seen += np.bincount(classes[before] * size + classes[own], times, size * size)
+            for before, own, times in found:
+                seen += np.bincount(classes[before] * size + classes[own], times, size * size)
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"pair": found, "n": seen[found].astype(np.int64)})
 
@@ -292,7 +336,7 @@ def move_words(bigrams: Bigrams, state: WordClasses, pairs: np.ndarray, groups:
     suits = np.concatenate([favour[:, FIRST:], favour[FIRST:].T])
 
     def meet(batches):
-        for number, before, own, times in bigrams.read(batches):
+        for number, pairs in bigrams.read(batches):
             ids, n, classes = state.of(number)
             free = (n > 1) & (classes != ENDS)
             if half is not None:
@@ -301,7 +345,7 @@ def move_words(bigrams: Bigrams, state: WordClasses, pairs: np.ndarray, groups:
             codes = codes[np.argsort(ids[codes] // 2 % groups, kind="stable")]
             place = np.zeros(len(ids), dtype=np.int64)
             place[codes] = np.arange(len(codes))
-            found, total = _met_classes(place, classes, free, before, own, times, len(codes), count)
+            found, total = _met_classes(place, classes, free, pairs, count)
             group = ids[codes] // 2 % groups
             begins = np.flatnonzero(np.diff(group, prepend=-1))
             ends = np.append(begins[1:], len(codes))
@@ -358,13 +402,14 @@ def word_classes(counts: DataFrame, words: str, bigrams: Bigrams, groups: int, c
 
     def frequent_bigrams(batches):
         seen = np.zeros(len(top) ** 2, dtype=np.int64)
-        for number, before, own, times in bigrams.read(batches):
+        for number, pairs in bigrams.read(batches):
             ids = np.concatenate([[-1], np.sort(of_block(words, number, ["id"])["id"].to_numpy(dtype=np.int64))])
             place = np.full(len(ids), -1)
             _, at, which = np.intersect1d(ids, sorted_ids, return_indices=True)
             place[at] = by_id[which]
-            known = (place[before] >= 0) & (place[own] >= 0)
-            np.add.at(seen, place[before[known]] * len(top) + place[own[known]], times[known])
+            for before, own, times in pairs:
+                known = (place[before] >= 0) & (place[own] >= 0)
+                np.add.at(seen, place[before[known]] * len(top) + place[own[known]], times[known])
         found = np.flatnonzero(seen)
         yield pd.DataFrame({"pair": found, "n": seen[found]})
 
@@ -402,15 +447,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     word, each with 0.1 added to its count.  A missing text is just an end.
     Repeated rows are scored each; an empty table gives an empty result.
     """
-    rows = in_blocks(docs, learn, id_col, text_col)
-    block_words = words_in_blocks(rows)
+    codes, block_words = encoded(docs, learn, id_col, text_col)
     # Each word is counted in one of its blocks, its home.
     counts = stored(block_words.groupBy("word").agg(F.sum("n").alias("n"), F.min("block").alias("home")).where("n > 0").withColumn(
         "id", F.monotonically_increasing_id()), "words", compression="zstd")
-    words = for_blocks(block_words.select("block", "word").join(counts, "word").select(
-        "block", "word", "id", "n", (F.col("home") == F.col("block")).alias("home")), "block-vocabulary")
-    codes = encoded(rows, words)
-    bigrams = block_bigrams(codes)
+    words = for_blocks(block_words.select("block", "word", "code").join(counts, "word").select(
+        "block", "word", "code", "id", "n", (F.col("home") == F.col("block")).alias("home")), "block-vocabulary", compression="zstd")
+    bigrams = block_bigrams(codes, words)
     numbers = bigrams.blocks
     state, seen = word_classes(counts, words, bigrams, max(1, 2 * numbers.count()), classes, frequent)
     count = state.count
@@ -437,10 +480,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         for number, part in _by_block(batches):
             if number != last:
                 _, n, of = state.of(number)
-                last, base, emission = number, np.log10((n + SMOOTHING) / whole), np.log10((n + SMOOTHING) / mass[of])
+                last, places, base, emission = number, _places(words, number), np.log10((n + SMOOTHING) / whole), np.log10((n + SMOOTHING) / mass[of])
             found = []
             for text in part["codes"]:
-                own = np.frombuffer(text, dtype="<i4")
+                own = places.take(np.frombuffer(text, dtype="<i4"), mode="clip")
                 after = of[own]
                 before = np.concatenate([[ENDS], after[:-1]])
                 found.append((len(own), int((own > 0).sum()), tokens, base[own].sum(), emission[own].sum() + step[before, after].sum()))

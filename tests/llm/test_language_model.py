@@ -129,3 +129,27 @@ def test_score_against_a_plain_class_bigram_model(spark, monkeypatch):
     for r in rows:
         words = split(texts[r.doc_id])
         assert abs(r.score - sum(math.log10(chance(a, b)) for a, b in zip(["\n", *words], words))) < 1e-6
+
+
+def test_bigrams_of_a_block_are_kept_a_bounded_number_a_row(spark, monkeypatch):
+    """A task looks up some bigrams at a time, however many a block has."""
+    monkeypatch.setattr(language_model, "BIGRAMS", 50)
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(40)}" for _ in range(30)) for _ in range(60)]
+    kept, learn_classes = [], language_model.word_classes
+
+    def looked_up(counts, words, bigrams, *args):
+        kept.append((words, bigrams.path))
+        return learn_classes(counts, words, bigrams, *args)
+
+    monkeypatch.setattr(language_model, "word_classes", looked_up)
+    score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), F.lit(True), classes=3, frequent=10).count()
+
+    words = [None, *(r.word for r in spark.read.parquet(kept[0][0]).orderBy("id").collect())]
+    found, rows = Counter(), spark.read.parquet(kept[0][1]).collect()
+    for r in rows:
+        before, own, times = (np.frombuffer(x, dtype="<i4").tolist() for x in (r.before, r.own, r.times))
+        assert len(own) <= 50
+        found.update({(words[a], words[b]): n for a, b, n in zip(before, own, times)})
+    assert len(rows) > 1
+    assert found == Counter(pair for t in texts for pair in zip(["\n", *t.split()], [*t.split(), "\n"]))
